@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridekit.operators import calendar as C
+from stridekit.operators import gap_sessions as G
 from stridekit.operators import points as P
 from stridekit.operators import reports as R
 from stridekit.operators import rollups as U
@@ -314,3 +315,21 @@ def route_heatmap(spark: SparkSession, data_dir: str, cell_deg: float = 0.001, d
 def athlete_overview(spark: SparkSession, data_dir: str, default_tz: str = "UTC") -> DataFrame:
     """Every account with a normalised handle and lifetime activity."""
     return U.athlete_overview(tables.athletes(spark, data_dir), track_totals(spark, data_dir, default_tz))
+
+
+# ----------------------------------------------------------------- gap sessions
+
+def split_sessions_by_gap(spark: SparkSession, data_dir: str, gap_sec: int = 1800,
+                          default_tz: str = "UTC") -> DataFrame:
+    """Workouts separated by recording gaps longer than ``gap_sec``."""
+    pts = P.merged_points(tables.fixes(spark, data_dir), tables.zones(spark, data_dir), KEYS, default_tz)
+    return G.split_sessions_by_gap(pts, KEYS, gap_sec).select(
+        *KEYS, "session_start", "session_end", "start_date", "n_points", "runtime_sec", "distance_mi")
+
+
+def per_session_timezone(spark: SparkSession, data_dir: str, gap_sec: int = 1800,
+                         default_tz: str = "UTC") -> DataFrame:
+    """Local start time and date of each workout in the zone where it happened."""
+    zones = tables.zones(spark, data_dir)
+    pts = P.merged_points(tables.fixes(spark, data_dir), zones, KEYS, default_tz)
+    return G.per_session_timezone(G.split_sessions_by_gap(pts, KEYS, gap_sec), zones, KEYS, default_tz)
