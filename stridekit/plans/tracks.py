@@ -16,6 +16,7 @@ from stridekit.operators import gap_sessions as G
 from stridekit.operators import points as P
 from stridekit.operators import reports as R
 from stridekit.operators import rollups as U
+from stridekit.operators import routes as W
 from stridekit.operators import sessions as S
 from stridekit.operators import zones as Z
 from stridekit.functions.timefn import local_date, round_to_seconds
@@ -333,3 +334,26 @@ def per_session_timezone(spark: SparkSession, data_dir: str, gap_sec: int = 1800
     zones = tables.zones(spark, data_dir)
     pts = P.merged_points(tables.fixes(spark, data_dir), zones, KEYS, default_tz)
     return G.per_session_timezone(G.split_sessions_by_gap(pts, KEYS, gap_sec), zones, KEYS, default_tz)
+
+
+# ----------------------------------------------------------------- routes
+
+def route_simplify(spark: SparkSession, data_dir: str, epsilon_m: float = 5.0, default_tz: str = "UTC") -> DataFrame:
+    """Douglas-Peucker simplified route of each track within ``epsilon_m`` metres."""
+    pts = P.merged_points(tables.fixes(spark, data_dir), tables.zones(spark, data_dir), KEYS, default_tz)
+    return W.route_simplify(pts, epsilon_m)
+
+
+def route_groups(spark: SparkSession, data_dir: str, default_tz: str = "UTC") -> DataFrame:
+    """Groups of each athlete's tracks that follow the same route."""
+    fixes, zones = tables.fixes(spark, data_dir), tables.zones(spark, data_dir)
+    bounds = R.track_bounds(P.merged_points(fixes, zones, KEYS, default_tz), KEYS)
+    return W.route_groups(bounds, track_totals(spark, data_dir, default_tz), keys=KEYS)
+
+
+def start_point_clusters(spark: SparkSession, data_dir: str, radius_m: float = 200.0,
+                         default_tz: str = "UTC") -> DataFrame:
+    """Each athlete's usual starting places, clustered from track starts."""
+    fixes, zones = tables.fixes(spark, data_dir), tables.zones(spark, data_dir)
+    bounds = R.track_bounds(P.merged_points(fixes, zones, KEYS, default_tz), KEYS)
+    return W.start_point_clusters(bounds, radius_m, KEYS)
