@@ -55,8 +55,14 @@ def track_totals(spark: SparkSession, data_dir: str, default_tz: str = "UTC") ->
 
 
 def _write(df: DataFrame, spark: SparkSession, name: str, partition_by: list[str]) -> DataFrame:
+    """Write ``df`` partitioned by ``partition_by`` under the checkpoint folder and read it back.
+
+    The rebalance hint shuffles rows by the partition columns and lets
+    adaptive execution split large partition values and merge small ones, so
+    each folder gets a few right-sized files instead of one per writing task.
+    """
     path = work_path(spark, name)
-    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     return spark.read.parquet(path).select(*df.columns)
 
 

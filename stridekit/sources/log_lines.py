@@ -26,8 +26,10 @@ OTHER_NUMERIC = [c for c in NUMERIC_COLUMNS if c not in ("lat", "lon")]
 TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z$"
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# A comma outside double quotes: followed by an even number of quote characters.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# One CSV field after its leading comma: a double-quoted field (quotes inside
+# doubled) or a run of other characters. Possessive quantifiers keep matching
+# linear in the line length, however long a quoted annotation is.
+FIELD_TOKEN = r',("(?:[^"]++|"")*+"|[^,"]*+)'
 
 # Reasons a data line is rejected, in the order they are checked.
 REJECT_REASONS = ["field_count", "bad_time", "bad_position", "bad_number"]
@@ -42,8 +44,13 @@ def clean_line(line: Column, line_no: Column) -> Column:
 
 
 def split_fields(text: Column) -> Column:
-    """CSV fields of a line: split on commas outside quotes, then unquote each."""
-    return F.transform(F.split(text, FIELD_SEPARATOR, -1), _unquote)
+    """CSV fields of a line: every comma outside quotes separates two fields.
+
+    A comma is put in front so that every field, the first included, is
+    matched after its comma; quoted fields are then unquoted.
+    """
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_TOKEN), 1)
+    return F.transform(raw, _unquote)
 
 
 def _unquote(f: Column) -> Column:
@@ -76,10 +83,17 @@ def counted_uploads(lines: DataFrame) -> DataFrame:
 
 
 def upload_headers(cleaned: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Header names (trimmed) of each counted upload whose line 1 is not empty."""
+    """Per counted upload with a non-empty line 1: header width and each log column's position.
+
+    ``_pos_<column>`` is the 1-based position of the column's name in the
+    trimmed header (0 when absent). Looked up once per upload, not per line.
+    """
+    names = F.transform(split_fields(F.col("line")), F.trim)
     return (
         cleaned.where((F.col("line_no") == 1) & (F.length("line") > 0))
-        .select("upload_id", F.transform(split_fields(F.col("line")), F.trim).alias("header"))
+        .select("upload_id", names.alias("header"))
+        .select("upload_id", F.size("header").alias("n_header"),
+                *[F.array_position("header", F.lit(c)).cast("int").alias(f"_pos_{c}") for c in LOG_COLUMNS])
         .join(uploads, "upload_id", "inner")
     )
 
@@ -97,16 +111,14 @@ def bound_lines(lines: DataFrame, uploads: DataFrame | None = None) -> DataFrame
         "upload_id", "line_no", clean_line(F.col("line"), F.col("line_no")).alias("line"))
     headers = upload_headers(cleaned, uploads)
     data = cleaned.where((F.col("line_no") > 1) & (F.length("line") > 0))
-    joined = data.join(headers, "upload_id", "inner").withColumn("_fields", split_fields(F.col("line")))
-    bound = {}
-    for c in LOG_COLUMNS:
-        pos = F.array_position(F.col("header"), F.lit(c)).cast("int")
-        bound[f"_f_{c}"] = F.when(pos > 0, F.try_element_at(F.col("_fields"), pos))
-    return joined.withColumns({
-        **bound,
-        "n_fields": F.size("_fields"),
-        "n_header": F.size("header"),
-    }).drop("_fields", "header")
+    joined = data.join(headers, "upload_id", "inner")
+    # The fields come out of a generator, so filters on values derived from
+    # them stay above it and each line is tokenized once.
+    joined = joined.select(*joined.columns, F.inline(F.array(F.struct(
+        split_fields(F.col("line")).alias("_fields"))))).withColumn("n_fields", F.size("_fields"))
+    bound = {f"_f_{c}": F.when(F.col(f"_pos_{c}") > 0, F.try_element_at(F.col("_fields"), F.col(f"_pos_{c}")))
+             for c in LOG_COLUMNS}
+    return joined.withColumns(bound).drop("_fields", *[f"_pos_{c}" for c in LOG_COLUMNS])
 
 
 def reject_reason() -> Column:
@@ -153,7 +165,7 @@ def parse_log_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """
     uploads = counted_uploads(lines)
     cleaned = lines.select("upload_id", "line_no", clean_line(F.col("line"), F.col("line_no")).alias("line"))
-    with_header = upload_headers(cleaned, uploads).drop("header")
+    with_header = upload_headers(cleaned, uploads).select("upload_id", "athlete_id", "source_file", "uploaded_at")
     judged = bound_lines(lines, uploads).withColumn("reason", reject_reason())
     parsed = judged.where(F.col("reason").isNull()).select(
         "upload_id", "line_no", "athlete_id", "source_file", *_typed_columns(), "uploaded_at")
