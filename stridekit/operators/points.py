@@ -184,6 +184,24 @@ def measure_segments(points: DataFrame) -> DataFrame:
     )
 
 
+def fix_track_ids(fixes: DataFrame, zone_table: DataFrame, keys: Keys = DEFAULT_KEYS,
+                  default_tz: str = "UTC") -> DataFrame:
+    """Track ids from the fixes alone: distinct (athlete, local date) of rounded fix times, ranked.
+
+    Reads two columns and aggregates map-side to one row per athlete and
+    date, so it costs far less than a second pass of the per-second merge.
+    """
+    keys = list(keys)
+    dated = (
+        fixes.select(*keys, round_to_seconds(F.col("time")).alias("ts"))
+        .join(zone_table, keys, "left")
+        .select(*keys, local_date(F.col("ts"), F.coalesce(F.col("tz"), F.lit(default_tz))).alias("track_date"))
+        .distinct()
+    )
+    by_athlete = Window.partitionBy(*keys).orderBy("track_date")
+    return dated.withColumn("track_id", F.dense_rank().over(by_athlete).cast("int"))
+
+
 def sequenced_points(fixes: DataFrame, zones: DataFrame, keys: Keys = DEFAULT_KEYS,
                      default_tz: str = "UTC", exact: bool = False, skip_nulls: bool = False,
                      zone_table: DataFrame | None = None) -> DataFrame:
@@ -192,9 +210,11 @@ def sequenced_points(fixes: DataFrame, zones: DataFrame, keys: Keys = DEFAULT_KE
     Repartitioned on ``(keys, track_date)``, which every track window reuses.
     """
     keys = list(keys)
+    if zone_table is None:
+        zone_table = athlete_zone(fixes, zones, default_tz, keys).select(*keys, "tz")
     pts = merged_points(fixes, zones, keys, default_tz, exact, skip_nulls, zone_table)
     pts = pts.repartition(*track_keys(keys))
-    pts = assign_track_ids(pts, keys)
+    pts = pts.join(fix_track_ids(fixes, zone_table, keys, default_tz), [*keys, "track_date"], "left")
     return sequence_points(pts, keys)
 
 
