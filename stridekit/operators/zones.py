@@ -134,3 +134,11 @@ def athlete_zone(fixes: DataFrame, zones: DataFrame, default_tz: str = "UTC",
                 F.col("_first.lat").alias("first_lat"), F.col("_first.lon").alias("first_lon"))
     )
     return assign_zones(anchors, zones, default_tz, lat="first_lat", lon="first_lon")
+
+
+def lookup_timezone(fixes: DataFrame, zones: DataFrame, default_tz: str = "UTC",
+                    keys: list[str] | tuple[str, ...] = ("athlete_id",)) -> DataFrame:
+    """Give every fix the zone of its athlete's earliest positioned fix (column ``tz``)."""
+    keys = list(keys)
+    zone = athlete_zone(fixes, zones, default_tz, keys).select(*keys, "tz")
+    return fixes.join(zone, keys, "left").withColumn("tz", F.coalesce(F.col("tz"), F.lit(default_tz)))
