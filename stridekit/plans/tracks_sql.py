@@ -47,13 +47,21 @@ def _strict(expr: str) -> str:
     return f"CASE WHEN count({expr}) = count(*) THEN avg({expr}) END"
 
 
-POINTS_CTE = ATHLETE_ZONE_CTE + f""",
+def _merged(mean, mph: str) -> str:
+    return f"""
 merged AS (
   SELECT athlete_id, CAST(floor((epoch_us(time) + 500000) / 1000000) AS BIGINT) AS ts_s,
-         {_strict('lat')} AS lat, {_strict('lon')} AS lon, {_strict('accuracy')} AS accuracy,
-         {_strict('elevation * 3.28084')} AS elevation_ft, {_strict('speed * 2.3694')} AS speed_mph
+         {mean('lat')} AS lat, {mean('lon')} AS lon, {mean('accuracy')} AS accuracy,
+         {mean('elevation * 3.28084')} AS elevation_ft, {mean('speed * ' + mph)} AS speed_mph
   FROM src GROUP BY 1, 2
-),
+),"""
+
+
+_MERGED_DASHBOARD = _merged(_strict, "2.3694")
+# The corrected merge: NULL-skipping means and the true m/s to mph factor.
+_MERGED_CORRECTED = _merged(lambda e: f"avg({e})", "2.236936")
+
+POINTS_CTE = ATHLETE_ZONE_CTE + "," + _MERGED_DASHBOARD + f"""
 dated AS (
   SELECT m.*, t.tz, CAST(timezone(t.tz, to_timestamp(m.ts_s)) AS DATE) AS track_date
   FROM merged m JOIN athlete_tz t USING (athlete_id)
@@ -382,3 +390,20 @@ FROM athletes a LEFT JOIN (
   SELECT athlete_id, count(*) AS n_tracks, sum(total_distance_mi) AS distance_mi,
          min(track_date) AS first_date, max(track_date) AS last_date
   FROM totals GROUP BY athlete_id) t USING (athlete_id)"""
+
+# The same point chain with the corrected merge, for the corrected summary.
+WITH_CORRECTED_POINTS = WITH_POINTS.replace(_MERGED_DASHBOARD, _MERGED_CORRECTED)
+
+SESSION_SUMMARY_CORRECTED_SQL = WITH_CORRECTED_POINTS + "," + _BUCKETS_15 + """,
+peaks AS (
+  SELECT athlete_id, track_date, max(track_id) AS track_id, max(speed_mph) AS max_speed_mph,
+         max(elevation_ft) AS max_elevation_ft
+  FROM pts GROUP BY athlete_id, track_date
+)
+SELECT t.athlete_id, t.track_date, p.track_id, t.total_distance_mi, t.total_runtime_sec,
+       CASE WHEN t.total_runtime_sec <> 0 THEN t.total_distance_mi / (t.total_runtime_sec / 3600.0) END AS avg_speed_mph,
+       CASE WHEN t.total_distance_mi <> 0 THEN (t.total_runtime_sec / 60.0) / t.total_distance_mi END AS pace_min_per_mi,
+       CAST(floor(CASE WHEN t.total_distance_mi <> 0 THEN (t.total_runtime_sec / 60.0) / t.total_distance_mi END
+            * 60 + 0.5) AS BIGINT) AS pace_sec,
+       p.max_speed_mph, p.max_elevation_ft, g.ascent_ft, g.descent_ft
+FROM totals t JOIN peaks p USING (athlete_id, track_date) JOIN gain g USING (athlete_id, track_date)"""

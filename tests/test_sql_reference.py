@@ -38,6 +38,7 @@ CASES = [
     ("vertical_gain", tracks.vertical_gain, Q.VERTICAL_GAIN_SQL, T),
     ("elevation_gain_loss", tracks.elevation_gain_loss, Q.ELEVATION_GAIN_LOSS_SQL, T),
     ("session_summary", tracks.session_summary, Q.SESSION_SUMMARY_SQL, T),
+    ("session_summary_corrected", tracks.session_summary_corrected, Q.SESSION_SUMMARY_CORRECTED_SQL, T),
     ("date_bounds", tracks.date_bounds, Q.DATE_BOUNDS_SQL, ["athlete_id"]),
     ("missing_dates", tracks.missing_dates, Q.MISSING_DATES_SQL, ["athlete_id", "day"]),
     ("activity_calendar", tracks.activity_calendar, Q.ACTIVITY_CALENDAR_SQL, ["athlete_id", "day"]),
