@@ -202,17 +202,33 @@ def fix_track_ids(fixes: DataFrame, zone_table: DataFrame, keys: Keys = DEFAULT_
     return dated.withColumn("track_id", F.dense_rank().over(by_athlete).cast("int"))
 
 
+def fixes_near_date(date) -> F.Column:
+    """Fixes that can fall on local ``date`` in any zone (UTC offsets lie within -12 h and +14 h).
+
+    A plain range on ``time``, so it reaches the Parquet scan as a pushed filter.
+    """
+    day = F.lit(date).cast("date")
+    lo = F.to_utc_timestamp(F.date_sub(day, 1).cast("timestamp"), "UTC")
+    hi = F.to_utc_timestamp(F.date_add(day, 2).cast("timestamp"), "UTC")
+    return (F.col("time") >= lo) & (F.col("time") < hi)
+
+
 def sequenced_points(fixes: DataFrame, zones: DataFrame, keys: Keys = DEFAULT_KEYS,
                      default_tz: str = "UTC", exact: bool = False, skip_nulls: bool = False,
-                     zone_table: DataFrame | None = None) -> DataFrame:
+                     zone_table: DataFrame | None = None, date=None) -> DataFrame:
     """Merged points with track ids, clock and next-point columns, before distances.
 
     Repartitioned on ``(keys, track_date)``, which every track window reuses.
+    With ``date``, only that local date's tracks are built; zones and track
+    ids still come from all fixes, so ids match the full table.
     """
     keys = list(keys)
     if zone_table is None:
         zone_table = athlete_zone(fixes, zones, default_tz, keys).select(*keys, "tz")
-    pts = merged_points(fixes, zones, keys, default_tz, exact, skip_nulls, zone_table)
+    measured = fixes if date is None else fixes.where(fixes_near_date(date))
+    pts = merged_points(measured, zones, keys, default_tz, exact, skip_nulls, zone_table)
+    if date is not None:
+        pts = pts.where(F.col("track_date") == F.lit(date).cast("date"))
     pts = pts.repartition(*track_keys(keys))
     pts = pts.join(fix_track_ids(fixes, zone_table, keys, default_tz), [*keys, "track_date"], "left")
     return sequence_points(pts, keys)
@@ -225,14 +241,15 @@ POINT_COLUMNS = ["track_date", "track_id", "ts", "lat", "lon", "accuracy", "elev
 
 def build_point_table(fixes: DataFrame, zones: DataFrame, keys: Keys = DEFAULT_KEYS,
                       default_tz: str = "UTC", exact: bool = False, skip_nulls: bool = False,
-                      extra: Sequence[str] = (), zone_table: DataFrame | None = None) -> DataFrame:
+                      extra: Sequence[str] = (), zone_table: DataFrame | None = None, date=None) -> DataFrame:
     """The enriched point table: one row per athlete and rounded second.
 
     Columns: keys, track_date, track_id, ts, lat, lon, accuracy, elevation_ft,
     speed_mph, runtime_sec, runtime_min, next_lat, next_lon, distance_mi,
     segment_hours, calc_speed_mph, plus any ``extra`` working columns
     (``next_ts``, ``next_elevation_ft``, ``distance_m``, ``segment_sec``, ``tz``).
+    ``date`` restricts the table to one local date (see :func:`sequenced_points`).
     """
     keys = list(keys)
-    pts = measure_segments(sequenced_points(fixes, zones, keys, default_tz, exact, skip_nulls, zone_table))
+    pts = measure_segments(sequenced_points(fixes, zones, keys, default_tz, exact, skip_nulls, zone_table, date))
     return pts.select(*keys, *POINT_COLUMNS, *extra)

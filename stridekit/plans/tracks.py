@@ -29,10 +29,13 @@ KEYS = ["athlete_id"]
 # ----------------------------------------------------------------- inputs
 
 def point_table(spark: SparkSession, data_dir: str, default_tz: str = "UTC", exact: bool = False,
-                skip_nulls: bool = False, extra=()) -> DataFrame:
-    """The enriched point table built from the stored fixes and zone shapes (lazy)."""
+                skip_nulls: bool = False, extra=(), date=None) -> DataFrame:
+    """The enriched point table built from the stored fixes and zone shapes (lazy).
+
+    With ``date``, only that local date's tracks are measured.
+    """
     return P.build_point_table(tables.fixes(spark, data_dir), tables.zones(spark, data_dir), KEYS,
-                               default_tz, exact, skip_nulls, extra=list(extra))
+                               default_tz, exact, skip_nulls, extra=list(extra), date=date)
 
 
 def track_dates(spark: SparkSession, data_dir: str, default_tz: str = "UTC") -> DataFrame:
@@ -191,7 +194,7 @@ def route_polyline(spark: SparkSession, data_dir: str, date=None, default_tz: st
 
 def profile_series(spark: SparkSession, data_dir: str, date=None, default_tz: str = "UTC") -> DataFrame:
     """Runtime clock with 30 s smoothed elevation and speed for each point."""
-    return R.profile_series(point_table(spark, data_dir, default_tz), KEYS, date)
+    return R.profile_series(point_table(spark, data_dir, default_tz, date=date), KEYS, date)
 
 
 # ----------------------------------------------------------------- sessions
@@ -234,7 +237,7 @@ def elevation_gain_loss(spark: SparkSession, data_dir: str, default_tz: str = "U
 
 def session_summary_table(spark: SparkSession, data_dir: str, date=None, default_tz: str = "UTC") -> DataFrame:
     """Per-track statistics as a lazy DataFrame (see :func:`session_summary`)."""
-    pts = point_table(spark, data_dir, default_tz, extra=["next_elevation_ft"])
+    pts = point_table(spark, data_dir, default_tz, extra=["next_elevation_ft"], date=date)
     return S.session_summary(pts, KEYS, date)
 
 
@@ -245,7 +248,8 @@ def session_summary(spark: SparkSession, data_dir: str, date=None, default_tz: s
 
 def session_summary_corrected(spark: SparkSession, data_dir: str, date=None, default_tz: str = "UTC") -> DataFrame:
     """Session statistics with true mph, NULL-skipping merge and working ascent/descent."""
-    pts = point_table(spark, data_dir, default_tz, exact=True, skip_nulls=True, extra=["next_elevation_ft"])
+    pts = point_table(spark, data_dir, default_tz, exact=True, skip_nulls=True, extra=["next_elevation_ft"],
+                      date=date)
     return S.session_summary(pts, KEYS, date, method="ascent")
 
 

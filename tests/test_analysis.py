@@ -164,3 +164,19 @@ def test_activity_classifier_holdout_accuracy(spark, sf01):
     out = L.classify_activities(model, feats, labelled)
     assert out.count() == tables.fixes(spark, sf01).select("athlete_id", "source_file").distinct().count()
     assert {r.predicted for r in out.collect()} <= {"run", "walk", "ride", "hike"}
+
+
+def test_one_date_summary_equals_filtered_full_summary(spark, sf001):
+    full = {(r.athlete_id, r.track_date): r.asDict() for r in tracks.session_summary_table(spark, sf001).collect()}
+    for day in sorted({d for _, d in full})[:3]:
+        one = tracks.session_summary_table(spark, sf001, date=day).collect()
+        assert {(r.athlete_id, r.track_date) for r in one} == {k for k in full if k[1] == day}
+        for r in one:
+            want = full[(r.athlete_id, r.track_date)]
+            for c, v in r.asDict().items():
+                assert (v is None and want[c] is None) or v == want[c] or abs(v - want[c]) <= 1e-9 * max(1, abs(want[c]))
+
+
+def test_one_date_filter_reaches_the_scan(spark, sf001):
+    plan = tracks.session_summary_table(spark, sf001, date="2024-06-01")._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(time), GreaterThanOrEqual(time" in plan
