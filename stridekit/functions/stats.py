@@ -1,4 +1,4 @@
-"""Aggregate expressions with the dashboard's NULL rules."""
+"""Aggregate expressions with the classic NULL rules."""
 
 from __future__ import annotations
 

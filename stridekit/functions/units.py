@@ -1,4 +1,4 @@
-"""Unit conversion to imperial units with the dashboard's factors."""
+"""Unit conversion to imperial units with the classic factors."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Conversion factors by the unit a measurement was recorded in. "m/s" uses the
-# dashboard's own mph factor (the exact one is 2.236936); "m" converts to feet,
+# classic mph factor (the exact one is 2.236936); "m" converts to feet,
 # "km" and "meters" to miles.
 IMPERIAL_FACTORS = {
     "m/s": 2.3694,
@@ -24,7 +24,7 @@ def to_imperial(measurement: Column, unit: str | Column, exact: bool = False) ->
     """Convert ``measurement`` recorded in ``unit``; an unknown unit gives NULL.
 
     ``unit`` may be a literal tag or a column of tags. ``exact=True`` uses the
-    true m/s to mph factor instead of the dashboard's.
+    true m/s to mph factor instead of the classic one.
     """
     factors = dict(IMPERIAL_FACTORS)
     if exact:

@@ -48,7 +48,7 @@ def whole_track(keys: Keys = DEFAULT_KEYS):
 
 
 def normalize_fixes(fixes: DataFrame) -> DataFrame:
-    """Name the fix instant ``track_timestamp`` as the dashboard's point table does."""
+    """Name the fix instant ``track_timestamp`` as the classic point table does."""
     return fixes.withColumnRenamed("time", "track_timestamp")
 
 
@@ -69,7 +69,7 @@ def localize_time(df: DataFrame, tz: str = "tz", column: str = "time") -> DataFr
 def convert_fix_units(df: DataFrame, exact: bool = False) -> DataFrame:
     """Add ``elevation_ft``, ``speed_mph`` and ``accuracy_ft``; NULL stays NULL.
 
-    Speed uses the dashboard's factor 2.3694 unless ``exact=True`` (2.236936).
+    Speed uses the classic factor 2.3694 unless ``exact=True`` (2.236936).
     """
     mph = EXACT_MPH_PER_MPS if exact else IMPERIAL_FACTORS["m/s"]
     return df.withColumns({
@@ -102,7 +102,7 @@ def merged_points(fixes: DataFrame, zones: DataFrame, keys: Keys = DEFAULT_KEYS,
                   zone_table: DataFrame | None = None) -> DataFrame:
     """Per-second points in imperial units with each athlete's zone and local track date.
 
-    Units are converted on the fixes before averaging, as the dashboard does.
+    Units are converted on the fixes before averaging (the classic order).
     Columns: keys, ts, lat, lon, accuracy, elevation_ft, speed_mph, tz, track_date.
     ``zone_table`` (keys, tz) overrides the zone of each athlete's first fix.
     """

@@ -62,7 +62,7 @@ def segment_speed(points: DataFrame, keys: Keys = DEFAULT_KEYS, attach: str = "s
 def track_clock(points: DataFrame, keys: Keys = DEFAULT_KEYS, origin: str = "end") -> DataFrame:
     """Add ``runtime_sec``/``runtime_min``.
 
-    ``origin="end"`` (the dashboard's clock) counts the time remaining to the
+    ``origin="end"`` (the classic runtime clock) counts the time remaining to the
     track's last point; ``origin="start"`` counts the time since its first.
     """
     wt = whole_track(keys)

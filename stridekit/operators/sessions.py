@@ -93,7 +93,7 @@ def bucket_elevation_change(points: DataFrame, keys: Keys = DEFAULT_KEYS, second
 
 
 def vertical_gain(points: DataFrame, keys: Keys = DEFAULT_KEYS, seconds: int = 15) -> DataFrame:
-    """The dashboard's vertical gain per track: sum of positive bucket means, 0 if none.
+    """The classic vertical gain per track: sum of positive bucket means, 0 if none.
 
     A change is this point minus the next, so in effect it measures descent.
     Every track gets a row, including tracks without any change.
@@ -132,10 +132,10 @@ SUMMARY_COLUMNS = ["track_id", "total_distance_mi", "total_runtime_sec", "avg_sp
 
 
 def session_summary(points: DataFrame, keys: Keys = DEFAULT_KEYS, date=None,
-                    seconds: int = 15, method: str = "dashboard") -> DataFrame:
+                    seconds: int = 15, method: str = "classic") -> DataFrame:
     """One row of statistics per track: totals, rates, peaks and vertical gain.
 
-    ``method="dashboard"`` gives ``vertical_gain_ft`` (positive 15 s bucket
+    ``method="classic"`` gives ``vertical_gain_ft`` (positive 15 s bucket
     means of this-minus-next changes, which measures descent);
     ``method="ascent"`` gives ``ascent_ft`` and ``descent_ft`` instead.
     Two aggregation levels - by (track, bucket), then by track - with no join.
@@ -153,7 +153,7 @@ def session_summary(points: DataFrame, keys: Keys = DEFAULT_KEYS, date=None,
              F.max("speed_mph").alias("max_speed"), F.max("elevation_ft").alias("max_elev"),
              F.avg(change).alias("mean_change"), F.sum(-change).alias("rise"))
     )
-    if method == "dashboard":
+    if method == "classic":
         gain = [F.coalesce(F.sum(F.when(F.col("mean_change") > 0, F.col("mean_change"))),
                            F.lit(0.0)).alias("vertical_gain_ft")]
         gain_cols = ["vertical_gain_ft"]

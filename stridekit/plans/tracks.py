@@ -224,7 +224,7 @@ def bucket_elevation_change(spark: SparkSession, data_dir: str, seconds: int = 1
 
 
 def vertical_gain(spark: SparkSession, data_dir: str, default_tz: str = "UTC") -> DataFrame:
-    """The dashboard's vertical gain per track (in effect, descent)."""
+    """The classic vertical gain per track (in effect, descent)."""
     pts = P.sequenced_points(tables.fixes(spark, data_dir), tables.zones(spark, data_dir), KEYS, default_tz)
     return S.vertical_gain(pts, KEYS)
 

@@ -57,11 +57,11 @@ merged AS (
 ),"""
 
 
-_MERGED_DASHBOARD = _merged(_strict, "2.3694")
+_MERGED_CLASSIC = _merged(_strict, "2.3694")
 # The corrected merge: NULL-skipping means and the true m/s to mph factor.
 _MERGED_CORRECTED = _merged(lambda e: f"avg({e})", "2.236936")
 
-POINTS_CTE = ATHLETE_ZONE_CTE + "," + _MERGED_DASHBOARD + f"""
+POINTS_CTE = ATHLETE_ZONE_CTE + "," + _MERGED_CLASSIC + f"""
 dated AS (
   SELECT m.*, t.tz, CAST(timezone(t.tz, to_timestamp(m.ts_s)) AS DATE) AS track_date
   FROM merged m JOIN athlete_tz t USING (athlete_id)
@@ -392,7 +392,7 @@ FROM athletes a LEFT JOIN (
   FROM totals GROUP BY athlete_id) t USING (athlete_id)"""
 
 # The same point chain with the corrected merge, for the corrected summary.
-WITH_CORRECTED_POINTS = WITH_POINTS.replace(_MERGED_DASHBOARD, _MERGED_CORRECTED)
+WITH_CORRECTED_POINTS = WITH_POINTS.replace(_MERGED_CLASSIC, _MERGED_CORRECTED)
 
 SESSION_SUMMARY_CORRECTED_SQL = WITH_CORRECTED_POINTS + "," + _BUCKETS_15 + """,
 peaks AS (
