@@ -207,9 +207,9 @@ def fixes_near_date(date) -> F.Column:
 
     A plain range on ``time``, so it reaches the Parquet scan as a pushed filter.
     """
-    day = F.lit(date).cast("date")
-    lo = F.to_utc_timestamp(F.date_sub(day, 1).cast("timestamp"), "UTC")
-    hi = F.to_utc_timestamp(F.date_add(day, 2).cast("timestamp"), "UTC")
+    day = F.unix_date(F.lit(date).cast("date")).cast("long")
+    lo = F.timestamp_seconds((day - 1) * 86400)
+    hi = F.timestamp_seconds((day + 2) * 86400)
     return (F.col("time") >= lo) & (F.col("time") < hi)
 
 
