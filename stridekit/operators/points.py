@@ -215,12 +215,15 @@ def fixes_near_date(date) -> F.Column:
 
 def sequenced_points(fixes: DataFrame, zones: DataFrame, keys: Keys = DEFAULT_KEYS,
                      default_tz: str = "UTC", exact: bool = False, skip_nulls: bool = False,
-                     zone_table: DataFrame | None = None, date=None) -> DataFrame:
+                     zone_table: DataFrame | None = None, date=None,
+                     only_tracks: DataFrame | None = None) -> DataFrame:
     """Merged points with track ids, clock and next-point columns, before distances.
 
     Repartitioned on ``(keys, track_date)``, which every track window reuses.
-    With ``date``, only that local date's tracks are built; zones and track
-    ids still come from all fixes, so ids match the full table.
+    With ``date``, only that local date's tracks are built; with
+    ``only_tracks`` (keys, track_date), only those tracks, kept by a semi join
+    before the shuffle. Zones and track ids still come from all fixes, so ids
+    match the full table.
     """
     keys = list(keys)
     if zone_table is None:
@@ -229,6 +232,8 @@ def sequenced_points(fixes: DataFrame, zones: DataFrame, keys: Keys = DEFAULT_KE
     pts = merged_points(measured, zones, keys, default_tz, exact, skip_nulls, zone_table)
     if date is not None:
         pts = pts.where(F.col("track_date") == F.lit(date).cast("date"))
+    if only_tracks is not None:
+        pts = pts.join(only_tracks.select(*keys, "track_date"), [*keys, "track_date"], "left_semi")
     pts = pts.repartition(*track_keys(keys))
     pts = pts.join(fix_track_ids(fixes, zone_table, keys, default_tz), [*keys, "track_date"], "left")
     return sequence_points(pts, keys)
@@ -241,15 +246,18 @@ POINT_COLUMNS = ["track_date", "track_id", "ts", "lat", "lon", "accuracy", "elev
 
 def build_point_table(fixes: DataFrame, zones: DataFrame, keys: Keys = DEFAULT_KEYS,
                       default_tz: str = "UTC", exact: bool = False, skip_nulls: bool = False,
-                      extra: Sequence[str] = (), zone_table: DataFrame | None = None, date=None) -> DataFrame:
+                      extra: Sequence[str] = (), zone_table: DataFrame | None = None, date=None,
+                      only_tracks: DataFrame | None = None) -> DataFrame:
     """The enriched point table: one row per athlete and rounded second.
 
     Columns: keys, track_date, track_id, ts, lat, lon, accuracy, elevation_ft,
     speed_mph, runtime_sec, runtime_min, next_lat, next_lon, distance_mi,
     segment_hours, calc_speed_mph, plus any ``extra`` working columns
     (``next_ts``, ``next_elevation_ft``, ``distance_m``, ``segment_sec``, ``tz``).
-    ``date`` restricts the table to one local date (see :func:`sequenced_points`).
+    ``date`` restricts the table to one local date and ``only_tracks`` to the
+    listed tracks (see :func:`sequenced_points`).
     """
     keys = list(keys)
-    pts = measure_segments(sequenced_points(fixes, zones, keys, default_tz, exact, skip_nulls, zone_table, date))
+    pts = measure_segments(sequenced_points(fixes, zones, keys, default_tz, exact, skip_nulls, zone_table, date,
+                                            only_tracks))
     return pts.select(*keys, *POINT_COLUMNS, *extra)

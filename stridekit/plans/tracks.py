@@ -29,13 +29,15 @@ KEYS = ["athlete_id"]
 # ----------------------------------------------------------------- inputs
 
 def point_table(spark: SparkSession, data_dir: str, default_tz: str = "UTC", exact: bool = False,
-                skip_nulls: bool = False, extra=(), date=None) -> DataFrame:
+                skip_nulls: bool = False, extra=(), date=None, only_tracks: DataFrame | None = None) -> DataFrame:
     """The enriched point table built from the stored fixes and zone shapes (lazy).
 
-    With ``date``, only that local date's tracks are measured.
+    With ``date``, only that local date's tracks are measured; with
+    ``only_tracks`` (athlete_id, track_date), only those tracks.
     """
     return P.build_point_table(tables.fixes(spark, data_dir), tables.zones(spark, data_dir), KEYS,
-                               default_tz, exact, skip_nulls, extra=list(extra), date=date)
+                               default_tz, exact, skip_nulls, extra=list(extra), date=date,
+                               only_tracks=only_tracks)
 
 
 def track_dates(spark: SparkSession, data_dir: str, default_tz: str = "UTC") -> DataFrame:
@@ -367,3 +369,77 @@ def start_point_clusters(spark: SparkSession, data_dir: str, radius_m: float = 2
     fixes, zones = tables.fixes(spark, data_dir), tables.zones(spark, data_dir)
     bounds = R.track_bounds(P.merged_points(fixes, zones, KEYS, default_tz), KEYS)
     return W.start_point_clusters(bounds, radius_m, KEYS)
+
+
+# ----------------------------------------------------------------- single steps
+#
+# Jobs exposing one step of the point pipeline on the whole tables, so each can
+# be run, inspected and tested on its own.
+
+def normalize_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored fix with its instant named ``track_timestamp``."""
+    return P.normalize_fixes(tables.fixes(spark, data_dir))
+
+
+def first_fix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per athlete, the earliest fix that has a position (the zone anchor)."""
+    return Z.first_fix(tables.fixes(spark, data_dir), KEYS)
+
+
+def lookup_timezone(spark: SparkSession, data_dir: str, default_tz: str = "UTC") -> DataFrame:
+    """Every fix with its athlete's zone, taken from the athlete's earliest positioned fix."""
+    fixes = tables.fixes(spark, data_dir).select(*KEYS, "source_file", "time", "lat", "lon")
+    return Z.lookup_timezone(fixes, tables.zones(spark, data_dir), default_tz, KEYS)
+
+
+def recorded_dates(spark: SparkSession, data_dir: str, default_tz: str = "UTC") -> DataFrame:
+    """Distinct local dates with data, per athlete."""
+    return C.recorded_dates(track_dates(spark, data_dir, default_tz), KEYS)
+
+
+def latest_date(spark: SparkSession, data_dir: str, default_tz: str = "UTC") -> DataFrame:
+    """Per athlete, the newest local date with data (the default date selection)."""
+    return C.latest_date(track_dates(spark, data_dir, default_tz), KEYS)
+
+
+def date_spine(spark: SparkSession, data_dir: str, default_tz: str = "UTC") -> DataFrame:
+    """Every date from each athlete's first to last local date, inclusive."""
+    return C.date_spine(track_dates(spark, data_dir, default_tz), KEYS)
+
+
+def adjacent_position(spark: SparkSession, data_dir: str, default_tz: str = "UTC") -> DataFrame:
+    """Every point with the position and time of the next point of its track (NULL on the last)."""
+    pts = point_table(spark, data_dir, default_tz, extra=["next_ts"])
+    return pts.select(*KEYS, "track_date", "ts", "lat", "lon", "next_ts", "next_lat", "next_lon")
+
+
+def segment_duration(spark: SparkSession, data_dir: str, default_tz: str = "UTC") -> DataFrame:
+    """Seconds and hours from every point to the next point of its track."""
+    pts = point_table(spark, data_dir, default_tz, extra=["next_ts", "segment_sec"])
+    return pts.where(F.col("next_ts").isNotNull()).select(
+        *KEYS, "track_date", "ts", "next_ts", "segment_sec", "segment_hours")
+
+
+def newest_first(spark: SparkSession, data_dir: str, default_tz: str = "UTC") -> DataFrame:
+    """The point table sorted newest first within each athlete, for display."""
+    return R.newest_first(point_table(spark, data_dir, default_tz), KEYS)
+
+
+def filter_by_date(spark: SparkSession, data_dir: str, date=None, default_tz: str = "UTC") -> DataFrame:
+    """Points of one local date; by default each athlete's latest date (the picker's default).
+
+    With ``date`` the fix scan is narrowed to the UTC range that can hold
+    that local date. Without it, the latest dates come from the two-column
+    track table and a semi join keeps only those tracks before the per-track
+    windows and distances are computed.
+    """
+    if date is not None:
+        return S.filter_by_date(point_table(spark, data_dir, default_tz, date=date), date)
+    latest = C.latest_date(track_dates(spark, data_dir, default_tz), KEYS) \
+        .withColumnRenamed("latest_date", "track_date")
+    return point_table(spark, data_dir, default_tz, only_tracks=latest)
+
+
+def drop_missing(spark: SparkSession, data_dir: str, default_tz: str = "UTC") -> DataFrame:
+    """Elevation changes of every point that has one (rows without a change dropped)."""
+    return S.drop_missing(elevation_change(spark, data_dir, default_tz), ["elevation_change"])

@@ -407,3 +407,43 @@ SELECT t.athlete_id, t.track_date, p.track_id, t.total_distance_mi, t.total_runt
             * 60 + 0.5) AS BIGINT) AS pace_sec,
        p.max_speed_mph, p.max_elevation_ft, g.ascent_ft, g.descent_ft
 FROM totals t JOIN peaks p USING (athlete_id, track_date) JOIN gain g USING (athlete_id, track_date)"""
+
+# ----------------------------------------------------------------- single steps
+
+NORMALIZED_FIXES_SQL = "SELECT * RENAME (time AS track_timestamp) FROM gps_fixes"
+
+FIRST_FIX_SQL = ("WITH src AS (SELECT * FROM gps_fixes)," + ATHLETE_ZONE_CTE
+                 + "\nSELECT athlete_id, first_time, first_lat, first_lon FROM anchor")
+
+FIX_TIMEZONE_SQL = ("WITH src AS (SELECT * FROM gps_fixes)," + ATHLETE_ZONE_CTE + """
+SELECT f.athlete_id, f.source_file, f.time, f.lat, f.lon, t.tz
+FROM gps_fixes f JOIN athlete_tz t USING (athlete_id)""")
+
+RECORDED_DATES_SQL = WITH_POINTS + "\nSELECT athlete_id, track_date FROM tracks"
+
+LATEST_DATE_SQL = WITH_POINTS + "\nSELECT athlete_id, max(track_date) AS latest_date FROM tracks GROUP BY athlete_id"
+
+DATE_SPINE_SQL = WITH_POINTS + """
+SELECT athlete_id, CAST(unnest(generate_series(min(track_date), max(track_date), INTERVAL 1 DAY)) AS DATE) AS day
+FROM tracks GROUP BY athlete_id"""
+
+ADJACENT_POSITION_SQL = WITH_POINTS + """
+SELECT athlete_id, track_date, to_timestamp(ts_s) AS ts, lat, lon, to_timestamp(next_ts_s) AS next_ts,
+       next_lat, next_lon
+FROM pts"""
+
+SEGMENT_DURATION_SQL = WITH_POINTS + """
+SELECT athlete_id, track_date, to_timestamp(ts_s) AS ts, to_timestamp(next_ts_s) AS next_ts, segment_sec,
+       segment_hours
+FROM pts WHERE next_ts_s IS NOT NULL"""
+
+NEWEST_FIRST_SQL = POINT_TABLE_SQL + "\nORDER BY athlete_id, ts DESC"
+
+LATEST_DATE_POINTS_SQL = WITH_POINTS + """
+SELECT athlete_id, track_date, track_id, to_timestamp(ts_s) AS ts, lat, lon, accuracy, elevation_ft, speed_mph,
+       runtime_sec, runtime_sec / 60.0 AS runtime_min, next_lat, next_lon, distance_mi, segment_hours,
+       calc_speed_mph
+FROM pts
+WHERE (athlete_id, track_date) IN (SELECT athlete_id, max(track_date) FROM tracks GROUP BY athlete_id)"""
+
+ELEVATION_CHANGES_PRESENT_SQL = ELEVATION_CHANGE_SQL + "\nWHERE elevation_change IS NOT NULL"

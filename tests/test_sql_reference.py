@@ -50,6 +50,18 @@ CASES = [
     ("top_sessions_by_distance", tracks.top_sessions_by_distance, Q.TOP_SESSIONS_SQL, ["athlete_id", "rank"]),
     ("route_heatmap", tracks.route_heatmap, Q.ROUTE_HEATMAP_SQL, ["cell_lat", "cell_lon"]),
     ("athlete_overview", tracks.athlete_overview, Q.ATHLETE_OVERVIEW_SQL, ["athlete_id"]),
+    ("normalize_fixes", tracks.normalize_fixes, Q.NORMALIZED_FIXES_SQL,
+     [c if c != "time" else "track_timestamp" for c in quality_sql.ALL_FIX_COLUMNS]),
+    ("first_fix", tracks.first_fix, Q.FIRST_FIX_SQL, ["athlete_id"]),
+    ("lookup_timezone", tracks.lookup_timezone, Q.FIX_TIMEZONE_SQL, FIX_KEY),
+    ("recorded_dates", tracks.recorded_dates, Q.RECORDED_DATES_SQL, T),
+    ("latest_date", tracks.latest_date, Q.LATEST_DATE_SQL, ["athlete_id"]),
+    ("date_spine", tracks.date_spine, Q.DATE_SPINE_SQL, ["athlete_id", "day"]),
+    ("adjacent_position", tracks.adjacent_position, Q.ADJACENT_POSITION_SQL, P),
+    ("segment_duration", tracks.segment_duration, Q.SEGMENT_DURATION_SQL, P),
+    ("newest_first", tracks.newest_first, Q.NEWEST_FIRST_SQL, P),
+    ("filter_by_date", tracks.filter_by_date, Q.LATEST_DATE_POINTS_SQL, P),
+    ("drop_missing", tracks.drop_missing, Q.ELEVATION_CHANGES_PRESENT_SQL, P),
     ("validate_fixes", quality.validate_fixes, quality_sql.FIX_QUARANTINE_SQL, FIX_KEY + ["accuracy", "uploaded_at"]),
     ("dedupe_fixes", quality.dedupe_fixes, quality_sql.DISTINCT_FIXES_SQL, quality_sql.ALL_FIX_COLUMNS),
     ("file_manifest", quality.file_manifest, quality_sql.FILE_MANIFEST_SQL, ["athlete_id", "source_file"]),
