@@ -3,11 +3,14 @@
 Spark binds an explicit CSV schema by position; with ``enforceSchema=False``
 it checks the header against the schema and fails on a different layout
 instead of silently swapping columns. Files with another layout are read
-with their own schema and aligned by column name.
+with their own schema and aligned by column name. Quotes inside a quoted
+field are doubled, as RFC 4180 writers do.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,16 +25,26 @@ def scan_track_files(spark: SparkSession, path: str, schema: T.StructType = LOG_
     """Every ``*.csv`` file directly in ``path``: header row, ISO-8601 UTC times, empty field = missing.
 
     Adds ``source_file`` (the file name) for lineage. Header-only files add no rows.
+    Hive-style sub-folders (``athlete_id=7/``) become columns, as Spark reads them.
     """
     return (
         spark.read.schema(schema)
         .options(header=True, pathGlobFilter="*.csv", enforceSchema=False, timestampFormat=CSV_TIME_FORMAT,
-                 mode="FAILFAST")
+                 escape='"', mode="FAILFAST")
         .csv(path)
         .withColumn("source_file", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1))
     )
 
 
+def scan_track_folders(spark: SparkSession, layouts: Mapping[str, T.StructType]) -> DataFrame:
+    """One header-checked scan per folder of same-layout files, stacked by column name.
+
+    ``layouts`` maps each folder to the schema of its files' header. Columns a
+    layout lacks are NULL in its rows.
+    """
+    return union_track_logs(*(scan_track_files(spark, path, schema) for path, schema in layouts.items()))
+
+
 def union_track_logs(*logs: DataFrame) -> DataFrame:
     """Stack logs by column name, keeping duplicates and filling absent columns with NULL."""
     if not logs:
