@@ -38,35 +38,6 @@ def ecef(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
             n * F.lit(1 - E2) * F.sin(phi))
 
 
-def near_pairs(nodes: DataFrame, keys: list[str], node: str, lat: str, lon: str,
-               radius_m: float, carry: list[str] = ()) -> DataFrame:
-    """Candidate pairs ``(a, b)`` with ``a < b`` of nodes of the same ``keys`` within ``radius_m``.
-
-    A superset by chord distance: every pair whose geodesic distance is at most
-    ``radius_m`` is returned, plus some a little farther, for an exact check.
-    ``carry`` columns come along as ``a_<c>`` and ``b_<c>``.
-    """
-    side = radius_m / 2.0
-    reach = math.ceil(radius_m / side)
-    x, y, z = ecef(F.col(lat), F.col(lon))
-    base = nodes.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(
-        *keys, F.col(node).alias("_id"), *[F.col(c) for c in carry],
-        F.floor(x / side).alias("_cx"), F.floor(y / side).alias("_cy"), F.floor(z / side).alias("_cz"))
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"))
-                        for dx, dy, dz in itertools.product(range(-reach, reach + 1), repeat=3)])
-    home = base.select(*keys, F.col("_id").alias("a"), *[F.col(c).alias(f"a_{c}") for c in carry],
-                       "_cx", "_cy", "_cz")
-    probe = (
-        base.select(*keys, F.col("_id").alias("b"), *[F.col(c).alias(f"b_{c}") for c in carry],
-                    "_cx", "_cy", "_cz", F.explode(offsets).alias("_o"))
-        .select(*keys, "b", *[f"b_{c}" for c in carry],
-                (F.col("_cx") + F.col("_o.dx")).alias("_cx"), (F.col("_cy") + F.col("_o.dy")).alias("_cy"),
-                (F.col("_cz") + F.col("_o.dz")).alias("_cz"))
-    )
-    return home.join(probe, [*keys, "_cx", "_cy", "_cz"], "inner").where(F.col("a") < F.col("b")) \
-        .drop("_cx", "_cy", "_cz")
-
-
 def _cut(df: DataFrame) -> DataFrame:
     """Write ``df`` to the reliable checkpoint folder, computing it once.
 

@@ -198,3 +198,61 @@ def athlete_overview(athletes: DataFrame, totals: DataFrame) -> DataFrame:
                 F.coalesce("distance_mi", F.lit(0.0)).alias("distance_mi"),
                 "first_date", "last_date")
     )
+
+
+def weekly_streaks(tracks: DataFrame, keys: Keys = DEFAULT_KEYS) -> DataFrame:
+    """Per athlete: the longest run of consecutive active Monday-to-Sunday weeks.
+
+    Gaps and islands: along a run, a week's number minus its rank among the
+    athlete's active weeks stays constant. The rank window holds one row per
+    active week, so the busiest athlete brings at most one row per week.
+    Ties go to the most recent run. Columns: keys, longest_streak_weeks,
+    streak_first_week, streak_last_week, n_active_weeks, n_streaks.
+    """
+    weeks = tracks.select(*keys, week_start(F.col("track_date")).alias("week_start")).distinct()
+    # Mondays are 4 days after 1970-01-01, so this numbers consecutive weeks consecutively.
+    number = ((F.unix_date("week_start") - F.lit(4)) / F.lit(7)).cast("long")
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("week_start"))
+    runs = (
+        weeks.withColumn("_run", number - rank)
+        .groupBy(*keys, "_run")
+        .agg(F.count(F.lit(1)).alias("n_weeks"), F.min("week_start").alias("first_week"),
+             F.max("week_start").alias("last_week"))
+    )
+    best = F.max(F.struct("n_weeks", "last_week", "first_week"))
+    return (
+        runs.groupBy(*keys)
+        .agg(best.alias("_best"), F.sum("n_weeks").alias("n_active_weeks"), F.count(F.lit(1)).alias("n_streaks"))
+        .select(*keys, F.col("_best.n_weeks").alias("longest_streak_weeks"),
+                F.col("_best.first_week").alias("streak_first_week"),
+                F.col("_best.last_week").alias("streak_last_week"), "n_active_weeks", "n_streaks")
+    )
+
+
+def personal_bests(totals: DataFrame, splits: DataFrame, keys: Keys = DEFAULT_KEYS) -> DataFrame:
+    """Per athlete and calendar month: the longest track and the fastest whole-mile split.
+
+    ``totals`` holds one row per track (``total_distance_mi``); ``splits`` one
+    row per whole mile of a track (``mile``, ``split_sec``). Only splits with
+    positive time count (a point that passes several miles at once gives the
+    later ones 0 s). Ties go to the earliest track, then the lowest mile.
+    Months without a whole mile have NULL split columns.
+    """
+    longest = F.min(F.struct(F.negative("total_distance_mi").alias("_neg"), "track_date"))
+    tracks = (
+        totals.withColumn("month", month_start(F.col("track_date")))
+        .groupBy(*keys, "month")
+        .agg(F.count(F.lit(1)).alias("n_tracks"), longest.alias("_l"))
+        .select(*keys, "month", "n_tracks", F.col("_l.track_date").alias("longest_track_date"),
+                F.negative(F.col("_l._neg")).alias("longest_mi"))
+    )
+    fastest = F.min(F.struct("split_sec", "track_date", "mile"))
+    miles = (
+        splits.where(F.col("split_sec") > 0)
+        .withColumn("month", month_start(F.col("track_date")))
+        .groupBy(*keys, "month")
+        .agg(fastest.alias("_f"))
+        .select(*keys, "month", F.col("_f.split_sec").alias("fastest_mile_sec"),
+                F.col("_f.track_date").alias("fastest_mile_track_date"), F.col("_f.mile").alias("fastest_mile_no"))
+    )
+    return tracks.join(miles, [*keys, "month"], "left")

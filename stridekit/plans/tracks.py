@@ -299,6 +299,20 @@ def lifetime_totals(spark: SparkSession, data_dir: str, as_of=None, default_tz:
     return U.lifetime_totals(track_totals(spark, data_dir, default_tz), as_of, KEYS)
 
 
+def weekly_streaks(spark: SparkSession, data_dir: str, default_tz: str = "UTC") -> DataFrame:
+    """Per athlete, the longest run of consecutive weeks with a track."""
+    return U.weekly_streaks(track_dates(spark, data_dir, default_tz), KEYS)
+
+
+def personal_bests(spark: SparkSession, data_dir: str, default_tz: str = "UTC") -> DataFrame:
+    """Per athlete and month, the longest track and the fastest whole-mile split.
+
+    Totals and splits come from one point table, so its shuffle is shared.
+    """
+    pts = point_table(spark, data_dir, default_tz)
+    return U.personal_bests(S.session_totals(pts, KEYS), R.mile_splits(pts, KEYS), KEYS)
+
+
 def distance_leaderboard(spark: SparkSession, data_dir: str, k: int = 10, default_tz: str = "UTC") -> DataFrame:
     """Monthly ranking of athletes by distance, top ``k``."""
     return U.distance_leaderboard(track_totals(spark, data_dir, default_tz), k)

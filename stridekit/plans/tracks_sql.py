@@ -447,3 +447,23 @@ FROM pts
 WHERE (athlete_id, track_date) IN (SELECT athlete_id, max(track_date) FROM tracks GROUP BY athlete_id)"""
 
 ELEVATION_CHANGES_PRESENT_SQL = ELEVATION_CHANGE_SQL + "\nWHERE elevation_change IS NOT NULL"
+
+WEEKLY_STREAKS_SQL = WITH_POINTS + """,
+wk AS (SELECT DISTINCT athlete_id, CAST(date_trunc('week', track_date) AS DATE) AS week_start FROM tracks),
+runs AS (
+  SELECT athlete_id, count(*) AS n_weeks, min(week_start) AS first_week, max(week_start) AS last_week
+  FROM (SELECT athlete_id, week_start,
+               (week_start - DATE '1970-01-05') // 7
+                 - row_number() OVER (PARTITION BY athlete_id ORDER BY week_start) AS run
+        FROM wk)
+  GROUP BY athlete_id, run
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY athlete_id ORDER BY n_weeks DESC, last_week DESC) AS r,
+         sum(n_weeks) OVER (PARTITION BY athlete_id) AS n_active_weeks,
+         count(*) OVER (PARTITION BY athlete_id) AS n_streaks
+  FROM runs
+)
+SELECT athlete_id, n_weeks AS longest_streak_weeks, first_week AS streak_first_week, last_week AS streak_last_week,
+       n_active_weeks, n_streaks
+FROM ranked WHERE r = 1"""

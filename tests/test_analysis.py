@@ -180,3 +180,27 @@ def test_one_date_summary_equals_filtered_full_summary(spark, sf001):
 def test_one_date_filter_reaches_the_scan(spark, sf001):
     plan = tracks.session_summary_table(spark, sf001, date="2024-06-01")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(time), GreaterThanOrEqual(time" in plan
+
+
+def test_personal_bests_match_brute_force(spark, sf001):
+    got = {(r.athlete_id, r.month): r for r in tracks.personal_bests(spark, sf001).collect()}
+    pts = tracks.point_table(spark, sf001)
+    totals = S.session_totals(pts).toPandas()
+    splits = R.mile_splits(pts).toPandas()
+    assert len(got) > 0
+    for key in {(a, d.replace(day=1)) for a, d in zip(totals.athlete_id, totals.track_date)}:
+        a, month = key
+        t = totals[(totals.athlete_id == a) & totals.track_date.map(lambda d: d.replace(day=1) == month)]
+        best = t.sort_values(["total_distance_mi", "track_date"], ascending=[False, True]).iloc[0]
+        row = got.pop(key)
+        assert row.n_tracks == len(t)
+        assert (row.longest_track_date, row.longest_mi) == (best.track_date, best.total_distance_mi)
+        sp = splits[(splits.athlete_id == a) & splits.track_date.map(lambda d: d.replace(day=1) == month)
+                    & (splits.split_sec > 0)]
+        if len(sp) == 0:
+            assert row.fastest_mile_sec is None
+        else:
+            f = sp.sort_values(["split_sec", "track_date", "mile"]).iloc[0]
+            assert (row.fastest_mile_sec, row.fastest_mile_track_date, row.fastest_mile_no) == (
+                f.split_sec, f.track_date, f.mile)
+    assert not got

@@ -44,6 +44,7 @@ CASES = [
     ("activity_calendar", tracks.activity_calendar, Q.ACTIVITY_CALENDAR_SQL, ["athlete_id", "day"]),
     ("daily_active_athletes", tracks.daily_active_athletes, Q.DAILY_ACTIVE_SQL, ["track_date"]),
     ("weekly_totals", tracks.weekly_totals, Q.WEEKLY_TOTALS_SQL, ["athlete_id", "week_start"]),
+    ("weekly_streaks", tracks.weekly_streaks, Q.WEEKLY_STREAKS_SQL, ["athlete_id"]),
     ("monthly_progress", tracks.monthly_progress, Q.MONTHLY_PROGRESS_SQL, ["athlete_id", "month"]),
     ("lifetime_totals", tracks.lifetime_totals, Q.LIFETIME_TOTALS_SQL, ["athlete_id", "window"]),
     ("distance_leaderboard", tracks.distance_leaderboard, Q.DISTANCE_LEADERBOARD_SQL, ["month", "rank"]),
