@@ -18,6 +18,7 @@ from stridekit.functions.geodesy import vincenty_distance_m
 from stridekit.functions.timefn import local_date, local_wall_clock, seconds_between
 from stridekit.functions.units import MILES_PER_METRE
 from stridekit.operators.points import DEFAULT_KEYS, Keys
+from stridekit.operators.sessions import _rates
 from stridekit.operators.zones import assign_zones
 
 SECONDS_PER_DAY = 86400
@@ -111,12 +112,30 @@ def split_sessions_by_gap(points: DataFrame, keys: Keys = DEFAULT_KEYS, gap_sec:
         F.coalesce(F.sum("_seg_mi"), F.lit(0.0)).alias("distance_mi"),
         F.min_by(F.when(positioned, F.col("lat")), order).alias("first_lat"),
         F.min_by(F.when(positioned, F.col("lon")), order).alias("first_lon"),
-        F.max("tz").alias("tz"))
+        F.max("tz").alias("tz"),
+        *[F.max(c).alias(f"max_{c}") for c in ("speed_mph", "elevation_ft") if c in points.columns])
     return agg.select(
         *keys, "session_start", "session_end",
         local_date(F.col("session_start"), F.col("tz")).alias("start_date"),
         "n_points", seconds_between(F.col("session_end"), F.col("session_start")).alias("runtime_sec"),
-        "distance_mi", "first_lat", "first_lon", "tz")
+        "distance_mi", "first_lat", "first_lon", "tz",
+        *[f"max_{c}" for c in ("speed_mph", "elevation_ft") if c in points.columns])
+
+
+def workout_summary(points: DataFrame, keys: Keys = DEFAULT_KEYS, gap_sec: int = 1800) -> DataFrame:
+    """The session statistics per gap-separated workout instead of per calendar day.
+
+    Distance and runtime as in :func:`split_sessions_by_gap` (gaps between
+    workouts count toward neither), average speed and pace as their ratios,
+    and the unsmoothed peaks of device speed and elevation.
+    """
+    keys = list(keys)
+    w = split_sessions_by_gap(points, keys, gap_sec)
+    return w.select(
+        *keys, "session_start", "session_end", "start_date", "n_points",
+        F.col("distance_mi").alias("total_distance_mi"), F.col("runtime_sec").alias("total_runtime_sec"),
+        *_rates(F.col("distance_mi"), F.col("runtime_sec")).values(),
+        F.col("max_speed_mph"), F.col("max_elevation_ft"))
 
 
 def per_session_timezone(sessions: DataFrame, zones: DataFrame, keys: Keys = DEFAULT_KEYS,

@@ -45,9 +45,9 @@ def elevation_change(points: DataFrame, keys: Keys = DEFAULT_KEYS) -> DataFrame:
 def _rates(total_mi: Column, runtime_sec: Column) -> dict[str, Column]:
     pace = F.try_divide(runtime_sec / F.lit(60.0), total_mi)
     return {
-        "avg_speed_mph": F.try_divide(total_mi, runtime_sec / F.lit(3600.0)),
-        "pace_min_per_mi": pace,
-        "pace_sec": F.floor(pace * F.lit(60.0) + F.lit(0.5)).cast("long"),
+        "avg_speed_mph": F.try_divide(total_mi, runtime_sec / F.lit(3600.0)).alias("avg_speed_mph"),
+        "pace_min_per_mi": pace.alias("pace_min_per_mi"),
+        "pace_sec": F.floor(pace * F.lit(60.0) + F.lit(0.5)).cast("long").alias("pace_sec"),
     }
 
 

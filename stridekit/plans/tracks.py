@@ -354,6 +354,13 @@ def split_sessions_by_gap(spark: SparkSession, data_dir: str, gap_sec: int = 180
         *KEYS, "session_start", "session_end", "start_date", "n_points", "runtime_sec", "distance_mi")
 
 
+def session_summary_by_workout(spark: SparkSession, data_dir: str, gap_sec: int = 1800,
+                               default_tz: str = "UTC") -> DataFrame:
+    """The flagship statistics per gap-separated workout instead of per calendar day."""
+    pts = P.merged_points(tables.fixes(spark, data_dir), tables.zones(spark, data_dir), KEYS, default_tz)
+    return G.workout_summary(pts, KEYS, gap_sec)
+
+
 def per_session_timezone(spark: SparkSession, data_dir: str, gap_sec: int = 1800,
                          default_tz: str = "UTC") -> DataFrame:
     """Local start time and date of each workout in the zone where it happened."""

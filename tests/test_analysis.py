@@ -204,3 +204,25 @@ def test_personal_bests_match_brute_force(spark, sf001):
             assert (row.fastest_mile_sec, row.fastest_mile_track_date, row.fastest_mile_no) == (
                 f.split_sec, f.track_date, f.mile)
     assert not got
+
+
+def test_workout_summary_matches_brute_force(spark, sf001):
+    got = {(r.athlete_id, r.session_start): r for r in tracks.session_summary_by_workout(spark, sf001).collect()}
+    pts = P.merged_points(tables.fixes(spark, sf001), tables.zones(spark, sf001), ["athlete_id"]) \
+        .select("athlete_id", "ts", "speed_mph", "elevation_ft").toPandas().sort_values(["athlete_id", "ts"])
+    n = 0
+    for athlete, g in pts.groupby("athlete_id"):
+        t = g["ts"].to_numpy()
+        secs = (t - t[0]).astype("timedelta64[s]").astype(np.int64)
+        starts = [0] + [i for i in range(1, len(secs)) if secs[i] - secs[i - 1] > 1800] + [len(secs)]
+        for lo, hi in zip(starts[:-1], starts[1:]):
+            part = g.iloc[lo:hi]
+            r = got.pop((athlete, part["ts"].iloc[0].to_pydatetime()))
+            assert r.n_points == hi - lo and r.total_runtime_sec == int(secs[hi - 1] - secs[lo])
+            for col, want in (("max_speed_mph", part.speed_mph.max()), ("max_elevation_ft", part.elevation_ft.max())):
+                v = getattr(r, col)
+                assert (v is None and np.isnan(want)) or math.isclose(v, want, rel_tol=1e-12)
+            if r.avg_speed_mph is not None and r.pace_min_per_mi is not None:
+                assert math.isclose(r.avg_speed_mph * r.pace_min_per_mi, 60.0, rel_tol=1e-9)
+            n += 1
+    assert n > 0 and not got
