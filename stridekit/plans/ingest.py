@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from stridekit.session import work_path
@@ -14,12 +15,18 @@ def ingest_log_files(spark: SparkSession, data_dir: str, write: bool = True) ->
     With ``write=True`` the parsed rows are written as a fix table and the
     rejected lines as a quarantine table; the written parsed rows are returned.
     """
-    parsed, rejected, _ = log_lines.parse_log_lines(tables.log_lines(spark, data_dir))
     if not write:
-        return parsed
-    parsed_path = work_path(spark, "parsed_fixes")
-    parsed.write.parquet(parsed_path)
-    rejected.write.parquet(work_path(spark, "line_quarantine"))
+        return log_lines.parse_log_lines(tables.log_lines(spark, data_dir))[0]
+    # Both tables come from one tokenization of every line: the judged lines
+    # are kept (memory, then local disk) for the two writes and dropped after.
+    judged = log_lines.judge_log_lines(tables.log_lines(spark, data_dir))[0].persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parsed, rejected = log_lines.split_judged(judged)
+        parsed_path = work_path(spark, "parsed_fixes")
+        parsed.write.parquet(parsed_path)
+        rejected.write.parquet(work_path(spark, "line_quarantine"))
+    finally:
+        judged.unpersist()
     return spark.read.parquet(parsed_path).select(*parsed.columns)
 
 

@@ -163,15 +163,25 @@ def parse_log_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     ``reason``, and the counted uploads that have a header (one per file,
     header-only ones included).
     """
+    judged, with_header = judge_log_lines(lines)
+    return split_judged(judged) + (with_header,)
+
+
+def judge_log_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Bound data lines of counted uploads with ``reason`` (NULL when kept), and the uploads with a header."""
     uploads = counted_uploads(lines)
     cleaned = lines.select("upload_id", "line_no", clean_line(F.col("line"), F.col("line_no")).alias("line"))
     with_header = upload_headers(cleaned, uploads).select("upload_id", "athlete_id", "source_file", "uploaded_at")
-    judged = bound_lines(lines, uploads).withColumn("reason", reject_reason())
+    return bound_lines(lines, uploads).withColumn("reason", reject_reason()), with_header
+
+
+def split_judged(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Kept lines as typed fix rows and rejected lines with their reason."""
     parsed = judged.where(F.col("reason").isNull()).select(
         "upload_id", "line_no", "athlete_id", "source_file", *_typed_columns(), "uploaded_at")
     rejected = judged.where(F.col("reason").isNotNull()).select(
         "upload_id", "line_no", "athlete_id", "source_file", "reason", "line")
-    return parsed, rejected, with_header
+    return parsed, rejected
 
 
 def ingest_log_files(lines: DataFrame) -> DataFrame:
