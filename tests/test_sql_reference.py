@@ -83,7 +83,8 @@ def test_matches_reference_sql(spark, sf01, con, name, job, sql, key):
 
 
 @pytest.mark.parametrize("name,job,sql,key", [c for c in CASES if c[0] in (
-    "build_point_table", "session_summary", "validate_fixes", "dedupe_fixes", "activity_calendar")],
+    "build_point_table", "session_summary", "validate_fixes", "dedupe_fixes", "activity_calendar",
+    "filter_by_date", "weekly_streaks", "lookup_timezone")],
     ids=lambda c: c if isinstance(c, str) else None)
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name, job, sql, key):
     compare(job(spark, odd_dir), duck(odd_dir), sql, key)
