@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridekit.functions.geodesy import WGS84_A, WGS84_F
+from stridekit.session import checkpoint_root
 
 E2 = WGS84_F * (2 - WGS84_F)
 
@@ -44,6 +45,7 @@ def _cut(df: DataFrame) -> DataFrame:
     A checkpoint otherwise runs its plan twice (once to count, once to
     write); the short-lived cache is dropped as soon as the files exist.
     """
+    checkpoint_root(df.sparkSession)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     out = cached.checkpoint()
     cached.unpersist()

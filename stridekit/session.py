@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,7 +44,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Written tables and checkpoints of the jobs live under it, so they survive
-    the loss of any executor. Raises when the session names none.
+    the loss of any executor. When the session names none, a local session
+    gets a temporary folder; on a cluster, where executors could not see it,
+    this raises.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -50,6 +54,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
+    if not root and re.match(r"local(\[|$)", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stridekit-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
