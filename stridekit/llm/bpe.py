@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import os
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -27,7 +29,7 @@ from tokenizers import Tokenizer
 #: Texts of more code points than this are cut into pieces of this size.
 PIECE_CHARS = 32_768
 #: Encodings of short words kept by a Python worker; when full it starts anew.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 800_000
 #: Tokens this many bytes from a cut no longer depend on how the cut fell
 #: (longest special token, contraction suffixes).
 MARGIN = 32
@@ -78,25 +80,39 @@ class Encoder:
         # Bytes of text that a token stands for: one character of its name each.
         suffix = getattr(self.model, "end_of_word_suffix", None) or ""
         self.widths = np.array([len(n.removesuffix(suffix) if suffix else n) for n in self.names], dtype=np.int64)
-        self.lowers = self._library_ids("QX") == self._library_ids("qx")
+        self.letters: dict[str, str] = {}
 
     def _library_ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _normal(self, letter: str) -> str:
+        """A letter as the model sees it."""
+        if self.tokenizer.normalizer:
+            letter = self.tokenizer.normalizer.normalize_str(letter)
+        return "".join(piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(letter))
+
+    def _pack(self, ids: list[int]) -> bytes:
+        return array(self.dtype.char, ids).tobytes()
+
     def encode_word(self, word: str) -> bytes:
         """Packed ids of a text without spaces or line feeds.
 
-        Plain words skip the tokenizer's normalizer, which leaves them as they
-        are: a final comma or full stop after a letter is a word of its own,
-        and ASCII letters only change case.
+        Punctuation after letters is a word of its own. Words of
+        composed Latin letters, most of a text, are one word to the tokenizer
+        too and normalize letter by letter, so the model gets them directly;
+        anything else takes the library's whole way.
         """
-        if len(word) > 1 and word[-1] in ",." and word[-2].isalpha():
-            return self.words[word[:-1]] + self.words[word[-1]]
-        if self.lowers and word.isascii() and word.isalpha():
-            if not word.islower():
-                return self.words[word.lower()]
-            return np.array([t.id for t in self.model.tokenize(word)], dtype=self.dtype).tobytes()
-        return np.array(self._library_ids(word) if word else [], dtype=self.dtype).tobytes()
+        stem = word.rstrip(punctuation)
+        if len(stem) < len(word) and stem.isalpha():
+            return self.words[stem] + self.words[word[len(stem):]]
+        if word.isalpha() and max(word) < "\u0250" and word.lower().isalpha():
+            try:
+                name = "".join(map(self.letters.__getitem__, word))
+            except KeyError:
+                self.letters |= {c: self._normal(c) for c in word}
+                name = "".join(map(self.letters.__getitem__, word))
+            return self._pack([t.id for t in self.model.tokenize(name)])
+        return self._pack(self._library_ids(word) if word else [])
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of ``text``, word by word."""
