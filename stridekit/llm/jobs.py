@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridekit.llm import bpe, token_files
+from stridekit.llm import bpe, mixing, sharding, simhash, token_files
 from stridekit.session import work_path
 
 
@@ -35,3 +35,22 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     files = token_files.write_token_files(_table(spark, data_dir, "documents"), bpe.read_tokenizer(),
                                           work_path(spark, "token-files"))
     return token_files.read_token_files(files)
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    groups = simhash.near_duplicates(_table(spark, data_dir, "documents"), words=3, distance=3)
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mixture of sources weighted 5, 2, 1 takes."""
+    return mixing.mix_documents(_table(spark, data_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken")
+
+
+def mixture_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of every document, with the mixture of sources in each of 40 shards."""
+    return sharding.interleaved_shards(_table(spark, data_dir, "documents"), 40).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
