@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridekit.llm import bpe, mixing, sharding, simhash, token_files
+from stridekit.llm import bpe, mixing, neighbours, secret_scan, sharding, simhash, token_files, toxicity, versions
 from stridekit.session import work_path
 
 
@@ -54,3 +54,47 @@ def mixture_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.interleaved_shards(_table(spark, data_dir, "documents"), 40).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: counts of the plain patterns, and all spans as ``kind:start:end``."""
+    found = secret_scan.secret_spans(_table(spark, data_dir, "documents"))
+    plain = F.filter("spans", lambda s: s["kind"].isin(*secret_scan.BASE_KINDS))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, secret_scan.BASE_KINDS), _sha256(listed(plain)).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def version_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version of it, with their likeness."""
+    return versions.compare_versions(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_chars", _sha256(F.encode("edited_text", "UTF-8")).alias("edited_sha256"),
+        "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
+def _held_out(id: str = "doc_id") -> Column:
+    """One row in five, by its id, is never used to learn from."""
+    return F.crc32(F.col(id).cast("string")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.FactorizationMachine:
+    """A model learned from the stored labels of ``docs``, held-out rows excepted."""
+    return toxicity.train_on_labels(docs, _table(spark, data_dir, "labels").where(~_held_out()))
+
+
+def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, with a mark on those never learned from."""
+    docs = _table(spark, data_dir, "documents")
+    return toxicity.with_toxicity(docs.select("doc_id", "text"), toxicity_model(spark, docs, data_dir)).select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, by inner product."""
+    return neighbours.nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)

@@ -132,3 +132,13 @@ def mix_documents(docs: DataFrame, *, id: str = "doc_id", text: str = "text", so
     copies = F.col("_passes") + (F.col("_place") <= F.col("_extra")).cast("int")
     return (rows.withColumn("_place", place).join(slices, ["_source", "size", "_slice"]).withColumn("copies", copies)
             .select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")))
+
+
+def mixture(docs: DataFrame, *, id: str = "doc_id", **options) -> DataFrame:
+    """The mixture itself: every row of ``docs`` as many times as :func:`mix_documents` takes it.
+
+    Rows that share an id come as often as the one of them that is taken most.
+    """
+    copies = mix_documents(docs, id=id, **options).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
+    return (docs.join(copies.where("_copies > 0"), F.col(id).eqNullSafe(F.col("_id")))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))

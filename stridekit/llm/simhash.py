@@ -137,3 +137,16 @@ def near_duplicates(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
     of_print = groups.join(components, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id"))
     return prints.join(of_print, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, *, id: str = "doc_id", text: str = "text", words: int = 3,
+                            distance: int = 3) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates: the one with the smallest id.
+
+    Of rows that share this id, one stays. Rows without an id all stay.
+    """
+    groups = near_duplicates(docs, id=id, text=text, words=words, distance=distance)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_id")).distinct()
+    place = F.row_number().over(Window.partitionBy(id).orderBy(text))
+    kept = docs.join(first, F.col(id) == F.col("_id"), "left_semi").withColumn("_place", place).where("_place = 1")
+    return kept.select(*docs.columns).unionByName(docs.where(F.col(id).isNull()))

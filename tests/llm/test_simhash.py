@@ -67,5 +67,12 @@ def test_groups(spark):
     assert got == plain_groups([(n, plain_fingerprint(t)) for n, t, _ in rows], 3)
 
 
+def test_one_document_of_each_group_stays(spark):
+    rows = [(3, "a b c d"), (1, "a b c d"), (1, "a b c d"), (2, "something else entirely"), (None, "a b c d"), (9, None), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted((r.doc_id or 0, r.text) for r in simhash.without_near_duplicates(docs).collect())
+    assert kept == [(0, "a b c d"), (1, "a b c d"), (2, "something else entirely"), (8, "")]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
