@@ -151,12 +151,12 @@ def with_next_text(docs: DataFrame, *, id: str = "doc_id", text: str = "text") -
                         handleInvalid="keep") if bounds else None
     rows = rows.withColumn("_id", F.col("doc_id").cast("double"))
     rows = ranges.transform(rows) if ranges else rows.withColumn("_range", F.lit(0.0))
-    # One row per range.
+    # One row per range, so this list is small for any number of documents.
     starts = sorted((r["_first"], r["_range"]) for r in rows.where("doc_id IS NOT NULL").groupBy("_range").agg(
         F.min("doc_id").alias("_first")).collect())
     ends = [(first, starts[i - 1][1], i == 0) for i, (first, _) in enumerate(starts)]
     seams = spark.createDataFrame(ends, "doc_id long, _before double, _wraps boolean")
-    placed = rows.join(seams, "doc_id", "left").select("doc_id", "text", F.explode(F.array_compact(F.array(
+    placed = rows.join(F.broadcast(seams), "doc_id", "left").select("doc_id", "text", F.explode(F.array_compact(F.array(
         F.struct(F.col("_range").alias("range"), F.lit(0).alias("after")),
         F.when(F.col("_before").isNotNull(), F.struct(F.col("_before").alias("range"), F.lit(1).alias("after")))
     ))).alias("_at")).select("_at.*", "doc_id", "text")
