@@ -21,12 +21,14 @@ from stridekit.llm.storage import group_key
 SLICES = 1024
 
 
-def _ranked(rows: DataFrame, within: list[str], piece: str, order: list[str], rank: str) -> DataFrame:
-    """Number rows from 0 by ``piece``, then ``order``, separately for each ``within``."""
+def _ranked(rows: DataFrame, within: list[str], piece: str, order: list[str], rank: str, total: str) -> DataFrame:
+    """Number rows from 0 by ``piece``, then ``order``, separately for each ``within``; ``total`` is how many there are."""
     pieces = rows.groupBy(*within, piece).agg(F.count("*").alias("_n"))
     # At most SLICES rows for each group.
-    earlier = Window.partitionBy(*within).orderBy(piece).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = pieces.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    group = Window.partitionBy(*(within or [F.lit(0)]))
+    earlier = group.orderBy(piece).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.withColumns({"_before": F.coalesce(F.sum("_n").over(earlier), F.lit(0)),
+                                  total: F.sum("_n").over(group)}).drop("_n")
     inside = F.row_number().over(Window.partitionBy(*within, piece).orderBy(*order))
     return (rows.withColumn("_inside", inside).join(offsets, [*within, piece])
             .withColumn(rank, F.col("_before") + F.col("_inside") - 1).drop("_before", "_inside"))
@@ -49,13 +51,11 @@ def interleaved_shards(docs: DataFrame, shards: int = 40, *, id: str = "doc_id",
         F.xxhash64(F.lit(seed), F.col(id)).alias("_shuffle"))
     rows = rows.withColumn("_slice", F.shiftrightunsigned("_shuffle", 54))
     order = ["_shuffle", "doc_id", "text_crc32", "size"]
-    ranked = _ranked(rows, ["_source"], "_slice", order, "_rank")
-    sources = rows.groupBy("_source").agg(F.count("*").alias("_rows"))
-    placed = ranked.join(sources, "_source").withColumn("_fraction", (F.col("_rank") + 0.5) / F.col("_rows"))
-    placed = placed.withColumns({"_part": F.floor(F.col("_fraction") * SLICES), "_all": F.lit(0)})
-    placed = _ranked(placed, ["_all"], "_part", ["_fraction", "_source", "_rank"], "_place")
-    total = rows.groupBy(F.lit(0).alias("_all")).agg(F.count("*").alias("_total"))
+    placed = _ranked(rows, ["_source"], "_slice", order, "_rank", "_rows").withColumn(
+        "_fraction", (F.col("_rank") + 0.5) / F.col("_rows"))
+    placed = placed.withColumn("_part", F.floor(F.col("_fraction") * SLICES))
+    placed = _ranked(placed, [], "_part", ["_fraction", "_source", "_rank"], "_place", "_total")
     shard = F.expr(f"(_place * {shards}L) div _total")
     first = F.expr(f"(shard * _total + {shards - 1}L) div {shards}L")
-    return (placed.join(total, "_all").withColumn("shard", shard).withColumn("slot", F.col("_place") - first)
+    return (placed.withColumn("shard", shard).withColumn("slot", F.col("_place") - first)
             .select("doc_id", "size", "text_crc32", F.col("shard").cast("int").alias("shard"), "slot"))
