@@ -203,7 +203,10 @@ def compare_versions(docs: DataFrame, *, id: str = "doc_id", text: str = "text")
             for at in range(0, len(frame), 500):
                 part = frame.iloc[at:at + 500]
                 changed = [edited(a, b) for a, b in zip(part["text"], part["next_text"], strict=True)]
-                own, new, following = ([digests(t) for t in texts] for texts in (part["text"], changed, part["next_text"]))
+                own, new = ([digests(t) for t in texts] for texts in (part["text"], changed))
+                # The next text is mostly that of the next row.
+                after = zip([*part["text"].iloc[1:], None], [*own[1:], None], part["next_text"], strict=True)
+                following = [known if text == wanted else digests(wanted) for text, known, wanted in after]
                 yield pd.DataFrame({
                     "doc_id": part["doc_id"].array, "n_chars": part["text"].str.len().array, "edited_text": changed,
                     "fingerprint": Tables(own, CELLS).packed(), "edited_fingerprint": Tables(new, CELLS).packed(),
