@@ -22,7 +22,7 @@ from stridekit.functions.geodesy import vincenty_distance_m
 from stridekit.functions.stats import mean
 from stridekit.functions.timefn import local_date, local_wall_clock, round_to_seconds, seconds_between
 from stridekit.functions.units import EXACT_MPH_PER_MPS, FEET_PER_METRE, IMPERIAL_FACTORS, MILES_PER_METRE
-from stridekit.operators.zones import athlete_zone
+from stridekit.operators.zones import athlete_zone, join_zone
 
 Keys = Sequence[str]
 DEFAULT_KEYS: tuple[str, ...] = ("athlete_id",)
@@ -115,7 +115,7 @@ def merged_points(fixes: DataFrame, zones: DataFrame, keys: Keys = DEFAULT_KEYS,
     if zone_table is None:
         zone_table = athlete_zone(fixes, zones, default_tz, keys).select(*keys, "tz")
     return (
-        merged.join(zone_table, keys, "left")
+        join_zone(merged, zone_table, keys)
         .withColumn("tz", F.coalesce(F.col("tz"), F.lit(default_tz)))
         .withColumn("track_date", local_date(F.col("ts"), F.col("tz")))
     )
@@ -193,8 +193,7 @@ def fix_track_ids(fixes: DataFrame, zone_table: DataFrame, keys: Keys = DEFAULT_
     """
     keys = list(keys)
     dated = (
-        fixes.select(*keys, round_to_seconds(F.col("time")).alias("ts"))
-        .join(zone_table, keys, "left")
+        join_zone(fixes.select(*keys, round_to_seconds(F.col("time")).alias("ts")), zone_table, keys)
         .select(*keys, local_date(F.col("ts"), F.coalesce(F.col("tz"), F.lit(default_tz))).alias("track_date"))
         .distinct()
     )

@@ -136,9 +136,16 @@ def athlete_zone(fixes: DataFrame, zones: DataFrame, default_tz: str = "UTC",
     return assign_zones(anchors, zones, default_tz, lat="first_lat", lon="first_lon")
 
 
+def join_zone(rows: DataFrame, zone_table: DataFrame, keys: list[str] | tuple[str, ...]) -> DataFrame:
+    """Add each entity's zone (``zone_table``: keys, tz); without keys, all rows get its only row's."""
+    if keys:
+        return rows.join(zone_table, list(keys), "left")
+    return rows.join(F.broadcast(zone_table.limit(1)), how="left")
+
+
 def lookup_timezone(fixes: DataFrame, zones: DataFrame, default_tz: str = "UTC",
                     keys: list[str] | tuple[str, ...] = ("athlete_id",)) -> DataFrame:
     """Give every fix the zone of its athlete's earliest positioned fix (column ``tz``)."""
     keys = list(keys)
     zone = athlete_zone(fixes, zones, default_tz, keys).select(*keys, "tz")
-    return fixes.join(zone, keys, "left").withColumn("tz", F.coalesce(F.col("tz"), F.lit(default_tz)))
+    return join_zone(fixes, zone, keys).withColumn("tz", F.coalesce(F.col("tz"), F.lit(default_tz)))

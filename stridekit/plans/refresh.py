@@ -1,112 +1,159 @@
 """Incremental refresh of the fix store and point table from new uploads.
 
-Uploads are applied in batches in order of ``uploaded_at``. Batch 0 builds the
-point table from the stored fixes; every later batch parses its uploads,
-merges them into the fix store file by file, and rebuilds the points of the
-athletes whose files changed. Every batch writes only folders keyed by its
-number, and writes its progress marker last: a restart resumes after the
-last batch with a marker, and re-running a finished batch rewrites the same
-content. The current point table is, per athlete, the points of the latest
-batch that rebuilt it.
+Uploads are applied in batches, oldest first. Every batch first records the
+uploads it takes, then writes its tables into folders keyed by its number, and
+its progress marker last. A restart repeats a recorded batch without a marker,
+with the same uploads, and goes on with uploads that no finished batch took,
+whenever they arrived. Repeating a batch rewrites the same content.
+
+Per file, the newest upload applied so far is on record with its time and id, so
+an older one that arrives late changes nothing. Only tracks with changed fixes
+are rebuilt, and all tracks of an athlete whose time zone changed. Points are
+stored without their track number, which is counted when they are read.
 """
 
 from __future__ import annotations
 
+import zlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stridekit.functions.timefn import local_date, round_to_seconds
 from stridekit.operators import points as P
+from stridekit.operators.zones import athlete_zone
 from stridekit.session import work_path
-from stridekit.sources import fix_store, log_lines, tables
+from stridekit.sources import log_lines, tables
 from stridekit.sources.tables import FIX_COLUMNS, FIX_SCHEMA
 from stridekit.streaming.common import BATCH, latest_per_key, read_log, write_batch
 
 KEYS = ["athlete_id"]
+TRACK = ["athlete_id", "track_date"]
 FILE_KEYS = ["athlete_id", "source_file"]
 
 
+def _last_batch(spark: SparkSession, root: str, table: str) -> int:
+    """Number of the last batch that wrote ``table``, or -1."""
+    log = read_log(spark, root, table)
+    last = None if log is None else log.agg(F.max(BATCH)).first()[0]
+    return -1 if last is None else int(last)
+
+
 def finished_batches(spark: SparkSession, root: str) -> int:
     """Number of the last batch whose progress marker exists, or -1."""
-    log = read_log(spark, root, "progress")
-    if log is None:
-        return -1
-    last = log.agg(F.max(BATCH)).first()[0]
-    return -1 if last is None else int(last)
+    return _last_batch(spark, root, "progress")
 
 
-def upload_batches(lines: DataFrame, n_batches: int) -> list[tuple]:
-    """Upload-time boundaries splitting the uploads into ``n_batches`` batches (few scalars)."""
-    uploads = lines.select(F.unix_micros("uploaded_at").cast("double").alias("u")).distinct()
-    probs = [i / n_batches for i in range(1, n_batches)]
-    cuts = uploads.approxQuantile("u", probs, 0.0) if probs else []
-    bounds = [None, *sorted(set(cuts)), None]
-    return list(zip(bounds[:-1], bounds[1:]))
+def waiting_uploads(spark: SparkSession, root: str, lines: DataFrame, finished: int) -> DataFrame:
+    """Uploads that no finished batch took (upload_id, uploaded_at)."""
+    uploads = lines.groupBy("upload_id").agg(F.max("uploaded_at").alias("uploaded_at"))
+    taken = read_log(spark, root, "uploads", upto=finished)
+    return uploads if taken is None else uploads.join(taken.select("upload_id"), "upload_id", "left_anti")
 
 
 def current_store(spark: SparkSession, root: str, base: DataFrame, upto: int) -> DataFrame:
-    """The fix store as of batch ``upto``: untouched stored files plus each replaced file's latest rows."""
-    versions = read_log(spark, root, "store_versions", upto=upto)
+    """The fix store as of batch ``upto``: files as stored, or as the newest upload that replaces them."""
+    versions = read_log(spark, root, "versions", upto=upto)
     if versions is None:
         return base.select(*FIX_COLUMNS)
-    latest = latest_per_key(versions, FILE_KEYS).select(*FILE_KEYS, BATCH)
-    kept = base.select(*FIX_COLUMNS).join(latest, FILE_KEYS, "left_anti")
-    rows = read_log(spark, root, "store_rows", FIX_SCHEMA, upto=upto)
-    return kept.unionByName(rows.join(latest, [*FILE_KEYS, BATCH], "left_semi").select(*FIX_COLUMNS))
+    latest = latest_per_key(versions, FILE_KEYS).where("replaces").select(*FILE_KEYS, BATCH)
+    rows = read_log(spark, root, "rows", FIX_SCHEMA, upto=upto)
+    return base.select(*FIX_COLUMNS).join(latest, FILE_KEYS, "left_anti").unionByName(
+        rows.join(latest, [*FILE_KEYS, BATCH], "left_semi").select(*FIX_COLUMNS))
 
 
 def current_points(spark: SparkSession, root: str) -> DataFrame:
-    """The point table: per athlete, the points of the latest batch that rebuilt it."""
-    touched = read_log(spark, root, "touched")
-    newest = touched.groupBy(*KEYS).agg(F.max(BATCH).alias(BATCH))
-    return read_log(spark, root, "points").join(newest, [*KEYS, BATCH], "left_semi").drop(BATCH)
+    """The point table: each track's points as the latest batch that rebuilt it left them."""
+    newest = read_log(spark, root, "touched").groupBy(*TRACK).agg(F.max(BATCH).alias(BATCH))
+    points = read_log(spark, root, "points").join(newest, [*TRACK, BATCH], "left_semi").drop(BATCH)
+    numbers = points.select(*TRACK).distinct().withColumn(
+        "track_id", F.dense_rank().over(Window.partitionBy(*KEYS).orderBy("track_date")).cast("int"))
+    return points.join(numbers, TRACK).select(*KEYS, *P.POINT_COLUMNS)
+
+
+def _apply_uploads(spark: SparkSession, base: DataFrame, lines: DataFrame, root: str, k: int) -> DataFrame:
+    """Write the file versions and rows that batch ``k`` brings; returns the files it changes."""
+    uploads = log_lines.counted_uploads(lines)
+    known = read_log(spark, root, "versions", upto=k - 1)
+    if known is not None:
+        seen = known.groupBy(*FILE_KEYS).agg(F.max(F.struct("uploaded_at", "upload_id")).alias("_seen"))
+        uploads = uploads.join(seen, FILE_KEYS, "left").where(
+            F.col("_seen").isNull() | (F.struct("uploaded_at", "upload_id") > F.col("_seen"))).drop("_seen")
+    parsed, _, headed = log_lines.parse_log_lines(lines)
+    stored = base.groupBy(*FILE_KEYS).agg(F.max("uploaded_at").alias("_stored_at"))
+    newer = F.col("_stored_at").isNull() | (F.col("uploaded_at") > F.col("_stored_at"))
+    versions = (
+        uploads.join(headed.select("upload_id", F.lit(True).alias("_headed")), "upload_id", "left")
+        .join(stored, FILE_KEYS, "left")
+        .select(*FILE_KEYS, "uploaded_at", "upload_id", (F.col("_headed").isNotNull() & newer).alias("replaces"))
+    )
+    write_batch(versions, root, "versions", k)
+    written = read_log(spark, root, "versions", upto=k).where(F.col(BATCH) == k)
+    write_batch(parsed.join(written.where("replaces"), [*FILE_KEYS, "upload_id"], "left_semi").select(*FIX_COLUMNS), root, "rows", k)
+    return written.select(*FILE_KEYS)
+
+
+def _affected_tracks(before: DataFrame, after: DataFrame, zones: DataFrame, files: DataFrame, default_tz: str) -> DataFrame:
+    """Tracks that hold, or held, fixes of changed ``files``; all tracks of athletes whose zone changed."""
+    def zone(store: DataFrame, name: str) -> DataFrame:
+        return athlete_zone(store, zones, default_tz, KEYS).select(*KEYS, F.col("tz").alias(name))
+
+    tz = zone(before, "_before").join(zone(after, "_after"), KEYS, "full")
+    changed = files.select(*FILE_KEYS, F.lit(True).alias("_changed"))
+
+    def dated(store: DataFrame, name: str) -> DataFrame:
+        rows = store.select(*FILE_KEYS, round_to_seconds(F.col("time")).alias("ts")).join(changed, FILE_KEYS, "left").join(tz, KEYS)
+        return rows.where(F.col("_changed").isNotNull() | ~F.col("_before").eqNullSafe(F.col("_after"))).select(
+            *KEYS, local_date(F.col("ts"), F.coalesce(F.col(name), F.lit(default_tz))).alias("track_date"))
+
+    return dated(before, "_before").union(dated(after, "_after")).distinct()
 
 
 def refresh(spark: SparkSession, base_fixes: DataFrame, zones: DataFrame, lines: DataFrame, root: str,
-            n_batches: int = 4, stop_after: int | None = None, default_tz: str = "UTC") -> int:
-    """Apply uploads batch by batch, resuming after the last finished batch.
+            batch_uploads: int = 1000, stop_after: int | None = None, default_tz: str = "UTC") -> int:
+    """Apply all waiting uploads, ``batch_uploads`` at a time, resuming after the last finished batch.
 
-    ``stop_after`` stops once that batch is finished (to pause a long run).
-    Returns the number of the last finished batch.
+    Batch 0 builds the points of the stored fixes. ``stop_after`` stops once that
+    batch is finished (to pause a long run). Returns the number of the last
+    finished batch; without new uploads nothing is written.
     """
-    bounds = upload_batches(lines, n_batches)
     done = finished_batches(spark, root)
-    for k in range(done + 1, n_batches + 1):
+    while stop_after is None or done < stop_after:
+        k = done + 1
         if k == 0:
-            pts = P.build_point_table(base_fixes, zones, KEYS, default_tz)
-            write_batch(pts, root, "points", 0)
-            write_batch(base_fixes.select(*KEYS).distinct(), root, "touched", 0)
+            points = P.build_point_table(base_fixes, zones, KEYS, default_tz)
+            write_batch(points.drop("track_id"), root, "points", 0)
+            write_batch(read_log(spark, root, "points", upto=0).select(*TRACK).distinct(), root, "touched", 0)
         else:
-            lo, hi = bounds[k - 1]
-            u = F.unix_micros("uploaded_at").cast("double")
-            batch_lines = lines
-            if lo is not None:
-                batch_lines = batch_lines.where(u > F.lit(lo))
-            if hi is not None:
-                batch_lines = batch_lines.where(u <= F.lit(hi))
-            store = current_store(spark, root, base_fixes, k - 1)
-            parsed, _, uploads = log_lines.parse_log_lines(batch_lines)
-            replace = fix_store.replaced_files(store, uploads)
-            write_batch(parsed.join(replace, FILE_KEYS, "left_semi").select(*FIX_COLUMNS), root, "store_rows", k)
-            write_batch(replace, root, "store_versions", k)
-            changed = read_log(spark, root, "store_versions", upto=k).where(F.col(BATCH) == k) \
-                .select(*KEYS).distinct()
-            new_store = current_store(spark, root, base_fixes, k)
-            theirs = new_store.join(changed, KEYS, "left_semi")
-            write_batch(P.build_point_table(theirs, zones, KEYS, default_tz), root, "points", k)
-            write_batch(changed, root, "touched", k)
+            if _last_batch(spark, root, "uploads") < k:
+                waiting = waiting_uploads(spark, root, lines, done).orderBy("uploaded_at", "upload_id").limit(batch_uploads)
+                if waiting.isEmpty():
+                    return done
+                write_batch(waiting, root, "uploads", k)
+            taken = read_log(spark, root, "uploads").where(F.col(BATCH) == k).select("upload_id")
+            files = _apply_uploads(spark, base_fixes, lines.join(taken, "upload_id", "left_semi"), root, k)
+            athletes = files.select(*KEYS).distinct()
+            before, after = (current_store(spark, root, base_fixes, n).join(athletes, KEYS, "left_semi") for n in (k - 1, k))
+            write_batch(_affected_tracks(before, after, zones, files, default_tz), root, "touched", k)
+            touched = read_log(spark, root, "touched").where(F.col(BATCH) == k).select(*TRACK)
+            points = P.build_point_table(after, zones, KEYS, default_tz, only_tracks=touched)
+            write_batch(points.drop("track_id"), root, "points", k)
         write_batch(spark.range(1).select(F.lit(k).alias("finished")), root, "progress", k)
-        if stop_after is not None and k >= stop_after:
-            return k
-    return finished_batches(spark, root)
+        done = k
+    return done
 
 
 def incremental_point_refresh(spark: SparkSession, data_dir: str, root: str | None = None,
-                              n_batches: int = 4, default_tz: str = "UTC") -> DataFrame:
-    """Apply all uploads in batches and return the refreshed point table."""
-    root = root or work_path(spark, "point_refresh")
-    refresh(spark, tables.fixes(spark, data_dir), tables.zones(spark, data_dir),
-            tables.log_lines(spark, data_dir), root, n_batches, default_tz=default_tz)
-    return current_points(spark, root)
-
+                              batch_uploads: int = 1000, default_tz: str = "UTC") -> DataFrame:
+    """Apply all new uploads and return the refreshed point table.
 
+    State is kept under ``root``. By default that is a folder of the session's
+    working folder named for the stored fixes, so that the next call only
+    applies what is new, and a changed fix table starts anew.
+    """
+    fixes = tables.fixes(spark, data_dir)
+    if root is None:
+        state = fixes.agg(F.count("*"), F.max("uploaded_at")).first()
+        root = work_path(spark, f"point_refresh-{zlib.crc32(repr((data_dir, *state)).encode()):08x}", unique=False)
+    refresh(spark, fixes, tables.zones(spark, data_dir), tables.log_lines(spark, data_dir), root, batch_uploads, default_tz=default_tz)
+    return current_points(spark, root)

@@ -27,9 +27,10 @@ TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # One CSV field after its leading comma: a double-quoted field (quotes inside
-# doubled) or a run of other characters. Possessive quantifiers keep matching
-# linear in the line length, however long a quoted annotation is.
-FIELD_TOKEN = r',("(?:[^"]++|"")*+"|[^,"]*+)'
+# doubled) that ends where the field ends, or else everything up to the next
+# comma, so a stray quote in free text stays part of it. Possessive quantifiers
+# keep matching linear in the line length, however long an annotation is.
+FIELD_TOKEN = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 
 # Reasons a data line is rejected, in the order they are checked.
 REJECT_REASONS = ["field_count", "bad_time", "bad_position", "bad_number"]

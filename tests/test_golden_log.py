@@ -8,10 +8,12 @@ date is the day before its UTC date.
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import approx, by_key, make_fixes, pacific
 from stridekit.operators import points as P
 from stridekit.operators import sessions as S
+from stridekit.operators.zones import lookup_timezone
 
 GOLDEN = [
     ("2024-03-01T17:00:00.000Z", 45.0000, -122.0, 100, 2.0, "gps"),
@@ -94,3 +96,13 @@ def test_speed_times_pace_is_sixty(points):
     for r in S.session_summary(points).collect():
         if r.avg_speed_mph is not None and r.pace_min_per_mi is not None:
             assert abs(r.avg_speed_mph * r.pace_min_per_mi - 60) < 1e-9
+
+
+def test_one_runner_without_an_athlete_column(spark, golden, points):
+    """The same log without keys gives the same points and statistics."""
+    alone = P.build_point_table(golden.drop("athlete_id"), pacific(spark), keys=[])
+    columns = alone.columns
+    assert sorted(map(str, alone.collect())) == sorted(map(str, points.select(*columns).collect()))
+    stats = S.session_summary(alone.withColumn("next_elevation_ft", F.lit(None).cast("double")), keys=[])
+    assert stats.count() == 2 and "athlete_id" not in stats.columns
+    assert {r.tz for r in lookup_timezone(golden.drop("athlete_id"), pacific(spark), keys=[]).collect()} == {"America/Los_Angeles"}

@@ -2,6 +2,8 @@
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 from sqlcheck import rows_of
 from stridekit.operators import points as P
 from stridekit.plans import refresh
@@ -23,14 +25,30 @@ def _same(a, b):
                 assert u == v
 
 
-def test_refresh_with_stop_and_resume_equals_full_build(spark, sf001):
+def _full(spark, fixes, zones, lines):
+    parsed, _, uploads = log_lines.parse_log_lines(lines)
+    return _rows(P.build_point_table(fix_store.upsert_fix_store(fixes, parsed, uploads), zones))
+
+
+def test_late_uploads_stops_and_batch_sizes_lose_nothing(spark, sf001):
     fixes, zones, lines = (tables.fixes(spark, sf001), tables.zones(spark, sf001), tables.log_lines(spark, sf001))
+    ids = sorted(r.upload_id for r in lines.select("upload_id").distinct().collect())
     root = tempfile.mkdtemp(prefix="refresh-")
-    assert refresh.refresh(spark, fixes, zones, lines, root, n_batches=3, stop_after=1) == 1
-    assert refresh.finished_batches(spark, root) == 1
-    assert refresh.refresh(spark, fixes, zones, lines, root, n_batches=3) == 3
-    # Running again after the end changes nothing.
-    assert refresh.refresh(spark, fixes, zones, lines, root, n_batches=3) == 3
-    parsed, _, uploads = log_lines.parse_log_lines(lines)
-    store = fix_store.upsert_fix_store(fixes, parsed, uploads)
-    _same(_rows(refresh.current_points(spark, root)), _rows(P.build_point_table(store, zones)))
+    some = lines.where(F.col("upload_id").isin(ids[1::2]))
+    assert refresh.refresh(spark, fixes, zones, some, root, batch_uploads=len(ids) // 3, stop_after=1) == 1
+    # A batch that stopped after recording its uploads takes the same ones again.
+    refresh.write_batch(some.select("upload_id", "uploaded_at").distinct().orderBy("uploaded_at", "upload_id").limit(1),
+                        root, "uploads", 2)
+    # The other uploads, older ones among them, arrive before the run goes on.
+    last = refresh.refresh(spark, fixes, zones, lines, root)
+    _same(_rows(refresh.current_points(spark, root)), _full(spark, fixes, zones, lines))
+    assert refresh.refresh(spark, fixes, zones, lines, root) == last  # nothing is left to do
+
+
+def test_no_uploads_and_one_upload(spark, sf001):
+    fixes, zones, lines = (tables.fixes(spark, sf001), tables.zones(spark, sf001), tables.log_lines(spark, sf001))
+    root = tempfile.mkdtemp(prefix="refresh-")
+    assert refresh.refresh(spark, fixes, zones, lines.limit(0), root) == 0
+    one = lines.where(F.col("upload_id") == lines.agg(F.min("upload_id")).first()[0])
+    assert refresh.refresh(spark, fixes, zones, one, root) == 1
+    _same(_rows(refresh.current_points(spark, root)), _full(spark, fixes, zones, one))
