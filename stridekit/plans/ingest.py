@@ -46,8 +46,15 @@ def merged_fix_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return fix_store.upsert_fix_store(tables.fixes(spark, data_dir), parsed, uploads)
 
 
-def upsert_fix_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the merged fix store as a new snapshot and return it."""
-    path = work_path(spark, "fix_store")
-    fix_store.write_fix_store(merged_fix_store(spark, data_dir), path)
+def upsert_fix_store(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Merge the uploads into the fix store in place and return it.
+
+    ``store_path`` is a store that earlier calls left; where there is none yet,
+    it starts with the stored fixes. By default a new one is made.
+    """
+    path = store_path or work_path(spark, "fix_store")
+    if not fix_store.store_versions(spark, path):
+        fix_store.write_fix_store(tables.fixes(spark, data_dir), path)
+    parsed, _, uploads = log_lines.parse_log_lines(tables.log_lines(spark, data_dir))
+    fix_store.merge_into_fix_store(spark, path, parsed, uploads)
     return fix_store.read_fix_store(spark, path)

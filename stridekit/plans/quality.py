@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stridekit.operators import quality as Q
+from stridekit.operators import recordings
 from stridekit.session import work_path
 from stridekit.sources import tables
 
@@ -43,3 +44,9 @@ def late_upload_audit(spark: SparkSession, data_dir: str, max_lag_hours: float =
 def fix_quality_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fix quality per athlete and provider."""
     return Q.fix_quality_by_provider(tables.fixes(spark, data_dir))
+
+
+def overlapping_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of an athlete's recordings that cover the same time, such as two devices on one run; valid fixes only."""
+    valid, _ = Q.validate_fixes(tables.fixes(spark, data_dir))
+    return recordings.overlapping_recordings(valid)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridekit.operators import calendar as C
+from stridekit.operators import efforts as E
 from stridekit.operators import gap_sessions as G
 from stridekit.operators import points as P
 from stridekit.operators import reports as R
@@ -384,6 +385,21 @@ def route_groups(spark: SparkSession, data_dir: str, default_tz: str = "UTC") ->
     return W.route_groups(bounds, track_totals(spark, data_dir, default_tz), keys=KEYS)
 
 
+def route_progress(spark: SparkSession, data_dir: str, default_tz: str = "UTC") -> DataFrame:
+    """A runner's progress on routes they repeat: each attempt against the last one and the best so far."""
+    fixes, zones = tables.fixes(spark, data_dir), tables.zones(spark, data_dir)
+    path = work_path(spark, "track_totals")  # small, and used twice
+    track_totals(spark, data_dir, default_tz).write.parquet(path)
+    totals = spark.read.parquet(path)
+    bounds = R.track_bounds(P.merged_points(fixes, zones, KEYS, default_tz), KEYS)
+    return E.route_progress(W.route_groups(bounds, totals, keys=KEYS), totals)
+
+
+def best_efforts(spark: SparkSession, data_dir: str, default_tz: str = "UTC") -> DataFrame:
+    """Fastest time over the standard race distances within each track, marking new records."""
+    return E.best_efforts(point_table(spark, data_dir, default_tz))
+
+
 def start_point_clusters(spark: SparkSession, data_dir: str, radius_m: float = 200.0,
                          default_tz: str = "UTC") -> DataFrame:
     """Each athlete's usual starting places, clustered from track starts."""

@@ -8,8 +8,11 @@ stored rows stay. Re-running the merge with the same uploads changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from stridekit.sources.tables import FIX_COLUMNS, FIX_SCHEMA
 
@@ -43,11 +46,70 @@ def upsert_fix_store(store: DataFrame, parsed: DataFrame, uploads: DataFrame) ->
     return kept.unionByName(incoming)
 
 
+#: Parts of a written store; a merge rewrites only parts that hold changed files.
+PARTS = 64
+
+
+def _part() -> Column:
+    return F.pmod(F.xxhash64(*FILE_KEYS), F.lit(PARTS)).cast("int")
+
+
+def store_versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the complete versions of the store at ``path``, oldest first."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/versions")
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return []
+    names = [status.getPath() for status in files.listStatus(folder)]
+    return sorted(int(name.getName()) for name in names if files.exists(spark._jvm.org.apache.hadoop.fs.Path(name, "_SUCCESS")))
+
+
+def _current_parts(spark: SparkSession, path: str) -> dict[int, str]:
+    """Where each part of the newest complete version lies; a list of at most :data:`PARTS` rows."""
+    versions = store_versions(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"no complete fix store at {path}")
+    rows = spark.read.schema("part int, folder string").parquet(f"{path}/versions/{versions[-1]}").collect()
+    return {r["part"]: r["folder"] for r in rows}
+
+
+def _read_parts(spark: SparkSession, folders: list[str]) -> DataFrame:
+    return spark.read.schema(FIX_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], FIX_SCHEMA)
+
+
 def read_fix_store(spark: SparkSession, path: str) -> DataFrame:
-    """A fix store folder written by :func:`write_fix_store`."""
-    return spark.read.schema(FIX_SCHEMA).parquet(path)
+    """The newest complete version of the fix store at ``path``."""
+    return _read_parts(spark, sorted(_current_parts(spark, path).values()))
+
+
+def _write_version(df: DataFrame, path: str, kept: dict[int, str]) -> None:
+    """Write rows as new parts, then a version that lists them beside the ``kept`` ones.
+
+    Readers see the version only when its list is complete, so a failed write
+    leaves the store as it was. Older versions stay for readers that began before.
+    """
+    spark = df.sparkSession
+    data = f"{path}/data/{uuid.uuid4().hex}"
+    df.select(*FIX_COLUMNS, _part().alias("part")).hint("rebalance", "part").write.partitionBy("part").parquet(data)
+    written = spark.read.schema(StructType([*FIX_SCHEMA.fields, StructField("part", IntegerType())])).parquet(data)
+    parts = kept | {r["part"]: f"{data}/part={r['part']}" for r in written.select("part").distinct().collect()}
+    number = max(store_versions(spark, path), default=-1) + 1
+    spark.createDataFrame(sorted(parts.items()), "part int, folder string").coalesce(1).write.parquet(f"{path}/versions/{number}")
 
 
 def write_fix_store(df: DataFrame, path: str) -> None:
-    """Write a fix store snapshot to a new folder ``path`` (never in place of its input)."""
-    df.select(*FIX_COLUMNS).write.mode("errorifexists").parquet(path)
+    """Write ``df`` as the whole content of the fix store at ``path``, in place of what it held."""
+    _write_version(df, path, {})
+
+
+def merge_into_fix_store(spark: SparkSession, path: str, parsed: DataFrame, uploads: DataFrame) -> None:
+    """Merge uploads into the store at ``path`` (see :func:`upsert_fix_store`), rewriting only touched parts."""
+    parts = _current_parts(spark, path)
+    replace = replaced_files(_read_parts(spark, sorted(parts.values())), uploads)
+    touched = {r["part"] for r in replace.select(_part().alias("part")).distinct().collect()}
+    if not touched:
+        return
+    old = _read_parts(spark, sorted(folder for part, folder in parts.items() if part in touched))
+    here = _part().isin(*touched)
+    _write_version(upsert_fix_store(old, parsed.where(here), uploads.where(here)), path,
+                   {part: folder for part, folder in parts.items() if part not in touched})
