@@ -28,8 +28,13 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ASSIGN_WORDS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
-#: Base64 of 36 bytes or more, in lines of one block or in one piece.
-BASE64 = re.compile(r"[A-Za-z0-9+/]{48,}={0,2}(?:\r?\n[A-Za-z0-9+/]+={0,2})*")
+#: A line of base64 that holds 36 bytes or more. A quoted string may write line ends as escapes, whose letters don't count.
+BASE64 = re.compile(r"(?<!\\)[A-Za-z0-9+/]{48,}")
+#: Such a line and those below it.
+BASE64_LINES = re.compile(r"[A-Za-z0-9+/]+={0,2}(?:(?:\r?\n|(?:\\r)?\\n)[A-Za-z0-9+/]+={0,2})*")
+LETTER_OR_ESCAPE = re.compile(r"\\[rn]|[A-Za-z0-9+/]")
+#: How the base64 of a key in OpenSSH's format begins.
+OPENSSH = "b3BlbnNzaC1rZXktdj"
 ANY_HEX = re.compile(r"(?:[0-9A-Fa-f]{2}){48,}")
 TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 
@@ -77,7 +82,7 @@ def is_private_key(data: bytes) -> bool:
 
 
 def _decoded(text: str) -> bytes:
-    text = re.sub(r"\s+", "", text).rstrip("=")
+    text = re.sub(r"\s+|\\[rn]", "", text).rstrip("=")
     text = text[:len(text) - (len(text) % 4 == 1)]
     try:
         return base64.urlsafe_b64decode(text.replace("+", "-").replace("/", "_") + "=" * (-len(text) % 4))
@@ -85,6 +90,31 @@ def _decoded(text: str) -> bytes:
         return b""
 
 
+def key_end(text: str, start: int) -> int:
+    """Where the private key ends whose base64 begins at ``start``; 0 if none does.
+
+    The outermost length says how much belongs to the key, so text on the lines
+    below it does no harm. The key must fill its last line.
+    """
+    if text.startswith(OPENSSH, start):
+        lines = BASE64_LINES.match(text, start)
+        return lines.end() if is_private_key(_decoded(lines[0])) else 0
+    head = _decoded(text[start:start + 8])
+    if head[0] != SEQUENCE:
+        return 0
+    count = head[1] & 0x7F if head[1] & 0x80 else 0
+    size = 2 + count + (int.from_bytes(head[2:2 + count], "big") if count else head[1])
+    letters = -(-size * 4 // 3)
+    lines = BASE64_LINES.match(text, start, start + 2 * letters)[0]
+    if not is_private_key(_decoded(lines)[:size]):
+        return 0
+    ends = [m.end() for m in LETTER_OR_ESCAPE.finditer(lines) if m[0][0] != "\\"]
+    end = start + ends[letters - 1]
+    if BASE64_LINES.match(text, end):
+        return 0
+    return end + len(re.match("={0,2}", text[end:end + 2])[0])
+
+
 def is_signed_token(text: str) -> bool:
     """Whether header and payload are JSON objects and the header names an algorithm."""
     try:
@@ -103,11 +133,15 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     if "AKIA" in text:
         found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
+    last = 0
     for match in BASE64.finditer(text):
-        if is_private_key(_decoded(match[0])):
-            found.append(("key", *match.span()))
-        elif (run := ANY_HEX.search(match[0])) and is_private_key(bytes.fromhex(run[0])):
-            found.append(("key", match.start() + run.start(), match.start() + run.end()))
+        if match.start() < last:
+            continue  # a further line of the key before
+        if end := key_end(text, match.start()):
+            found.append(("key", match.start(), end))
+            last = end
+        elif (run := ANY_HEX.search(text, *match.span())) and is_private_key(bytes.fromhex(run[0])):
+            found.append(("key", *run.span()))
     if "eyJ" in text:
         found += [("signed_token", *m.span()) for m in TOKEN.finditer(text) if is_signed_token(m[0])]
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))

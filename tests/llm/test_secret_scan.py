@@ -53,6 +53,15 @@ def test_keys_are_confirmed_by_their_structure():
     assert kinds(b64(RSA + b"\0")) == []
 
 
+def test_keys_end_where_their_length_says():
+    for key in (RSA, PKCS8, der(0x30, der(2, b"\0") + NUMBER * 7 + der(2, b"\x55" * 41))):
+        lines = [b64(key)[i:i + 64] for i in range(0, len(b64(key)), 64)]
+        for end in ("\n", "\r\n", "\\n", "\\r\\n"):  # the last two as in a quoted string
+            whole = end.join(lines)
+            text = f"{'Q' * 64}{end}{whole}{end}word{end}{whole}{end}"
+            assert [(k, text[a:b]) for k, a, b in scan.find_secrets(text)] == [("key", whole)] * 2
+
+
 def test_signed_tokens_need_an_algorithm():
     assert kinds(jwt({"alg": "HS256"})) == ["signed_token"] and kinds(jwt({"typ": "JWT"})) == [] and kinds("eyJx.eyJx.x") == []
 
