@@ -28,64 +28,50 @@ def _day(ts) -> F.Column:
     return F.floor(F.unix_seconds(ts) / F.lit(SECONDS_PER_DAY)).cast("long")
 
 
-def link_neighbours(points: DataFrame, keys: Keys = DEFAULT_KEYS) -> DataFrame:
-    """Add ``prev_ts``, ``next_ts``, ``next_lat`` and ``next_lon`` over each athlete's whole history.
+def assign_sessions(points: DataFrame, keys: Keys = DEFAULT_KEYS, gap_sec: int = 1800) -> DataFrame:
+    """Add ``session_start``, the start of the gap-separated session holding each point, and the next point.
 
-    Windows run per (athlete, UTC day); the first and last point of a day
-    take their neighbours from the nearest days with data via a per-day table.
+    Points exactly ``gap_sec`` apart stay together. ``next_ts``, ``next_lat``
+    and ``next_lon`` run over each athlete's whole history. Windows see one
+    (athlete, UTC day) at a time; what a day needs of the others - the session
+    it continues and the first point after it - comes from one per-day table.
     """
     keys = list(keys)
     w = Window.partitionBy(*keys, "_day").orderBy("ts")
-    pts = points.withColumn("_day", _day(F.col("ts"))).withColumns({
-        "prev_ts": F.lag("ts").over(w),
-        "next_ts": F.lead("ts").over(w),
-        "next_lat": F.lead("lat").over(w),
-        "next_lon": F.lead("lon").over(w),
-    })
+    after_gap = seconds_between(F.col("ts"), F.lag("ts").over(w)) > F.lit(gap_sec)
+    pts = points.withColumn("_day", _day(F.col("ts"))).withColumn("_start", F.when(after_gap, F.col("ts")))
+
     days = pts.groupBy(*keys, "_day").agg(
-        F.min("ts").alias("_first_ts"), F.max("ts").alias("_last_ts"),
+        F.min("ts").alias("_first_ts"), F.max("ts").alias("_last_ts"), F.max("_start").alias("_last_start"),
         F.min_by("lat", "ts").alias("_first_lat"), F.min_by("lon", "ts").alias("_first_lon"))
     wd = Window.partitionBy(*keys).orderBy("_day")
+    before_ts = F.lag("_last_ts").over(wd)
+    opens = before_ts.isNull() | (seconds_between(F.col("_first_ts"), before_ts) > F.lit(gap_sec))
+    days = days.withColumn("_opening", F.when(opens, F.col("_first_ts")))
+    earlier = F.max(F.coalesce("_last_start", "_opening")).over(wd.rowsBetween(Window.unboundedPreceding, -1))
     edges = days.select(
         *keys, "_day",
-        F.lag("_last_ts").over(wd).alias("_before_ts"),
+        F.coalesce("_opening", earlier).alias("_day_start"),
         F.lead("_first_ts").over(wd).alias("_after_ts"),
         F.lead("_first_lat").over(wd).alias("_after_lat"),
         F.lead("_first_lon").over(wd).alias("_after_lon"))
+
     last_of_day = F.col("next_ts").isNull()
     return (
-        pts.join(edges, [*keys, "_day"], "left")
+        pts.withColumns({
+            "_start": F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)),
+            "next_ts": F.lead("ts").over(w),
+            "next_lat": F.lead("lat").over(w),
+            "next_lon": F.lead("lon").over(w),
+        })
+        .join(edges, [*keys, "_day"], "left")
         .withColumns({
-            "prev_ts": F.coalesce("prev_ts", "_before_ts"),
+            "session_start": F.coalesce("_start", "_day_start"),
             "next_lat": F.when(last_of_day, F.col("_after_lat")).otherwise(F.col("next_lat")),
             "next_lon": F.when(last_of_day, F.col("_after_lon")).otherwise(F.col("next_lon")),
+            "next_ts": F.coalesce("next_ts", "_after_ts"),
         })
-        .withColumn("next_ts", F.coalesce("next_ts", "_after_ts"))
-        .drop("_before_ts", "_after_ts", "_after_lat", "_after_lon")
-    )
-
-
-def assign_sessions(points: DataFrame, keys: Keys = DEFAULT_KEYS, gap_sec: int = 1800) -> DataFrame:
-    """Add ``session_start``: the start of the gap-separated session holding each point.
-
-    Points exactly ``gap_sec`` apart stay together. Keeps the neighbour
-    columns of :func:`link_neighbours` and its ``_day`` column.
-    """
-    keys = list(keys)
-    linked = link_neighbours(points, keys)
-    is_start = F.col("prev_ts").isNull() | (seconds_between(F.col("ts"), F.col("prev_ts")) > F.lit(gap_sec))
-    w_run = Window.partitionBy(*keys, "_day").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
-    flagged = linked.withColumn("_start", F.when(is_start, F.col("ts"))) \
-        .withColumn("_start_in_day", F.max("_start").over(w_run))
-    carry_w = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    carries = (
-        flagged.groupBy(*keys, "_day").agg(F.max("_start").alias("_day_last_start"))
-        .select(*keys, "_day", F.max("_day_last_start").over(carry_w).alias("_carry"))
-    )
-    return (
-        flagged.join(carries, [*keys, "_day"], "left")
-        .withColumn("session_start", F.coalesce("_start_in_day", "_carry"))
-        .drop("_start", "_start_in_day", "_carry")
+        .drop("_day", "_start", "_day_start", "_after_ts", "_after_lat", "_after_lon")
     )
 
 
