@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +66,18 @@ def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
     return log.join(newest, keys, "inner").where(F.col(BATCH) == F.col("_newest")).drop("_newest")
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, where it may outgrow the executors' memory."""
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def run_available(query_builder, checkpoint: str):
     """Start a stream with an available-now trigger, wait until the input is consumed."""
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

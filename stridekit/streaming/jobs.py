@@ -19,7 +19,7 @@ from stridekit.operators import zones as Z
 from stridekit.functions.timefn import local_date, round_to_seconds
 from stridekit.sources import fix_store, log_lines
 from stridekit.sources.tables import FIX_COLUMNS, FIX_SCHEMA, LOG_LINE_SCHEMA
-from stridekit.streaming.common import BATCH, latest_per_key, read_log, run_available, write_batch
+from stridekit.streaming.common import BATCH, latest_per_key, read_log, run_available, state_on_disk, write_batch
 
 KEYS = ["athlete_id"]
 FILE_KEYS = ["athlete_id", "source_file"]
@@ -43,19 +43,20 @@ def row_digest(columns: list[str]) -> Column:
         elif field.dataType.typeName() == "double":
             c = c + F.lit(0.0)
         parts.append(c.alias(field.name))
-    return F.sha2(F.to_json(F.struct(*parts)), 256)
+    return F.unhex(F.sha2(F.to_json(F.struct(*parts)), 256))
 
 
 def run_fix_dedupe(stream: DataFrame, out_path: str, checkpoint: str):
     """Write each distinct fix once, however late a copy arrives.
 
-    The stream keeps the digests of written rows as state (32 bytes a row)
-    and writes with the exactly-once file sink.
+    The stream keeps the digests of written rows as state (32 bytes a row, on
+    the executors' disks) and writes with the exactly-once file sink.
     """
     deduped = stream.withColumn("_digest", row_digest(FIX_COLUMNS)).dropDuplicates(["_digest"]) \
         .select(*FIX_COLUMNS)
-    return run_available(deduped.writeStream.format("parquet").option("path", out_path)
-                         .outputMode("append"), checkpoint)
+    with state_on_disk(stream.sparkSession):
+        return run_available(deduped.writeStream.format("parquet").option("path", out_path)
+                             .outputMode("append"), checkpoint)
 
 
 # ----------------------------------------------------------------- latest position
