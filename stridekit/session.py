@@ -12,16 +12,9 @@ from pyspark.sql import SparkSession
 # Settings the jobs are planned for: adaptive execution re-plans joins and
 # partition counts from runtime sizes and splits skewed join partitions; the
 # session zone is pinned so that no result depends on the machine's zone.
-# A small coalescing floor keeps a tiny partitioned write (a summary with one
-# folder per date) spread over several writers instead of one task creating
-# every folder in turn; it has no effect once shuffles are larger than
-# floor x parallelism. Folder listing of a read-back table uses a bounded
-# number of tasks, each listing several date folders.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
