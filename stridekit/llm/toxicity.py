@@ -142,7 +142,8 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, *, id: str = "doc_id", t
     ``labels`` has ``id`` and ``label``; rows lacking either don't count. Of more
     than ``most_texts`` labelled rows, that many with the smallest seeded hash of
     their id are used: the only bound, and what keeps the fit on the driver
-    small. Without labelled documents the model scores everything alike.
+    small. Of documents that share an id, one counts. Without labelled documents
+    the model scores everything alike.
     """
     known = (labels.where(F.col(id).isNotNull() & F.col(label).isNotNull())
              .select(F.col(id).cast("long").alias("doc_id"), F.col(label).cast("double").alias("label")).distinct()
@@ -154,7 +155,9 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, *, id: str = "doc_id", t
                                 "terms": [text_terms(t).astype("<i4").tobytes() for t in frame["text"]]})
 
     rows = docs.select(F.col(id).cast("long").alias("doc_id"), F.col(text).alias("text")).join(known, "doc_id")
-    found = sorted(rows.mapInPandas(terms, "doc_id long, label double, terms binary").collect())
+    one_each = rows.mapInPandas(terms, "doc_id long, label double, terms binary").groupBy("doc_id", "label").agg(
+        F.min("terms").alias("terms"))
+    found = sorted(one_each.collect())
     return train([np.frombuffer(r["terms"], "<i4").astype(np.int64) for r in found],
                  np.array([r["label"] for r in found]), seed=seed)
 
