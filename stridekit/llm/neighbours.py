@@ -63,6 +63,10 @@ class Projection:
         """Squared distance of the points of a query of ``length`` and a vector with that inner product."""
         return np.maximum(2 * self.longest ** 2 - 2 * self.longest * product / length, 0)
 
+    def product(self, distance: float, length: float) -> float:
+        """The inner product at that squared distance."""
+        return (2 * self.longest ** 2 - distance) * length / (2 * self.longest)
+
 
 class Tree:
     """A kd-tree that halves a sample of points until it has ``leaves`` cells."""
@@ -85,14 +89,22 @@ class Tree:
 
 def _search(query: np.ndarray, own_id: int, length: float, point: np.ndarray, reach: float, ids: np.ndarray, data: np.ndarray,
             points: np.ndarray, k: int, projection: Projection, quantile: float) -> tuple[np.ndarray, np.ndarray]:
-    """Verify candidates by projected distance until the stopping test holds; the best ``k`` ids and products."""
-    away = ((points - point) ** 2).sum(axis=1)
-    order = np.argsort(away, kind="stable")
+    """Verify candidates by projected distance until the stopping test holds.
+
+    Returns ids and products of up to ``k`` neighbours, without those farther than ``reach``.
+    """
+    away = np.square(points - point) @ np.ones(len(point))
+    left = np.flatnonzero((away <= quantile * reach) & (ids != own_id))
     best_ids, best = np.zeros(0, np.int64), np.zeros(0)
-    at, step = 0, 4 * k
-    while at < len(order) and away[order[at]] <= quantile * reach:
-        rows = order[at:at + step]
-        rows = rows[ids[rows] != own_id]
+    step = 4 * k
+    while len(left):
+        rows, left = left, left[:0]
+        if step < len(rows):
+            order = np.argpartition(away[rows], step)
+            rows, left = rows[order[:step]], rows[order[step:]]
+        # Reading a block in order is cheaper than picking a large part of it.
+        rough = (data @ query)[rows] if 4 * len(rows) > len(data) else data[rows] @ query
+        rows = rows[rough >= projection.product(reach, length)]
         best_ids = np.concatenate([best_ids, ids[rows]])
         best = np.concatenate([best, (data[rows] * query).sum(axis=1)])
         first = np.lexsort((best_ids, -best))[:k]
@@ -100,7 +112,8 @@ def _search(query: np.ndarray, own_id: int, length: float, point: np.ndarray, re
         if len(best) == k:
             # Rounding must not stop a search among equal vectors.
             reach = min(reach, float(projection.distance(best[-1], length)) + 1e-9 * projection.longest ** 2)
-        at, step = at + step, 2 * step
+            left = left[away[left] <= quantile * reach]
+        step *= 4
     return best_ids, best
 
 
