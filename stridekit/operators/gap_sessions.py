@@ -108,6 +108,21 @@ def split_sessions_by_gap(points: DataFrame, keys: Keys = DEFAULT_KEYS, gap_sec:
         *[f"max_{c}" for c in ("speed_mph", "elevation_ft") if c in points.columns])
 
 
+def workout_ends(points: DataFrame, keys: Keys = DEFAULT_KEYS, gap_sec: int = 1800) -> DataFrame:
+    """Distinct positions (keys, lat, lon) at which gap-separated workouts start or end.
+
+    Points without both coordinates are passed over.
+    """
+    keys = list(keys)
+    place = F.struct("lat", "lon")
+    ends = (
+        assign_sessions(points.select(*keys, "ts", "lat", "lon"), keys, gap_sec)
+        .where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+        .groupBy(*keys, "session_start").agg(F.min_by(place, "ts").alias("_first"), F.max_by(place, "ts").alias("_last"))
+    )
+    return ends.select(*keys, F.explode(F.array("_first", "_last")).alias("_end")).select(*keys, "_end.lat", "_end.lon").distinct()
+
+
 def workout_summary(points: DataFrame, keys: Keys = DEFAULT_KEYS, gap_sec: int = 1800) -> DataFrame:
     """The session statistics per gap-separated workout instead of per calendar day.
 

@@ -99,18 +99,19 @@ def merge_simultaneous_fixes(fixes: DataFrame, keys: Keys = DEFAULT_KEYS,
 
 def merged_points(fixes: DataFrame, zones: DataFrame, keys: Keys = DEFAULT_KEYS,
                   default_tz: str = "UTC", exact: bool = False, skip_nulls: bool = False,
-                  zone_table: DataFrame | None = None) -> DataFrame:
+                  zone_table: DataFrame | None = None, measures: Sequence[str] = ()) -> DataFrame:
     """Per-second points in imperial units with each athlete's zone and local track date.
 
     Units are converted on the fixes before averaging (the classic order).
     Columns: keys, ts, lat, lon, accuracy, elevation_ft, speed_mph, tz, track_date.
-    ``zone_table`` (keys, tz) overrides the zone of each athlete's first fix.
+    ``zone_table`` (keys, tz) overrides the zone of each athlete's first fix;
+    ``measures`` names further numeric fix columns to average.
     """
     keys = list(keys)
     converted = convert_fix_units(
-        fixes.select(*keys, "time", "lat", "lon", "accuracy", "elevation", "speed"), exact=exact)
+        fixes.select(*keys, "time", "lat", "lon", "accuracy", "elevation", "speed", *measures), exact=exact)
     merged = merge_simultaneous_fixes(
-        converted, keys, measures=["lat", "lon", "accuracy", "elevation_ft", "speed_mph"],
+        converted, keys, measures=["lat", "lon", "accuracy", "elevation_ft", "speed_mph", *measures],
         skip_nulls=skip_nulls).drop("n_fixes")
     if zone_table is None:
         zone_table = athlete_zone(fixes, zones, default_tz, keys).select(*keys, "tz")
@@ -215,7 +216,7 @@ def fixes_near_date(date) -> F.Column:
 def sequenced_points(fixes: DataFrame, zones: DataFrame, keys: Keys = DEFAULT_KEYS,
                      default_tz: str = "UTC", exact: bool = False, skip_nulls: bool = False,
                      zone_table: DataFrame | None = None, date=None,
-                     only_tracks: DataFrame | None = None) -> DataFrame:
+                     only_tracks: DataFrame | None = None, measures: Sequence[str] = ()) -> DataFrame:
     """Merged points with track ids, clock and next-point columns, before distances.
 
     Repartitioned on ``(keys, track_date)``, which every track window reuses.
@@ -228,7 +229,7 @@ def sequenced_points(fixes: DataFrame, zones: DataFrame, keys: Keys = DEFAULT_KE
     if zone_table is None:
         zone_table = athlete_zone(fixes, zones, default_tz, keys).select(*keys, "tz")
     measured = fixes if date is None else fixes.where(fixes_near_date(date))
-    pts = merged_points(measured, zones, keys, default_tz, exact, skip_nulls, zone_table)
+    pts = merged_points(measured, zones, keys, default_tz, exact, skip_nulls, zone_table, measures)
     if date is not None:
         pts = pts.where(F.col("track_date") == F.lit(date).cast("date"))
     if only_tracks is not None:
@@ -246,17 +247,19 @@ POINT_COLUMNS = ["track_date", "track_id", "ts", "lat", "lon", "accuracy", "elev
 def build_point_table(fixes: DataFrame, zones: DataFrame, keys: Keys = DEFAULT_KEYS,
                       default_tz: str = "UTC", exact: bool = False, skip_nulls: bool = False,
                       extra: Sequence[str] = (), zone_table: DataFrame | None = None, date=None,
-                      only_tracks: DataFrame | None = None) -> DataFrame:
+                      only_tracks: DataFrame | None = None, measures: Sequence[str] = ()) -> DataFrame:
     """The enriched point table: one row per athlete and rounded second.
 
     Columns: keys, track_date, track_id, ts, lat, lon, accuracy, elevation_ft,
     speed_mph, runtime_sec, runtime_min, next_lat, next_lon, distance_mi,
     segment_hours, calc_speed_mph, plus any ``extra`` working columns
     (``next_ts``, ``next_elevation_ft``, ``distance_m``, ``segment_sec``, ``tz``).
+    ``measures`` adds the per-second means of further fix columns (``bearing``,
+    ``satellites``, ``battery``, ...).
     ``date`` restricts the table to one local date and ``only_tracks`` to the
     listed tracks (see :func:`sequenced_points`).
     """
     keys = list(keys)
     pts = measure_segments(sequenced_points(fixes, zones, keys, default_tz, exact, skip_nulls, zone_table, date,
-                                            only_tracks))
-    return pts.select(*keys, *POINT_COLUMNS, *extra)
+                                            only_tracks, measures))
+    return pts.select(*keys, *POINT_COLUMNS, *measures, *extra)

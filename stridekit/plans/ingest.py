@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from stridekit.operators import points as P
+from stridekit.operators import sessions as S
+from stridekit.plans.tracks import write_table
 from stridekit.session import work_path
-from stridekit.sources import fix_store, log_lines, tables
+from stridekit.sources import fix_store, log_lines, recordings, tables
+
+#: Means that an imported point table holds besides the usual columns.
+MORE_MEASURES = ["bearing", "satellites", "hdop", "vdop", "pdop", "geoidheight", "battery"]
 
 
 def ingest_log_files(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
@@ -46,6 +54,12 @@ def merged_fix_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return fix_store.upsert_fix_store(tables.fixes(spark, data_dir), parsed, uploads)
 
 
+def preview_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the waiting uploads would change in the stored fixes: one row per upload, nothing written."""
+    parsed, _, uploads = log_lines.parse_log_lines(tables.log_lines(spark, data_dir))
+    return fix_store.preview_upsert(tables.fixes(spark, data_dir), parsed, uploads)
+
+
 def upsert_fix_store(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Merge the uploads into the fix store in place and return it.
 
@@ -58,3 +72,18 @@ def upsert_fix_store(spark: SparkSession, data_dir: str, store_path: str | None
     parsed, _, uploads = log_lines.parse_log_lines(tables.log_lines(spark, data_dir))
     fix_store.merge_into_fix_store(spark, path, parsed, uploads)
     return fix_store.read_fix_store(spark, path)
+
+
+def import_runner_folder(spark: SparkSession, folder: str, zones: DataFrame, keys: Sequence[str] = (), pattern: str = "*.csv",
+                         default_tz: str = "UTC") -> tuple[DataFrame, DataFrame]:
+    """Write the point table and the session statistics of a folder of CSV recordings and return both.
+
+    The files need no athlete column: a plain folder is one runner's. With
+    ``keys``, sub-folders such as ``athlete_id=7/`` hold one runner each.
+    """
+    keys = list(keys)
+    fixes = write_table(recordings.read_recordings(spark, folder, keys, pattern), spark, "recordings", [])
+    points = P.build_point_table(fixes, zones, keys, default_tz, extra=["next_elevation_ft"], measures=MORE_MEASURES)
+    stored = write_table(points, spark, "points", ["track_date"])
+    summary = write_table(S.session_summary(stored, keys), spark, "summary", ["track_date"])
+    return stored.drop("next_elevation_ft"), summary

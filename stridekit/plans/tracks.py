@@ -60,7 +60,7 @@ def track_totals(spark: SparkSession, data_dir: str, default_tz: str = "UTC") ->
     return S.session_totals(point_table(spark, data_dir, default_tz), KEYS)
 
 
-def _write(df: DataFrame, spark: SparkSession, name: str, partition_by: list[str]) -> DataFrame:
+def write_table(df: DataFrame, spark: SparkSession, name: str, partition_by: list[str]) -> DataFrame:
     """Write ``df`` partitioned by ``partition_by`` under the checkpoint folder and read it back.
 
     The rebalance hint shuffles rows by the partition columns and lets
@@ -69,7 +69,7 @@ def _write(df: DataFrame, spark: SparkSession, name: str, partition_by: list[str
     """
     path = work_path(spark, name)
     df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
-    return spark.read.parquet(path).select(*df.columns)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 # ----------------------------------------------------------------- fix level
@@ -116,7 +116,7 @@ def merge_simultaneous_fixes(spark: SparkSession, data_dir: str, skip_nulls: boo
 
 def build_point_table(spark: SparkSession, data_dir: str, default_tz: str = "UTC") -> DataFrame:
     """Write the enriched point table partitioned by ``track_date`` and return it."""
-    return _write(point_table(spark, data_dir, default_tz), spark, "points", ["track_date"])
+    return write_table(point_table(spark, data_dir, default_tz), spark, "points", ["track_date"])
 
 
 def assign_track_ids(spark: SparkSession, data_dir: str, default_tz: str = "UTC") -> DataFrame:
@@ -246,7 +246,7 @@ def session_summary_table(spark: SparkSession, data_dir: str, date=None, default
 
 def session_summary(spark: SparkSession, data_dir: str, date=None, default_tz: str = "UTC") -> DataFrame:
     """Write one row of statistics per track, partitioned by ``track_date``, and return it."""
-    return _write(session_summary_table(spark, data_dir, date, default_tz), spark, "summary", ["track_date"])
+    return write_table(session_summary_table(spark, data_dir, date, default_tz), spark, "summary", ["track_date"])
 
 
 def session_summary_corrected(spark: SparkSession, data_dir: str, date=None, default_tz: str = "UTC") -> DataFrame:

@@ -46,6 +46,50 @@ def upsert_fix_store(store: DataFrame, parsed: DataFrame, uploads: DataFrame) ->
     return kept.unionByName(incoming)
 
 
+#: Values by which a stored and an uploaded row of a file count as the same fix.
+COMPARED_COLUMNS = ["time", "lat", "lon", "elevation", "speed", "provider"]
+
+
+def preview_upsert(store: DataFrame, parsed: DataFrame, uploads: DataFrame) -> DataFrame:
+    """What :func:`upsert_fix_store` would do with each upload, without doing it.
+
+    ``action`` is ``add`` (a new file), ``replace``, ``remove`` (a newer upload
+    without kept lines) or ``ignore``. Stored and parsed rows of a file match one to one on
+    :data:`COMPARED_COLUMNS`, NULL matching NULL: ``n_kept`` counts matches,
+    ``n_removed`` and ``n_added`` the rows left over on either side. An ignored
+    upload keeps all stored rows. Rows are counted by value before they meet,
+    so repeated rows never form pairs.
+    """
+    compared = [*COMPARED_COLUMNS[:-1], F.lower(F.trim("provider")).alias("provider")]
+    no, yes = F.lit(0), F.lit(1)
+    stored = (store.join(uploads.select(*FILE_KEYS), FILE_KEYS, "left_semi")
+              .select(*FILE_KEYS, *compared, "uploaded_at", yes.alias("stored"), no.alias("parsed")))
+    incoming = parsed.select(*FILE_KEYS, *compared, F.lit(None).cast("timestamp").alias("uploaded_at"),
+                             no.alias("stored"), yes.alias("parsed"))
+    files = (
+        stored.unionByName(incoming)
+        .groupBy(*FILE_KEYS, *COMPARED_COLUMNS)
+        .agg(F.sum("stored").alias("stored"), F.sum("parsed").alias("parsed"), F.max("uploaded_at").alias("stored_at"))
+        .groupBy(*FILE_KEYS)
+        .agg(F.sum("stored").alias("stored"), F.sum("parsed").alias("parsed"), F.max("stored_at").alias("stored_at"),
+             F.sum(F.least("stored", "parsed")).alias("same"))
+    )
+    has_lines = F.coalesce("parsed", no) > 0
+    newer = F.col("uploaded_at") > F.col("stored_at")
+    action = (F.when(F.col("stored_at").isNull() & has_lines, "add").when(newer & has_lines, "replace")
+              .when(newer, "remove").otherwise("ignore"))
+    ignored = F.col("action") == "ignore"
+
+    def count(value: Column, if_ignored: Column) -> Column:
+        return F.coalesce(F.when(ignored, if_ignored).otherwise(value), no).cast("long")
+
+    return uploads.join(files, FILE_KEYS, "left").withColumn("action", action).select(
+        "upload_id", *FILE_KEYS, "action",
+        count(F.col("same"), F.col("stored")).alias("n_kept"),
+        count(F.col("parsed") - F.col("same"), no).alias("n_added"),
+        count(F.col("stored") - F.col("same"), no).alias("n_removed"))
+
+
 #: Parts of a written store; a merge rewrites only parts that hold changed files.
 PARTS = 64
 

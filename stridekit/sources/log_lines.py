@@ -142,7 +142,8 @@ def reject_reason() -> Column:
     )
 
 
-def _typed_columns() -> list[Column]:
+def typed_columns() -> list[Column]:
+    """The bound fields of a kept line as columns of the fix table."""
     out = []
     for c in LOG_COLUMNS:
         v = F.col(f"_f_{c}")
@@ -179,7 +180,7 @@ def judge_log_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def split_judged(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Kept lines as typed fix rows and rejected lines with their reason."""
     parsed = judged.where(F.col("reason").isNull()).select(
-        "upload_id", "line_no", "athlete_id", "source_file", *_typed_columns(), "uploaded_at")
+        "upload_id", "line_no", "athlete_id", "source_file", *typed_columns(), "uploaded_at")
     rejected = judged.where(F.col("reason").isNotNull()).select(
         "upload_id", "line_no", "athlete_id", "source_file", "reason", "line")
     return parsed, rejected
