@@ -8,11 +8,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from stridekit.sources.tables import FIX_SCHEMA, LABEL_SCHEMA, LOG_LINE_SCHEMA
 
 BATCH = "batch_id"
+#: Received rows are kept in this many parts by athlete, so that a batch rereads only the parts it touches.
+PART, PARTS = "part", 64
 
 
 def parquet_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int = 1) -> DataFrame:
@@ -43,6 +45,20 @@ def write_batch(df: DataFrame, root: str, name: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, name, batch_id))
 
 
+def append_received(rows: DataFrame, root: str, name: str, batch_id: int, schema: StructType) -> DataFrame:
+    """Keep a micro-batch's rows and return all rows received so far in the parts that it touches.
+
+    Rows carry ``batch_id``. All rows of an athlete lie in one part; the driver sees
+    the numbers of the touched parts only.
+    """
+    part = F.pmod(F.xxhash64("athlete_id"), F.lit(PARTS)).cast("int")
+    (rows.select(*schema.fieldNames(), part.alias(PART)).hint("rebalance", PART)
+     .write.mode("overwrite").partitionBy(PART).parquet(batch_path(root, name, batch_id)))
+    log = read_log(rows.sparkSession, root, name, StructType([*schema.fields, StructField(PART, IntegerType())]), upto=batch_id)
+    touched = [r[PART] for r in log.where(F.col(BATCH) == batch_id).select(PART).distinct().collect()]
+    return log.where(F.col(PART).isin(touched)).drop(PART)
+
+
 def read_log(spark: SparkSession, root: str, name: str, schema: StructType | None = None,
              upto: int | None = None) -> DataFrame | None:
     """All batches of table ``name`` (optionally up to batch ``upto``), with ``batch_id``."""

@@ -19,7 +19,7 @@ from stridekit.operators import zones as Z
 from stridekit.functions.timefn import local_date, round_to_seconds
 from stridekit.sources import fix_store, log_lines
 from stridekit.sources.tables import FIX_COLUMNS, FIX_SCHEMA, LOG_LINE_SCHEMA
-from stridekit.streaming.common import BATCH, latest_per_key, read_log, run_available, state_on_disk, write_batch
+from stridekit.streaming.common import BATCH, append_received, latest_per_key, read_log, run_available, state_on_disk, write_batch
 
 KEYS = ["athlete_id"]
 FILE_KEYS = ["athlete_id", "source_file"]
@@ -122,18 +122,14 @@ def run_track_totals(stream: DataFrame, zones: DataFrame, root: str, checkpoint:
     longer exist disappear. With ``max_delay_hours``, late fixes go to a side
     table instead and never count.
     """
-    spark = stream.sparkSession
-
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*FIX_COLUMNS)
         if max_delay_hours is not None:
             write_batch(rows.where(late_flag(max_delay_hours)), root, "late_fixes", batch_id)
             rows = rows.where(~late_flag(max_delay_hours))
-        write_batch(rows, root, "fixes", batch_id)
-        received = read_log(spark, root, "fixes", FIX_SCHEMA, upto=batch_id).drop(BATCH)
-        touched = read_log(spark, root, "fixes", FIX_SCHEMA, upto=batch_id) \
-            .where(F.col(BATCH) == batch_id).select("athlete_id").distinct()
-        theirs = received.join(touched, KEYS, "left_semi")
+        received = append_received(rows, root, "fixes", batch_id, FIX_SCHEMA)
+        touched = received.where(F.col(BATCH) == batch_id).select("athlete_id").distinct()
+        theirs = received.drop(BATCH).join(touched, KEYS, "left_semi")
         totals = S.session_totals(P.build_point_table(theirs, zones, KEYS, default_tz), KEYS)
         write_batch(totals, root, "totals", batch_id)
         write_batch(touched, root, "touched", batch_id)
@@ -182,11 +178,8 @@ def run_upload_ingest(stream: DataFrame, base_store: DataFrame, root: str, check
     records, per file, whether the latest upload replaces the stored rows
     (kept in ``base_store``), the parsed rows and the rejected lines.
     """
-    spark = stream.sparkSession
-
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(*[f.name for f in LOG_LINE_SCHEMA.fields]), root, "lines", batch_id)
-        received = read_log(spark, root, "lines", LOG_LINE_SCHEMA, upto=batch_id)
+        received = append_received(batch, root, "lines", batch_id, LOG_LINE_SCHEMA)
         files = received.where(F.col(BATCH) == batch_id).select(*FILE_KEYS).distinct()
         lines = received.drop(BATCH).join(files, FILE_KEYS, "left_semi")
         parsed, rejected, uploads = log_lines.parse_log_lines(lines)
@@ -211,6 +204,12 @@ def read_ingested_store(spark, root: str, base_store: DataFrame) -> DataFrame:
     return kept if incoming is None else kept.unionByName(incoming)
 
 
+def write_ingested_store(spark, root: str, base_store: DataFrame, path: str) -> DataFrame:
+    """Write what the stream has ingested so far as the fix store at ``path`` and return that store."""
+    fix_store.write_fix_store(read_ingested_store(spark, root, base_store), path)
+    return fix_store.read_fix_store(spark, path)
+
+
 def read_stream_quarantine(spark, root: str) -> DataFrame:
     """Rejected lines of each file as of the latest batch that re-parsed it."""
     versions = latest_per_key(read_log(spark, root, "file_versions"), FILE_KEYS).select(*FILE_KEYS, BATCH)

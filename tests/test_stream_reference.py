@@ -3,7 +3,10 @@
 import os
 import tempfile
 
-from sqlcheck import compare, duck
+import pytest
+
+from sqlcheck import compare, duck, rows_of
+from stridekit.plans import ingest, tracks_sql
 from stridekit.plans.quality_sql import ALL_FIX_COLUMNS
 from stridekit.sources import tables
 from stridekit.streaming import common
@@ -52,3 +55,44 @@ def test_fix_dedupe_survives_restart(spark, sf001):
     fixes.coalesce(1).write.mode("append").parquet(staged)
     J.run_fix_dedupe(common.fix_stream(spark, staged, max_files_per_trigger=1), sink, ckpt)
     compare(spark.read.parquet(sink), duck(sf001), R.DISTINCT_FIX_ROWS_SQL, ALL_FIX_COLUMNS)
+
+
+class Stopped(Exception):
+    """Stands for a failure in the middle of a batch, made up for the test."""
+
+
+def _stop_once_at(monkeypatch, name, batch_id):
+    """The first write of table ``name`` in that batch fails, after the batch's earlier writes."""
+    write, stopped = J.write_batch, []
+
+    def failing(df, root, table, batch):
+        if (table, batch) == (name, batch_id) and not stopped:
+            stopped.append(True)
+            raise Stopped
+        write(df, root, table, batch)
+    monkeypatch.setattr(J, "write_batch", failing)
+
+
+def test_track_totals_survive_a_stop_in_a_batch(spark, sf001, monkeypatch):
+    staged, zones = _stage(tables.fixes(spark, sf001), "uploaded_at"), tables.zones(spark, sf001)
+    root = tempfile.mkdtemp(prefix="totals-")
+    _stop_once_at(monkeypatch, "touched", 1)
+    with pytest.raises(Exception, match="Stopped"):
+        J.run_track_totals(common.fix_stream(spark, staged), zones, root, os.path.join(root, "_ckpt"))
+    J.run_track_totals(common.fix_stream(spark, staged), zones, root, os.path.join(root, "_ckpt"))
+    compare(J.read_track_totals(spark, root), duck(sf001), tracks_sql.SESSION_TOTALS_SQL, ["athlete_id", "track_date"])
+
+
+def test_upload_ingest_survives_a_stop_in_a_batch(spark, sf001, monkeypatch):
+    staged, base = _stage(tables.log_lines(spark, sf001), "uploaded_at"), tables.fixes(spark, sf001)
+    root = tempfile.mkdtemp(prefix="uploads-")
+    _stop_once_at(monkeypatch, "file_versions", 1)
+    with pytest.raises(Exception, match="Stopped"):
+        J.run_upload_ingest(common.line_stream(spark, staged), base, root, os.path.join(root, "_ckpt"))
+    J.run_upload_ingest(common.line_stream(spark, staged), base, root, os.path.join(root, "_ckpt"))
+    got = J.write_ingested_store(spark, root, base, os.path.join(root, "store"))
+    want = ingest.merged_fix_store(spark, sf001)
+
+    def rows(df):
+        return sorted(rows_of([r.asDict() for r in df.collect()], want.columns), key=str)
+    assert rows(got) == rows(want) != []
