@@ -30,9 +30,11 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 #: A line of base64 that holds 36 bytes or more. A quoted string may write line ends as escapes, whose letters don't count.
 BASE64 = re.compile(r"(?<!\\)[A-Za-z0-9+/]{48,}")
-#: Such a line and those below it.
-BASE64_LINES = re.compile(r"[A-Za-z0-9+/]+={0,2}(?:(?:\r?\n|(?:\\r)?\\n)[A-Za-z0-9+/]+={0,2})*")
-LETTER_OR_ESCAPE = re.compile(r"\\[rn]|[A-Za-z0-9+/]")
+#: What may stand between the lines of a key: line ends, also written as escapes, with indentation, quote and comment marks
+#: and string operators. Marks made of letters of base64 stand alone; no line of a key is that short.
+GAP = r"""(?:[\s>"'`,;#*|]|\\+[rnt]|\\(?=\s)|(?<=[\s"'])[+/]{1,3}(?=[\s"']))*+"""
+BASE64_LINE = re.compile(GAP + r"([A-Za-z0-9+/]+)")
+LINE_END = re.compile(r"\n|\\[rn]")
 #: How the base64 of a key in OpenSSH's format begins.
 OPENSSH = "b3BlbnNzaC1rZXktdj"
 ANY_HEX = re.compile(r"(?:[0-9A-Fa-f]{2}){48,}")
@@ -60,6 +62,18 @@ def _elements(data: bytes) -> list[tuple[int, bytes]] | None:
     return out
 
 
+def _openssh_size(data: bytes) -> int:
+    """Bytes of the key in OpenSSH's format that ``data`` begins with; 0 if its lengths lead past the end."""
+    at = 15
+    for _ in range(3):  # cipher, key derivation and its options: each with its length
+        at += 4 + int.from_bytes(data[at:at + 4], "big")
+    left, at = int.from_bytes(data[at:at + 4], "big") + 1, at + 4
+    while left and at + 4 <= len(data):  # the public keys, then all private ones together
+        at += 4 + int.from_bytes(data[at:at + 4], "big")
+        left -= 1
+    return at if not left and at <= len(data) else 0
+
+
 def is_private_key(data: bytes) -> bool:
     """Whether ``data`` is a private key in PKCS #1, PKCS #8, SEC 1 or OpenSSH encoding."""
     if data.startswith(b"openssh-key-v1\0"):
@@ -90,27 +104,50 @@ def _decoded(text: str) -> bytes:
         return b""
 
 
+def _joined(text: str, start: int, most: int) -> tuple[str, int]:
+    """Up to ``most`` letters of base64 from ``start`` on, without what stands between their lines, and where they end."""
+    parts, end = [], start
+    while most > 0 and (line := BASE64_LINE.match(text, end)):
+        parts.append(line[1][:most])
+        most -= len(parts[-1])
+        end = line.start(1) + len(parts[-1])
+    return "".join(parts), end
+
+
+def _damaged_end(text: str, start: int) -> int:
+    """Where lines that begin at ``start`` end if all but the last are equally long."""
+    line = BASE64_LINE.match(text, start)
+    width, end = len(line[1]), line.end()
+    while (line := BASE64_LINE.match(text, end)) and len(line[1]) <= width and LINE_END.search(text, end, line.start(1)):
+        end = line.end()
+        if len(line[1]) < width:
+            break
+    return end
+
+
 def key_end(text: str, start: int) -> int:
     """Where the private key ends whose base64 begins at ``start``; 0 if none does.
 
-    The outermost length says how much belongs to the key, so text on the lines
-    below it does no harm. The key must fill its last line.
+    Its own lengths say how much belongs to the key, so text on the lines below
+    it does no harm. The key must fill its last line. A key in OpenSSH's format
+    whose lengths don't add up, as in a text that was cut, ends with its lines.
     """
     if text.startswith(OPENSSH, start):
-        lines = BASE64_LINES.match(text, start)
-        return lines.end() if is_private_key(_decoded(lines[0])) else 0
-    head = _decoded(text[start:start + 8])
-    if head[0] != SEQUENCE:
-        return 0
-    count = head[1] & 0x7F if head[1] & 0x80 else 0
-    size = 2 + count + (int.from_bytes(head[2:2 + count], "big") if count else head[1])
-    letters = -(-size * 4 // 3)
-    lines = BASE64_LINES.match(text, start, start + 2 * letters)[0]
-    if not is_private_key(_decoded(lines)[:size]):
-        return 0
-    ends = [m.end() for m in LETTER_OR_ESCAPE.finditer(lines) if m[0][0] != "\\"]
-    end = start + ends[letters - 1]
-    if BASE64_LINES.match(text, end):
+        data = _decoded(_joined(text, start, len(text))[0])
+        if not is_private_key(data):
+            return 0
+        size = _openssh_size(data)
+        end = _joined(text, start, -(-size * 4 // 3))[1] if size else _damaged_end(text, start)
+    else:
+        head = _decoded(text[start:start + 12])
+        count = head[1] & 0x7F if head[1] & 0x80 else 0
+        if head[0] != SEQUENCE or count > 4 or head[2 + count:4 + count] != b"\2\1":  # all begin with a version
+            return 0
+        size = 2 + count + (int.from_bytes(head[2:2 + count], "big") if count else head[1])
+        letters, end = _joined(text, start, -(-size * 4 // 3))
+        if not is_private_key(_decoded(letters)[:size]):
+            return 0
+    if re.match("[A-Za-z0-9+/]", text[end:end + 1]):
         return 0
     return end + len(re.match("={0,2}", text[end:end + 2])[0])
 

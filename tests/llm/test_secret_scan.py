@@ -62,6 +62,26 @@ def test_keys_end_where_their_length_says():
             assert [(k, text[a:b]) for k, a, b in scan.find_secrets(text)] == [("key", whole)] * 2
 
 
+def test_keys_whose_lines_are_indented_or_quoted():
+    pack = lambda *parts: b"".join(len(x).to_bytes(4, "big") + x for x in parts)
+    ssh = b"openssh-key-v1\0" + pack(b"none", b"none", b"") + b"\0\0\0\1" + pack(b"p" * 51, b"k" * 144)
+    long_ec = der(0x30, der(2, b"\1") + der(4, b"\x07" * 66) + der(0xA0, der(6, b"\x2a\x03")))
+    for key in (RSA, PKCS8, long_ec, ssh):
+        lines = [b64(key)[i:i + 64] for i in range(0, len(b64(key)), 64)]
+        for between in ("\n    ", "\r\n\t", "\n> ", "\n> > ", " \n", " ", '\\n"\n    "', "\\n' +\n  '", "\n// ", "\n# ", "\\\n", "\\\\n"):
+            whole = between.join(lines)
+            text = f"key: |{between}{whole}{between}word and more{between}{whole}{between}-----END"
+            assert [(k, text[a:b]) for k, a, b in scan.find_secrets(text)] == [("key", whole)] * 2
+            assert scan.redact(text) == text.replace(whole, "<key>")
+
+
+def test_a_cut_openssh_key_ends_with_its_lines():
+    lines = [b64(SSH * 3)[i:i + 64] for i in range(0, 200, 64)]
+    whole = "\n  ".join([*lines[:-1], lines[-1][:20]])
+    text = f"  {whole}\n  some words"
+    assert [(k, text[a:b]) for k, a, b in scan.find_secrets(text)] == [("key", whole)]
+
+
 def test_signed_tokens_need_an_algorithm():
     assert kinds(jwt({"alg": "HS256"})) == ["signed_token"] and kinds(jwt({"typ": "JWT"})) == [] and kinds("eyJx.eyJx.x") == []
 
