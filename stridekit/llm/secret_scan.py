@@ -35,9 +35,9 @@ BASE64 = re.compile(r"(?<!\\)[A-Za-z0-9+/]{48,}")
 GAP = r"""(?:[\s>"'`,;#*|]|\\+[rnt]|\\(?=\s)|(?<=[\s"'])[+/]{1,3}(?=[\s"']))*+"""
 BASE64_LINE = re.compile(GAP + r"([A-Za-z0-9+/]+)")
 LINE_END = re.compile(r"\n|\\[rn]")
-#: How the base64 of a key in OpenSSH's format begins.
-OPENSSH = "b3BlbnNzaC1rZXktdj"
-ANY_HEX = re.compile(r"(?:[0-9A-Fa-f]{2}){48,}")
+#: How a private key begins in hexadecimal: a sequence whose first element is a number, or OpenSSH's format. Dumps may part the bytes.
+HEX_KEY = re.compile(r"30[ :]?[0-8][0-9a-f](?:[ :]?[0-9a-f]{2}){0,4}?[ :]?02[ :]?01|" + "[ :]?".join(re.findall("..", b"openssh-key-v1".hex())), re.I)
+HEX_LINE = re.compile(GAP.replace("[\\s", "[:\\s", 1) + r"([0-9A-Fa-f]+)")
 TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 
 SEQUENCE, INTEGER, OCTETS = 0x30, 0x02, 0x04
@@ -88,7 +88,7 @@ def is_private_key(data: bytes) -> bool:
     if not inner or inner[0][0] != INTEGER or len(inner[0][1]) != 1:
         return False
     tags = [tag for tag, _ in inner]
-    if len(inner) >= 9 and set(tags) == {INTEGER}:  # PKCS #1: version and eight numbers
+    if (len(inner) >= 9 or len(inner) == 6) and set(tags) == {INTEGER}:  # version and eight numbers: PKCS #1; and five: DSA
         return True
     if tags[1:3] == [SEQUENCE, OCTETS]:  # PKCS #8: algorithm, then the key
         return bool(_elements(inner[1][1]))
@@ -104,52 +104,63 @@ def _decoded(text: str) -> bytes:
         return b""
 
 
-def _joined(text: str, start: int, most: int) -> tuple[str, int]:
-    """Up to ``most`` letters of base64 from ``start`` on, without what stands between their lines, and where they end."""
+def _joined(text: str, start: int, most: int, lines: re.Pattern = BASE64_LINE) -> tuple[str, int]:
+    """Up to ``most`` letters from ``start`` on, without what stands between their lines, and where they end."""
     parts, end = [], start
-    while most > 0 and (line := BASE64_LINE.match(text, end)):
+    while most > 0 and (line := lines.match(text, end)):
         parts.append(line[1][:most])
         most -= len(parts[-1])
         end = line.start(1) + len(parts[-1])
     return "".join(parts), end
 
 
-def _damaged_end(text: str, start: int) -> int:
+def _damaged_end(text: str, start: int, lines: re.Pattern = BASE64_LINE) -> int:
     """Where lines that begin at ``start`` end if all but the last are equally long."""
-    line = BASE64_LINE.match(text, start)
+    line = lines.match(text, start)
     width, end = len(line[1]), line.end()
-    while (line := BASE64_LINE.match(text, end)) and len(line[1]) <= width and LINE_END.search(text, end, line.start(1)):
+    while (line := lines.match(text, end)) and len(line[1]) <= width and LINE_END.search(text, end, line.start(1)):
         end = line.end()
         if len(line[1]) < width:
             break
     return end
 
 
-def key_end(text: str, start: int) -> int:
-    """Where the private key ends whose base64 begins at ``start``; 0 if none does.
+def _key_size(head: bytes) -> int:
+    """Bytes of the ASN.1 sequence that begins with ``head``; 0 if it can't be a private key, which begins with a version."""
+    count = head[1] & 0x7F if head[1] & 0x80 else 0
+    if head[0] != SEQUENCE or count > 4 or head[2 + count:4 + count] != b"\2\1":
+        return 0
+    return 2 + count + (int.from_bytes(head[2:2 + count], "big") if count else head[1])
+
+
+def key_end(text: str, start: int, *, hexadecimal: bool = False) -> int:
+    """Where the private key ends whose base64 or hexadecimal digits begin at ``start``; 0 if none does.
 
     Its own lengths say how much belongs to the key, so text on the lines below
     it does no harm. The key must fill its last line. A key in OpenSSH's format
     whose lengths don't add up, as in a text that was cut, ends with its lines.
     """
-    if text.startswith(OPENSSH, start):
-        data = _decoded(_joined(text, start, len(text))[0])
+    lines, bits = (HEX_LINE, 4) if hexadecimal else (BASE64_LINE, 6)
+
+    def read(letters: int) -> tuple[bytes, int]:
+        found, end = _joined(text, start, letters, lines)
+        return bytes.fromhex(found[:len(found) // 2 * 2]) if hexadecimal else _decoded(found), end
+
+    head = read(24)[0]
+    if head.startswith(b"openssh-key-"):
+        data = read(len(text))[0]
         if not is_private_key(data):
             return 0
         size = _openssh_size(data)
-        end = _joined(text, start, -(-size * 4 // 3))[1] if size else _damaged_end(text, start)
+        end = read(-(-size * 8 // bits))[1] if size else _damaged_end(text, start, lines)
     else:
-        head = _decoded(text[start:start + 12])
-        count = head[1] & 0x7F if head[1] & 0x80 else 0
-        if head[0] != SEQUENCE or count > 4 or head[2 + count:4 + count] != b"\2\1":  # all begin with a version
+        size = _key_size(head)
+        data, end = read(-(-size * 8 // bits)) if size else (b"", start)
+        if not is_private_key(data[:size]):
             return 0
-        size = 2 + count + (int.from_bytes(head[2:2 + count], "big") if count else head[1])
-        letters, end = _joined(text, start, -(-size * 4 // 3))
-        if not is_private_key(_decoded(letters)[:size]):
-            return 0
-    if re.match("[A-Za-z0-9+/]", text[end:end + 1]):
+    if re.match("[0-9A-Fa-f]" if hexadecimal else "[A-Za-z0-9+/]", text[end:end + 1]):
         return 0
-    return end + len(re.match("={0,2}", text[end:end + 2])[0])
+    return end if hexadecimal else end + len(re.match("={0,2}", text[end:end + 2])[0])
 
 
 def is_signed_token(text: str) -> bool:
@@ -177,8 +188,11 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         if end := key_end(text, match.start()):
             found.append(("key", match.start(), end))
             last = end
-        elif (run := ANY_HEX.search(text, *match.span())) and is_private_key(bytes.fromhex(run[0])):
-            found.append(("key", *run.span()))
+    last = 0
+    for match in HEX_KEY.finditer(text):
+        if match.start() >= last and (end := key_end(text, match.start(), hexadecimal=True)):
+            found.append(("key", match.start(), end))
+            last = end
     if "eyJ" in text:
         found += [("signed_token", *m.span()) for m in TOKEN.finditer(text) if is_signed_token(m[0])]
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))

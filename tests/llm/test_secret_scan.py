@@ -75,6 +75,23 @@ def test_keys_whose_lines_are_indented_or_quoted():
             assert scan.redact(text) == text.replace(whole, "<key>")
 
 
+def test_keys_in_hexadecimal_lines_and_keys_of_six_numbers():
+    ssh = b"openssh-key-v1\0" + b"".join(len(x).to_bytes(4, "big") + x for x in (b"none", b"none", b"")) + b"\0\0\0\1" + (
+        b"\0\0\0\x33" + b"p" * 51 + b"\0\0\0\x90" + b"k" * 144)
+    dsa = der(0x30, der(2, b"\0") + NUMBER * 5)
+    assert kinds(b64(dsa)) == ["key"] and kinds(b64(der(0x30, der(2, b"\0") + NUMBER * 4))) == []
+    for key in (RSA, PKCS8, EC, dsa, ssh):
+        for width in (32, 60):
+            for between in ("\n", "\n    ", "\r\n> "):
+                lines = [key.hex().upper()[i:i + width] for i in range(0, 2 * len(key), width)]
+                whole = between.join(lines)
+                text = f"dump:{between}{whole}{between}FACADE{between}{whole}"
+                assert [text[a:b] for k, a, b in scan.find_secrets(text) if k == "key"] == [whole] * 2
+                assert scan.redact(text.lower()).count("<") == 2 and key.hex()[-20:] not in scan.redact(text.lower())
+        for between in (" ", ":"):
+            assert kinds(key.hex(between)).count("key") == 1
+
+
 def test_a_cut_openssh_key_ends_with_its_lines():
     lines = [b64(SSH * 3)[i:i + 64] for i in range(0, 200, 64)]
     whole = "\n  ".join([*lines[:-1], lines[-1][:20]])
