@@ -4,12 +4,15 @@ Subset-sum budget fitting: documents of equal length are interchangeable for a
 budget, so each source is reduced to a count of documents per exact length.
 Whole passes over the source and an equal share of every length come first; a
 bounded-knapsack dynamic programme then fills the small rest of the budget,
-usually to the word. Which documents of a length are taken is decided by a
+usually to the word. Where very long documents make it miss, they are chosen
+first, by the sums they can have together, and the others fill what is left. Which documents of a length are taken is decided by a
 seeded hash.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -19,15 +22,100 @@ from stridekit.llm.storage import WORD, group_key, stored
 
 #: The dynamic programme works on at most this many words of budget.
 FINE_WORDS = 65_536
+#: Longer documents are chosen by their sums, since the programme could miss them.
+LONG_WORDS = FINE_WORDS // 2
+#: Of so many long documents, all sums are considered, as pairs of the sums of each half.
+LONG_DOCUMENTS = 32
+#: If there are more, so many are chosen anew at a time, so often.
+ROUNDS = 8
+#: Choices of long documents for which the others are fitted, unless one meets the budget before.
+TRIES = 256
 #: Slices of the seeded order of the documents of one source and length.
 SLICES = 256
 
 
+def _sums(words: np.ndarray) -> np.ndarray:
+    """The sums of all subsets; bit i of the index says whether document i is in."""
+    out = np.zeros(1, dtype=np.int64)
+    for size in words:
+        out = np.concatenate([out, out + size])
+    return out
+
+
+def _long_choices(words: np.ndarray, budget: int, short: np.ndarray, short_words: int, wanted: float) -> Iterator[tuple[np.ndarray, int]]:
+    """Which of the long documents to take, the most promising choices first, and the most words each can lead to.
+
+    ``short`` are the sizes of the other documents and ``short_words`` all their
+    words. Choices that promise the same come by their distance from ``wanted`` words.
+    """
+    half = len(words) // 2
+    low, high = _sums(words[:half]), _sums(words[half:])
+    order = np.argsort(high, kind="stable")
+    # With each sum of one half, those of the other that come closest to the budget and to the wanted words: all, if they are few.
+    near = np.arange(-1 - FINE_WORDS // len(low), 1 + FINE_WORDS // len(low))
+    near = near[np.abs(near) <= len(high)]
+    places = np.concatenate([np.searchsorted(high[order], most - low, side="right")[:, None] + near for most in (budget, wanted)], axis=1)
+    second = order[np.clip(places, 0, len(high) - 1)].ravel()
+    first = np.repeat(np.arange(len(low)), places.shape[1])
+    sums, at = np.unique(low[first] + high[second], return_index=True)
+    sums, at = sums[sums <= budget], at[sums <= budget]
+    unit = int(np.gcd.reduce(short)) or 1  # the short documents can only have multiples of it
+    reach = sums + np.minimum(short_words, (budget - sums) // unit * unit)
+    for i in np.lexsort((np.abs(sums - wanted), -reach)):
+        mask = int(first[at[i]]) | int(second[at[i]]) << half
+        yield np.array([mask >> k & 1 for k in range(len(words))], dtype=bool), int(reach[i])
+
+
 def fill_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many documents of each size to take so that their words come closest to ``budget`` from below.
 
-    ``sizes`` are distinct and positive. Exact whenever the rest left after the
-    proportional share can be composed of the remaining documents.
+    ``sizes`` are distinct and positive. If equal shares of all lengths don't
+    lead to the budget, documents of over ``LONG_WORDS`` words are chosen first
+    and may displace shorter ones. If there are more than ``LONG_DOCUMENTS`` of
+    them, so many are chosen anew at a time, taken ones and others, until the
+    budget is met or ``ROUNDS`` are over.
+    """
+    total = int((sizes * counts).sum())
+    if budget >= total:
+        return counts.copy()
+    is_long = sizes > LONG_WORDS
+    best = _share_out(sizes, counts, budget)
+    most = int((sizes * best).sum())
+    if most >= budget or not is_long.any():
+        return best
+    which = np.repeat(np.flatnonzero(is_long), counts[is_long])  # one entry per long document
+    place = np.concatenate([np.arange(n) for n in counts[is_long]])
+    short, number = sizes[~is_long], counts[~is_long]
+    short_words = int((short * number).sum())
+    random = np.random.default_rng(0)
+    for _ in range(ROUNDS if len(which) > LONG_DOCUMENTS else 1):
+        mixed = random.permutation(len(which))
+        inside = (place < best[which])[mixed]
+        ins, outs = mixed[inside], mixed[~inside]
+        ins = ins[:max(LONG_DOCUMENTS // 2, LONG_DOCUMENTS - len(outs))]
+        core = which[np.concatenate([ins, outs[:LONG_DOCUMENTS - len(ins)]])]
+        fixed = np.where(is_long, best, 0)
+        np.subtract.at(fixed, which[ins], 1)
+        given = int((sizes * fixed).sum())
+        wanted = (total - short_words) * (budget / total) - given
+        for tries, (chosen, reach) in enumerate(_long_choices(sizes[core], budget - given, short, short_words, wanted)):
+            if given + reach <= most or tries >= TRIES:
+                break
+            taken = fixed.copy()
+            np.add.at(taken, core[chosen], 1)
+            taken[~is_long] = _share_out(short, number, budget - int((sizes * taken).sum()))
+            if (words := int((sizes * taken).sum())) > most:
+                best, most = taken, words
+        if most == budget:
+            break
+    return best
+
+
+def _share_out(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+    """An equal share of every size, and of the remaining documents those that fill the rest.
+
+    Exact whenever the rest can be composed of remaining documents of up to
+    ``LONG_WORDS`` words.
     """
     total = int((sizes * counts).sum())
     if budget >= total:

@@ -24,6 +24,32 @@ def test_budget_is_never_passed_and_small_rests_are_exact(lengths, budget):
         assert (taken * sizes).sum() == best
 
 
+@pytest.mark.parametrize("lengths, budget, words", [
+    ({90_000: 1, 80_000: 1}, 100_000, 90_000), ({500_000: 1, 1_000: 500}, 800_000, 800_000),
+    ({60_000: 1, 30_000: 1}, 85_000, 60_000), ({100_000: 3, 70_000: 2, 7: 1}, 240_010, 240_007)])
+def test_documents_longer_than_the_fine_range(lengths, budget, words):
+    sizes, counts = np.array(list(lengths)), np.array(list(lengths.values()))
+    taken = mixing.fill_budget(sizes, counts, budget)
+    assert (taken >= 0).all() and (taken <= counts).all() and (taken * sizes).sum() == words
+
+
+@settings(max_examples=100, deadline=None)
+@given(st.dictionaries(st.integers(mixing.FINE_WORDS, 9 * mixing.FINE_WORDS), st.integers(1, 2), min_size=1, max_size=6), st.floats(0, 1))
+def test_long_documents_come_as_close_as_they_can(lengths, part):
+    sizes, counts = np.array(list(lengths)), np.array(list(lengths.values()))
+    budget = int(part * (sizes * counts).sum())
+    taken = mixing.fill_budget(sizes, counts, budget)
+    assert (taken >= 0).all() and (taken <= counts).all()
+    assert (taken * sizes).sum() == max(t for n in itertools.product(*(range(c + 1) for c in counts)) if (t := (n * sizes).sum()) <= budget)
+
+
+def test_many_long_documents():
+    sizes = np.unique(np.random.default_rng(1).integers(mixing.FINE_WORDS, 2_000_000, 3_000))
+    for budget in (10_000_000, 40_000_000, 1_234_567_890, int(sizes.sum()) - 7_000_000):
+        taken = mixing.fill_budget(sizes, np.ones_like(sizes), budget)
+        assert taken.max() == 1 and 0 <= budget - (taken * sizes).sum() < 100
+
+
 def plain_targets(sizes, weights, most):
     """Share by weight and pass on what a full source can't take, until none is above its cap."""
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
