@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridekit.llm import bpe, mixing, neighbours, secret_scan, sharding, simhash, token_files, toxicity, versions
+from stridekit.llm import (
+    alignment, bpe, exact_dedup, mixing, neighbours, secret_scan, sharding, simhash, token_files, toxicity, versions,
+)
 from stridekit.session import work_path
 
 
@@ -98,3 +100,16 @@ def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector, by inner product."""
     return neighbours.nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut every document: overlap links, and a digest of the aligned groups."""
+    digest = F.when(F.col("groups") == "", "").otherwise(_sha256("groups"))
+    return alignment.align_tokens(_table(spark, data_dir, "documents"), *alignment.read_tokenizers(),
+                                  derive={"groups_sha256": digest})
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the equal one that stays."""
+    return exact_dedup.mark_duplicates(_table(spark, data_dir, "documents")).select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
