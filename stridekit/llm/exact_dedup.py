@@ -46,7 +46,8 @@ def append_new(digests: DataFrame, index: str) -> None:
     Running it again with the same rows adds nothing, so a failed run can be repeated.
     """
     spark = digests.sparkSession
-    batch = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
+    # Written first: the optimizer would otherwise join before it aggregates, and all copies of a text would meet in one task.
+    batch = stored(digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id")), "digest-batch")
     batch.join(spark.table(index).select("digest").hint("merge"), "digest", "left_anti").write.insertInto(index)
 
 
