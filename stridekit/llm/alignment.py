@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from stridekit.llm.storage import stored
+from stridekit.llm.storage import id_text, stored
 
 #: How byte-level tokenizers split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -250,7 +250,7 @@ def align_tokens(docs: DataFrame, byte_level_json: str, piece_model: bytes, *, i
                 seen = seen.iloc[:0]
         yield pd.DataFrame({"pair": seen.index, "documents": seen.to_numpy()})
 
-    rows = docs.select(F.col(id).cast("long").cast("string").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    rows = docs.select(id_text(id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     tokens = stored(rows.mapInPandas(encode, "doc_id string, a binary, b binary, counted binary")
                     .withColumn("row", F.monotonically_increasing_id()), "alignment-tokens")
     pairs = (tokens.where("counted IS NOT NULL").select("counted").mapInPandas(count, "pair long, documents long")

@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from stridekit.llm.storage import id_text
+
 #: Texts of more code points than this are cut into pieces of this size.
 PIECE_CHARS = 32_768
 #: Encodings of short words kept by a Python worker; when full it starts anew.
@@ -34,7 +36,7 @@ KNOWN_WORDS = 800_000
 #: (longest special token, contraction suffixes).
 MARGIN = 32
 
-SCHEMA = "doc_id long, token_ids binary, decoded string"
+SCHEMA = "doc_id string, token_ids binary, decoded string"
 
 
 def read_tokenizer(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -97,13 +99,14 @@ class Encoder:
     def encode_word(self, word: str) -> bytes:
         """Packed ids of a text without spaces or line feeds.
 
-        Punctuation after letters is a word of its own. Words of
+        Punctuation after letters is a word of its own, unless lower case adds a mark
+        to them (as to a dotted capital I), which goes with the punctuation. Words of
         composed Latin letters, most of a text, are one word to the tokenizer
         too and normalize letter by letter, so the model gets them directly;
         anything else takes the library's whole way.
         """
         stem = word.rstrip(punctuation)
-        if len(stem) < len(word) and stem.isalpha():
+        if len(stem) < len(word) and stem.isalpha() and stem.lower().isalpha():
             return self.words[stem] + self.words[word[len(stem):]]
         if word.isalpha() and max(word) < "\u0250" and word.lower().isalpha():
             try:
@@ -219,11 +222,11 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, *, id: str = "doc_id"
     stay as they are; other columns are not read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
-    rows = docs.select(F.col(id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    rows = docs.select(id_text(id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     is_long = F.char_length("text") > piece_chars
 
     def out(doc_ids: list, ids: list[np.ndarray], enc: Encoder) -> pd.DataFrame:
-        return pd.DataFrame({"doc_id": pd.array(doc_ids, dtype="Int64"),
+        return pd.DataFrame({"doc_id": doc_ids,
                              "token_ids": [i.astype("<u4").tobytes() for i in ids],
                              "decoded": [enc.decode(i) for i in ids]})
 
@@ -238,7 +241,7 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, *, id: str = "doc_id"
         for frame in frames:
             for row in frame.itertuples(index=False):
                 parts = cut(row.text, piece_chars)
-                yield pd.DataFrame({"doc_id": pd.array([row.doc_id] * len(parts), dtype="Int64"), "row": row.row,
+                yield pd.DataFrame({"doc_id": [row.doc_id] * len(parts), "row": row.row,
                                     "piece": range(len(parts)), "text": parts})
 
     def encoded(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -255,9 +258,9 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, *, id: str = "doc_id"
     short = rows.where(~is_long).mapInPandas(whole, SCHEMA)
     long = (
         rows.where(is_long).withColumn("row", F.monotonically_increasing_id())
-        .mapInPandas(pieces, "doc_id long, row long, piece int, text string")
+        .mapInPandas(pieces, "doc_id string, row long, piece int, text string")
         .repartition("row", "piece")  # the pieces of one text go to many tasks
-        .mapInPandas(encoded, "doc_id long, row long, piece int, text string, ids binary")
+        .mapInPandas(encoded, "doc_id string, row long, piece int, text string, ids binary")
         .groupBy("row").applyInPandas(joined, SCHEMA)
     )
-    return short.unionByName(long)
+    return short.unionByName(long).withColumn("doc_id", F.col("doc_id").cast("long"))

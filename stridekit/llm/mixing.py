@@ -4,9 +4,10 @@ Subset-sum budget fitting: documents of equal length are interchangeable for a
 budget, so each source is reduced to a count of documents per exact length.
 Whole passes over the source and an equal share of every length come first; a
 bounded-knapsack dynamic programme then fills the small rest of the budget,
-usually to the word. Where very long documents make it miss, they are chosen
-first, by the sums they can have together, and the others fill what is left. Which documents of a length are taken is decided by a
-seeded hash.
+usually to the word. Where that misses, a small budget is fitted as a whole by
+the same programme; for a large one the longest documents are chosen first, by
+the sums they can have together, and the others fill what is left. Which
+documents of a length are taken is decided by a seeded hash.
 """
 
 from __future__ import annotations
@@ -18,11 +19,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stridekit.llm.storage import WORD, group_key, stored
+from stridekit.llm.storage import WORD, group_key, id_text, stored
 
-#: The dynamic programme works on at most this many words of budget.
+#: After equal shares, the dynamic programme fills at most this many words of budget.
 FINE_WORDS = 65_536
-#: Longer documents are chosen by their sums, since the programme could miss them.
+#: If they miss, it fits budgets of up to so many words (in units that all lengths share) as a whole.
+WHOLE_WORDS = 1 << 22
+#: Beyond that, longer documents and always the longest ones are chosen by their sums.
 LONG_WORDS = FINE_WORDS // 2
 #: Of so many long documents, all sums are considered, as pairs of the sums of each half.
 LONG_DOCUMENTS = 32
@@ -70,19 +73,24 @@ def fill_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarra
     """How many documents of each size to take so that their words come closest to ``budget`` from below.
 
     ``sizes`` are distinct and positive. If equal shares of all lengths don't
-    lead to the budget, documents of over ``LONG_WORDS`` words are chosen first
-    and may displace shorter ones. If there are more than ``LONG_DOCUMENTS`` of
-    them, so many are chosen anew at a time, taken ones and others, until the
-    budget is met or ``ROUNDS`` are over.
+    lead to the budget, budgets of up to ``WHOLE_WORDS`` are fitted exactly. In
+    larger ones the longest documents are chosen first and may displace shorter
+    ones. If there are more than ``LONG_DOCUMENTS`` of them, so many are chosen anew
+    at a time, taken ones and others, until the budget is met or ``ROUNDS`` are over.
     """
     total = int((sizes * counts).sum())
     if budget >= total:
         return counts.copy()
-    is_long = sizes > LONG_WORDS
     best = _share_out(sizes, counts, budget)
     most = int((sizes * best).sum())
-    if most >= budget or not is_long.any():
+    unit = int(np.gcd.reduce(sizes))
+    if most > budget - unit:
         return best
+    if budget // unit <= WHOLE_WORDS:
+        return _fill(sizes // unit, counts, budget // unit)
+    longest = np.argsort(-sizes, kind="stable")
+    enough = np.searchsorted(counts[longest].cumsum(), LONG_DOCUMENTS)
+    is_long = sizes >= min(LONG_WORDS, sizes[longest[min(enough, len(sizes) - 1)]])
     which = np.repeat(np.flatnonzero(is_long), counts[is_long])  # one entry per long document
     place = np.concatenate([np.arange(n) for n in counts[is_long]])
     short, number = sizes[~is_long], counts[~is_long]
@@ -112,11 +120,7 @@ def fill_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarra
 
 
 def _share_out(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """An equal share of every size, and of the remaining documents those that fill the rest.
-
-    Exact whenever the rest can be composed of remaining documents of up to
-    ``LONG_WORDS`` words.
-    """
+    """An equal share of every size, and of the remaining documents those that fill the rest."""
     total = int((sizes * counts).sum())
     if budget >= total:
         return counts.copy()
@@ -126,16 +130,21 @@ def _share_out(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray
         more = min(counts[i] - taken[i], max(0, left - FINE_WORDS // 2) // sizes[i])
         taken[i] += more
         left -= int(more * sizes[i])
+    return taken + _fill(sizes, counts - taken, min(left, FINE_WORDS))
+
+
+def _fill(sizes: np.ndarray, counts: np.ndarray, left: int) -> np.ndarray:
+    """The documents whose words come closest to ``left`` from below (bounded knapsack)."""
+    taken = np.zeros(len(sizes), dtype=np.int64)
     # reached[w]: some documents have w words together; by[w]: the last bundle among them.
-    left = min(left, FINE_WORDS)
     reached = np.zeros(left + 1, dtype=bool)
     reached[0] = True
-    by = np.full(left + 1, -1)
+    by = np.full(left + 1, -1, dtype=np.int32)
     bundles: list[tuple[int, int]] = []
     for i in np.argsort(sizes, kind="stable"):
         if reached[left] or sizes[i] > left:
             break
-        spare, bundle = min(int(counts[i] - taken[i]), left // int(sizes[i])), 1
+        spare, bundle = min(int(counts[i]), left // int(sizes[i])), 1
         while spare > 0:  # bundles of 1, 2, 4, ... documents compose any number up to spare
             bundle = min(bundle, spare)
             words = int(sizes[i]) * bundle
@@ -222,11 +231,16 @@ def mix_documents(docs: DataFrame, *, id: str = "doc_id", text: str = "text", so
             .select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")))
 
 
-def mixture(docs: DataFrame, *, id: str = "doc_id", **options) -> DataFrame:
-    """The mixture itself: every row of ``docs`` as many times as :func:`mix_documents` takes it.
-
-    Rows that share an id come as often as the one of them that is taken most.
-    """
-    copies = mix_documents(docs, id=id, **options).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    return (docs.join(copies.where("_copies > 0"), F.col(id).eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))
+def mixture(docs: DataFrame, *, id: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
+    """The mixture itself: every row of ``docs`` as many times as :func:`mix_documents` takes it."""
+    # Rows are wrapped, so that their column names can't clash with those used here, and told apart by id, source and text.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.coalesce(id_text(id), F.lit("")).alias("name"),
+                       F.xxhash64(text, group_key(source)).alias("key"))
+    named = rows.select(F.struct("name", "key").alias("doc_id"), F.col(f"row.{text}").alias("text"), F.col(f"row.{source}").alias("source"))
+    copies = (mix_documents(named, **options).groupBy(F.col("doc_id.name").alias("name"), F.col("doc_id.key").alias("key"))
+              .agg(F.sum("copies").alias("copies"), F.count("*").alias("rows")))
+    # Equal rows share their copies.
+    place = F.row_number().over(Window.partitionBy("name", "key").orderBy(F.lit(0)))
+    own = F.expr("copies div rows") + (F.col("place") <= F.col("copies") % F.col("rows")).cast("int")
+    return (rows.join(copies.where("copies > 0"), ["name", "key"]).withColumn("place", place).withColumn("own", own).where("own > 0")
+            .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "own"))).select("row.*"))

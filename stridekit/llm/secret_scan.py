@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stridekit.llm.storage import id_text
+
 #: Kinds of secrets, in the order in which spans that start together are listed.
 KINDS = ("assign", "access", "hex", "key", "signed_token")
 BASE_KINDS = KINDS[:3]
@@ -208,8 +210,9 @@ def secret_spans(docs: DataFrame, *, id: str = "doc_id", text: str = "text") ->
             yield pd.DataFrame({"doc_id": frame["doc_id"], "spans": [
                 [{"kind": k, "start": a, "end": b} for k, a, b in find_secrets(t)] for t in frame["text"]]})
 
-    rows = docs.select(F.col(id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    return rows.mapInPandas(scan, "doc_id long, spans array<struct<kind:string,start:int,end:int>>")
+    rows = docs.select(id_text(id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    found = rows.mapInPandas(scan, "doc_id string, spans array<struct<kind:string,start:int,end:int>>")
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def redact(text: str | None) -> str | None:

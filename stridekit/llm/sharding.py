@@ -51,8 +51,10 @@ def interleaved_shards(docs: DataFrame, shards: int = 40, *, id: str = "doc_id",
         F.xxhash64(F.lit(seed), F.col(id)).alias("_shuffle"))
     rows = rows.withColumn("_slice", F.shiftrightunsigned("_shuffle", 54))
     order = ["_shuffle", "doc_id", "text_crc32", "size"]
+    # Where a source starts is left to the seed: else all sources of one row would meet in the middle.
+    offset = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_source"), 11) / F.lit(float(1 << 53))
     placed = _ranked(rows, ["_source"], "_slice", order, "_rank", "_rows").withColumn(
-        "_fraction", (F.col("_rank") + 0.5) / F.col("_rows"))
+        "_fraction", (F.col("_rank") + offset) / F.col("_rows"))
     placed = placed.withColumn("_part", F.floor(F.col("_fraction") * SLICES))
     placed = _ranked(placed, [], "_part", ["_fraction", "_source", "_rank"], "_place", "_total")
     shard = F.expr(f"(_place * {shards}L) div _total")

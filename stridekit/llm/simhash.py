@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stridekit.llm.storage import stored
+from stridekit.llm.storage import id_text, stored
 from stridekit.operators.graph import connected_components
 
 SEGMENTS = 8
@@ -51,14 +51,14 @@ def fingerprint(text: str | None, words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, *, id: str = "doc_id", text: str = "text", words: int = 3) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (its 64 bits as a signed long) of every whole text."""
+    """``doc_id``, ``text_key`` (a hash of the text) and ``fingerprint`` (its 64 bits as a signed long) of every whole text."""
     def compute(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             prints = np.array([fingerprint(t, words) for t in frame["text"]], dtype="u8").view("i8")
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "fingerprint": prints})
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "text_key": frame["text_key"], "fingerprint": prints})
 
-    return docs.select(F.col(id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInPandas(
-        compute, "doc_id long, fingerprint long")
+    rows = docs.select(id_text(id).alias("doc_id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
+    return rows.mapInPandas(compute, "doc_id string, text_key long, fingerprint long").withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def _turn(value: Column, start: Column) -> Column:
@@ -115,6 +115,16 @@ def close_pairs(prints: DataFrame, distance: int = 3) -> DataFrame:
     return pairs.where(chain).select("a", "b").distinct()
 
 
+def _grouped(docs: DataFrame, id: str, text: str, words: int, distance: int) -> DataFrame:
+    """The fingerprints of ``docs`` with ``component``, the smallest fingerprint that links lead to."""
+    prints = stored(fingerprints(docs, id=id, text=text, words=words), "simhash")
+    nodes = stored(prints.select("fingerprint").distinct().withColumn("node", F.col("fingerprint")), "simhash-nodes")
+    pairs = stored(close_pairs(nodes, distance), "simhash-pairs")
+    linked = pairs.select(F.col("a").alias("fingerprint")).union(pairs.select("b")).distinct()
+    components = connected_components(linked, pairs, [], "fingerprint")
+    return prints.join(components, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, *, id: str = "doc_id", text: str = "text", words: int = 3,
                     distance: int = 3) -> DataFrame:
     """Every document with its fingerprint and its group of near duplicates.
@@ -123,30 +133,27 @@ def near_duplicates(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
     ``component_id`` is the smallest id that links lead to, its own included.
     One row per input row: ``doc_id``, ``fingerprint`` (signed long) and
     ``component_id``. Null and empty texts have fingerprint 0 and link like any
-    other. Rows without an id keep a null one and no group unless their
-    fingerprint has another row. Equal fingerprints are compared once, so
-    groups of copies cost no more than one document.
+    other. Rows without an id link too; their group is null if it has no id at
+    all. Equal fingerprints are compared once, so groups of copies cost no more
+    than one document.
     """
-    prints = stored(fingerprints(docs, id=id, text=text, words=words), "simhash")
-    groups = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "simhash-groups")
-    named = groups.where("node IS NOT NULL")
-    # Rows that share an id have one node for several fingerprints; it links them.
-    pairs = stored(close_pairs(named, distance).where("a <> b"), "simhash-pairs")
-    linked = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    components = connected_components(linked, pairs, [], "node")
-    of_print = groups.join(components, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(of_print, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    rows = stored(_grouped(docs, id, text, words, distance), "simhash-groups")
+    smallest = rows.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return rows.join(smallest, "component").select("doc_id", "fingerprint", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, *, id: str = "doc_id", text: str = "text", words: int = 3,
                             distance: int = 3) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates: the one with the smallest id.
+    """``docs`` with one row of each group of near duplicates: the one with the smallest id.
 
-    Of rows that share this id, one stays. Rows without an id all stay.
+    Rows without an id come after all others. Of rows that share this id, one
+    stays; a different text with the same id belongs to a group of its own.
     """
-    groups = near_duplicates(docs, id=id, text=text, words=words, distance=distance)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_id")).distinct()
-    place = F.row_number().over(Window.partitionBy(id).orderBy(text))
-    kept = docs.join(first, F.col(id) == F.col("_id"), "left_semi").withColumn("_place", place).where("_place = 1")
-    return kept.select(*docs.columns).unionByName(docs.where(F.col(id).isNull()))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first")
+    name = F.coalesce(F.col("first.doc_id").cast("string"), F.lit(""))
+    chosen = (_grouped(docs, id, text, words, distance).groupBy("component").agg(first)
+              .select(name.alias("name"), F.col("first.text_key").alias("text_key")))
+    # A row is wrapped, so that its column names can't clash with those used here.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.coalesce(id_text(id), F.lit("")).alias("name"), F.xxhash64(text).alias("text_key"))
+    place = F.row_number().over(Window.partitionBy("name", "text_key").orderBy(F.lit(0)))
+    return rows.join(chosen, ["name", "text_key"], "left_semi").withColumn("place", place).where("place = 1").select("row.*")

@@ -21,6 +21,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def id_text(column: str) -> Column:
+    """An integer id as text, for Python functions: with a null beside it, a number would lose its last digits there."""
+    return F.col(column).cast("long").cast("string")
+
+
 def group_key(column: str) -> Column:
     """A string key that sorts by code point with null last, and joins null to null."""
     value = F.col(column).cast("string")

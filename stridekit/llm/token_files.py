@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridekit.llm.bpe import encoder
+from stridekit.llm.storage import id_text
 
 #: Sequences in a record batch.
 BATCH = 256
@@ -42,7 +43,7 @@ class _Writer:
     def __init__(self, sink: pa.NativeFile, length: int, dtype: np.dtype) -> None:
         self.length, self.dtype = length, dtype
         self.schema = pa.schema([("tokens", pa.list_(pa.from_numpy_dtype(dtype), length)),
-                                 ("mask", pa.list_(pa.bool_(), length))])
+                                 ("mask", pa.list_(pa.uint8(), length))])
         self.file = pa.ipc.new_file(sink, self.schema)
         self.waiting: list[np.ndarray] = []
         self.held = self.total = 0
@@ -60,7 +61,7 @@ class _Writer:
             self.waiting, self.held = [ids[full:]], len(ids) - full
 
     def _batch(self, ids: np.ndarray, real: int) -> None:
-        mask = pa.array(np.arange(len(ids)) < real)
+        mask = pa.array((np.arange(len(ids)) < real).astype("u1"))
         self.file.write_batch(pa.record_batch([
             pa.FixedSizeListArray.from_arrays(pa.array(ids), self.length),
             pa.FixedSizeListArray.from_arrays(mask, self.length)], schema=self.schema))
@@ -82,11 +83,10 @@ class TokenFile:
         self.length = self.file.schema.field("tokens").type.list_size
 
     def sequence(self, number: int) -> tuple[np.ndarray, np.ndarray]:
-        """Tokens and mask of one sequence."""
+        """Tokens of one sequence, and its mask with 1 for each real one; both are views of the file."""
         batch = self.file.get_batch(number // BATCH)
         row = number % BATCH
-        return (batch["tokens"][row].values.to_numpy(),
-                batch["mask"][row].values.to_numpy(zero_copy_only=False))
+        return batch["tokens"][row].values.to_numpy(), batch["mask"][row].values.to_numpy()
 
     def tokens(self, start: int, stop: int) -> np.ndarray:
         """The tokens from ``start`` to ``stop``; a view where one batch holds them all."""
@@ -147,8 +147,8 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str, *, id:
                             "n_docs": [len(doc_ids)], "n_tokens": [writer.total]})
 
     files = (
-        docs.select(F.col(id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-        .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+        docs.select(F.col(id).cast("long").alias("order"), id_text(id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+        .repartitionByRange("order").sortWithinPartitions("order", "text").select("doc_id", "text")
         .mapInPandas(write, "part int, path string, index_path string, n_docs long, n_tokens long")
     )
     files.write.parquet(f"{folder}/files")

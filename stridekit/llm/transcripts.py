@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stridekit.llm.storage import id_text
+
 ROLES = ("system", "user", "assistant")
 #: Hidden states: each role's opening line, then each role's further lines.
 STATES = 2 * len(ROLES)
@@ -30,32 +32,46 @@ SPEAKERS = {
     "assistant": "assistant", "ai": "assistant", "a": "assistant", "answer": "assistant", "bot": "assistant",
     "model": "assistant", "agent": "assistant",
 }
-MARKER = re.compile(r"\s*[\[(*#>]*\s*([^\W\d_][\w .'-]{0,23}?)\s*[\])*]*\s*:\s*[*]*\s*")
+MARKER = re.compile(r"\s*[\[(*#>]*\s*([^\W\d_][\w .'-]{0,23}?)\s*[\])*]*\s*:(?!//)\s*[*]*\s*")
+#: Values of the marker feature beyond no marker and a role's name: the first name that recurs, another one, and a name met once.
+FIRST_NAME, OTHER_NAME, SINGLE_NAME = len(ROLES) + 1, len(ROLES) + 2, len(ROLES) + 3
 #: Number of values of each feature: marker, blank line before, question, length.
-VALUES = (len(ROLES) + 3, 2, 2, 4)
+VALUES = (len(ROLES) + 4, 2, 2, 4)
+
+
+@dataclass(frozen=True)
+class Line:
+    """A non-blank line of a transcript: where its text starts behind a speaker marker, and the blank lines before it."""
+
+    text: str
+    start: int
+    before: tuple[str, ...]
 
 
-def read_lines(text: str) -> tuple[list[str], np.ndarray]:
-    """The non-blank lines without their speaker markers, and each line's features."""
-    lines, seen, names, blank = [], [], {}, False
+def read_lines(text: str) -> tuple[list[Line], np.ndarray]:
+    """The non-blank lines and each line's features."""
+    lines, markers, blank = [], [], []
     for line in re.split(r"\r?\n", text):
         if not line.strip():
-            blank = bool(lines)
+            blank.append(line)
             continue
+        match = MARKER.match(line)
+        name = match[1].lower() if match else None
+        if name not in SPEAKERS and match and len(name.split()) > 2:
+            name = None
+        lines.append(Line(line, match.end() if name else 0, tuple(blank) if lines else ()))
+        markers.append(name)
+        blank = []
+    names = [n for n in markers if n and n not in SPEAKERS]
+    seen = []
+    for line, name in zip(lines, markers, strict=True):
         marker = 0
-        if match := MARKER.match(line):
-            name = match[1].lower()
-            if name in SPEAKERS:
-                marker = 1 + ROLES.index(SPEAKERS[name])
-            else:  # a name: the first one met, or another
-                marker = len(ROLES) + 1 + min(names.setdefault(name, len(names)), 1)
-            if marker <= len(ROLES) or len(match[1].split()) <= 2:
-                line = line[match.end():]
-            else:
-                marker = 0
-        seen.append((marker, int(blank), int(line.rstrip().endswith("?")), min(3, len(line).bit_length() // 3)))
-        lines.append(line)
-        blank = False
+        if name in SPEAKERS:
+            marker = 1 + ROLES.index(SPEAKERS[name])
+        elif name:
+            marker = SINGLE_NAME if names.count(name) == 1 else FIRST_NAME if name == names[0] else OTHER_NAME
+        said = line.text[line.start:]
+        seen.append((marker, int(bool(line.before)), int(said.rstrip().endswith("?")), min(3, len(said).bit_length() // 3)))
     return lines, np.array(seen, dtype=np.int64).reshape(-1, len(VALUES))
 
 
@@ -72,7 +88,8 @@ class RoleModel:
         """From how often each (table, state, value) was met; every possible case counts one more.
 
         A marker that stands for a role counts for it twenty times more, so that
-        it is believed even where the examples have few markers.
+        it is believed even where the examples have few markers; a name met once
+        counts as much for a further line, since it may as well be a heading.
         """
         def table(name: str, width: int, rows: int = STATES) -> np.ndarray:
             out = np.ones((rows, width))
@@ -83,6 +100,7 @@ class RoleModel:
         seen = [table(f"seen{i}", width) for i, width in enumerate(VALUES)]
         for role in range(len(ROLES)):
             seen[0][role, 1 + role] += 20
+            seen[0][len(ROLES) + role, SINGLE_NAME] += 20
         step = table("step", STATES)
         for role in range(len(ROLES)):  # further lines only follow lines of the same role
             step[[s for s in range(STATES) if s % len(ROLES) != role], len(ROLES) + role] = 0
@@ -137,8 +155,26 @@ def train_roles(examples: DataFrame, *, text: str = "text", states: str = "state
 
 
 def render(turns: list[tuple[str, str]]) -> str:
-    """The canonical form: each turn between a role line and an end mark."""
-    return "".join(f"<|{role}|>\n{text}\n<|end|>\n" for role, text in turns)
+    r"""The canonical form: each turn between a role line and an end mark.
+
+    A text's own ``<|`` is written ``<\|`` (and ``<\|`` as ``<\\|``, and so on), so no text can forge a turn.
+    """
+    return "".join(f"<|{role}|>\n{re.sub(r'<(\\*)\|', r'<\1\\|', text)}\n<|end|>\n" for role, text in turns)
+
+
+def turns_of(lines: list[Line], states: list[int], features: np.ndarray) -> list[tuple[str, str]]:
+    """Role and text of each turn.
+
+    Only a marker that opens a turn is taken off, and only if it names a role or
+    a speaker that recurs. All else stays as it was, blank lines inside a turn included.
+    """
+    turns: list[tuple[str, list[str]]] = []
+    for state, line, marker in zip(states, lines, features[:, 0].tolist(), strict=True):
+        if state < len(ROLES):
+            turns.append((ROLES[state], [line.text[line.start:] if marker != SINGLE_NAME else line.text]))
+        else:
+            turns[-1][1].extend([*line.before, line.text])
+    return [(role, "\n".join(text)) for role, text in turns]
 
 
 def format_transcripts(docs: DataFrame, model: RoleModel, *, id: str = "conv_id", text: str = "text") -> DataFrame:
@@ -154,13 +190,10 @@ def format_transcripts(docs: DataFrame, model: RoleModel, *, id: str = "conv_id"
             for conv_id, content in zip(frame["conv_id"], frame["text"], strict=True):
                 lines, features = read_lines(content)
                 states = model.states(features).tolist()
-                turns: list[tuple[str, list[str]]] = []
-                for state, line in zip(states, lines, strict=True):
-                    if state < len(ROLES):
-                        turns.append((ROLES[state], []))
-                    turns[-1][1].append(line)
-                out.append((conv_id, states, [role for role, _ in turns], render([(r, "\n".join(t)) for r, t in turns])))
-            yield pd.DataFrame(out, columns=["conv_id", "states", "roles", "chat"]).astype({"conv_id": "Int64"})
-
-    return docs.select(F.col(id).cast("long").alias("conv_id"), F.coalesce(F.col(text), F.lit("")).alias("text")).mapInPandas(
-        parse, "conv_id long, states array<int>, roles array<string>, chat string")
+                turns = turns_of(lines, states, features)
+                out.append((conv_id, states, [role for role, _ in turns], render(turns)))
+            yield pd.DataFrame(out, columns=["conv_id", "states", "roles", "chat"])
+
+    found = docs.select(id_text(id).alias("conv_id"), F.coalesce(F.col(text), F.lit("")).alias("text")).mapInPandas(
+        parse, "conv_id string, states array<int>, roles array<string>, chat string")
+    return found.withColumn("conv_id", F.col("conv_id").cast("long"))

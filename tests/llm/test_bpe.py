@@ -17,7 +17,7 @@ def tokenizer_json():
 # Made up for the test: runs without spaces, contractions, marks, special tokens and odd spaces.
 ODD = ["", " ", "a", "Hello, World.", "it's 'stop' we'll!!'s", "x" * 900, "ab" * 700, "'re" * 400, "1234567890" * 50,
        "<|endoftext|>" * 60, "!'" * 300, "é" * 500, "각" * 300, "ÉLÈVEİ" * 80, "\x1c\x85\xa0 " * 90,
-       "tab\tand\r\nline\x0bfeeds ", "\U0001f600\U0001f468‍\U0001f469" * 100, "the<|ENDOFTEXT|>end," * 40, "Word.Word,word..,," * 40]
+       "tab\tand\r\nline\x0bfeeds ", "BELEDİYESİ, ANKARA", "İ. Aİ!? İİ, ", "\U0001f600\U0001f468‍\U0001f469" * 100, "the<|ENDOFTEXT|>end," * 40, "Word.Word,word..,," * 40]
 
 
 def library_ids(tokenizer_json, text):
@@ -35,7 +35,7 @@ def test_pieces_join_to_the_ids_of_the_whole_text(tokenizer_json, text, size):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from(["the", "ing", "'s", "'", "re", "!", "?!", "A", "7", "é", "é", " ", "\n", "zz", "<|endoftext|>", ",", "."]),
+@given(st.lists(st.sampled_from(["the", "ing", "'s", "'", "re", "!", "?!", "İ", "Sİ,", "A", "7", "é", "é", " ", "\n", "zz", "<|endoftext|>", ",", "."]),
                 min_size=40, max_size=400), st.integers(3, 200))
 def test_random_texts_join_exactly(pieces, size):
     tokenizer_json = bpe.read_tokenizer()
@@ -46,7 +46,7 @@ def test_random_texts_join_exactly(pieces, size):
 
 
 def test_documents_match_the_library(spark, tokenizer_json):
-    rows = [(i, t, "x", i) for i, t in enumerate(ODD)] + [(3, ODD[3], "x", 0), (None, "no id", None, 1), (99, None, None, 2)]
+    rows = [(i, t, "x", i) for i, t in enumerate(ODD)] + [(3, ODD[3], "x", 0), (None, "no id", None, 1), (99, None, None, 2), (2**60 + 1, "big id", None, 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, decoded string, piece int")
     out = bpe.encode_documents(docs, tokenizer_json, piece_chars=300).collect()
     tokenizer = Tokenizer.from_str(tokenizer_json)

@@ -11,17 +11,34 @@ from hypothesis import strategies as st
 from stridekit.llm import mixing
 
 
+def closest(sizes, counts, budget):
+    return max(t for n in itertools.product(*(range(c + 1) for c in counts)) if (t := int((n * sizes).sum())) <= budget)
+
+
 @settings(max_examples=200, deadline=None)
-@given(st.dictionaries(st.integers(1, 12), st.integers(1, 3), min_size=1, max_size=4), st.integers(0, 60))
-def test_budget_is_never_passed_and_small_rests_are_exact(lengths, budget):
+@given(st.dictionaries(st.integers(1, 12) | st.integers(3_000, 32_000), st.integers(1, 3), min_size=1, max_size=5), st.floats(0, 1))
+def test_small_budgets_are_met_as_closely_as_possible(lengths, part):
     sizes, counts = np.array(list(lengths)), np.array(list(lengths.values()))
+    budget = int(part * (sizes * counts).sum())
     taken = mixing.fill_budget(sizes, counts, budget)
-    assert (taken >= 0).all() and (taken <= counts).all() and (taken * sizes).sum() <= max(budget, 0)
-    if budget < (sizes * counts).sum():
-        share = counts * budget // (sizes * counts).sum()
-        spare = [range(c - s + 1) for c, s in zip(counts, share, strict=True)]
-        best = max(t for n in itertools.product(*spare) if (t := ((share + n) * sizes).sum()) <= budget)
-        assert (taken * sizes).sum() == best
+    assert (taken >= 0).all() and (taken <= counts).all() and (taken * sizes).sum() == closest(sizes, counts, budget)
+
+
+@settings(max_examples=50, deadline=None)
+@given(st.dictionaries(st.integers(3_000, 32_000), st.integers(1, 3), min_size=1, max_size=5), st.floats(0, 1))
+def test_budgets_that_are_too_large_for_the_whole_programme(lengths, part):
+    sizes, counts = np.array(list(lengths)), np.array(list(lengths.values()))
+    budget = int(part * (sizes * counts).sum())
+    before, mixing.WHOLE_WORDS = mixing.WHOLE_WORDS, 0
+    try:
+        taken = mixing.fill_budget(sizes, counts, budget)
+    finally:
+        mixing.WHOLE_WORDS = before
+    assert (taken >= 0).all() and (taken <= counts).all() and (taken * sizes).sum() == closest(sizes, counts, budget)
+
+
+def test_a_long_document_displaces_shares_of_shorter_ones():
+    assert (mixing.fill_budget(np.array([30_187, 3_049]), np.array([1, 3]), 33_372) == [1, 1]).all()
 
 
 @pytest.mark.parametrize("lengths, budget, words", [
@@ -92,3 +109,13 @@ def test_texts_without_words_and_an_empty_table(spark):
     docs = spark.createDataFrame([(1, None, "a"), (2, "", None)], "doc_id long, text string, source string")
     assert [r.taken for r in mixing.mix_documents(docs).collect()] == [0, 0]
     assert mixing.mix_documents(docs.limit(0)).count() == 0
+
+
+def test_rows_that_share_an_id_come_as_often_as_each_is_taken(spark):
+    rows = [(7, "w " * n, "s", 0) for n in (1, 2, 3, 4, 5)] + [(7, "w", "s", 0), (None, "w w", None, 1), (None, "w w", None, 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _id int")
+    taken = mixing.mix_documents(docs).groupBy("size").sum("taken").collect()
+    mixed = defaultdict(int)
+    for r in mixing.mixture(docs).collect():
+        mixed[len(r.text.split())] += len(r.text.split())
+    assert mixed == {r["size"]: r["sum(taken)"] for r in taken if r["sum(taken)"]}

@@ -32,3 +32,10 @@ def test_few_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "a", "x"), (2, "b", "x")], "doc_id long, text string, source string")
     assert sorted(r.slot for r in sharding.interleaved_shards(docs, 40).collect()) == [0, 0]
     assert sharding.interleaved_shards(docs.limit(0), 40).count() == 0
+
+
+def test_many_sources_of_one_row_spread_over_all_shards(spark):
+    rows = [(i, "", "big" if i < 1000 else f"s{i}") for i in range(2000)]
+    out = sharding.interleaved_shards(spark.createDataFrame(rows, "doc_id long, text string, source string"), 40).collect()
+    big = Counter(r.shard for r in out if r.doc_id < 1000)
+    assert len(big) == 40 and all(10 <= n <= 40 for n in big.values())

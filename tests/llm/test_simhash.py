@@ -68,10 +68,18 @@ def test_groups(spark):
 
 
 def test_one_document_of_each_group_stays(spark):
-    rows = [(3, "a b c d"), (1, "a b c d"), (1, "a b c d"), (2, "something else entirely"), (None, "a b c d"), (9, None), (8, "")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    rows = [(3, "a b c d"), (1, "a b c d"), (1, "a b c d"), (1, "its id is taken"), (2, "something else entirely"), (None, "a b c d"),
+            (None, "no id at all"), (None, "no id at all"), (9, None), (8, "")]
+    docs = spark.createDataFrame([(*r, 0, 0) for r in rows], "doc_id long, text string, _id int, name int")
     kept = sorted((r.doc_id or 0, r.text) for r in simhash.without_near_duplicates(docs).collect())
-    assert kept == [(0, "a b c d"), (1, "a b c d"), (2, "something else entirely"), (8, "")]
+    assert kept == [(0, "no id at all"), (1, "a b c d"), (1, "its id is taken"), (2, "something else entirely"), (8, "")]
+
+
+def test_rows_without_an_id_link_others(spark, monkeypatch):
+    prints = {"a": 0b0, "b": 0b111, "c": 0b111111}
+    monkeypatch.setattr(simhash, "fingerprints", lambda docs, **_: docs.selectExpr("doc_id", "xxhash64(text) text_key", "fingerprint"))
+    docs = spark.createDataFrame([(5, "a", prints["a"]), (None, "b", prints["b"]), (2**60 + 1, "c", prints["c"])], "doc_id long, text string, fingerprint long")
+    assert {(r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).collect()} == {(5, 5), (None, 5), (2**60 + 1, 5)}
 
 
 def test_an_empty_table_gives_no_rows(spark):
