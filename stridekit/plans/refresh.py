@@ -14,7 +14,7 @@ stored without their track number, which is counted when they are read.
 
 from __future__ import annotations
 
-import zlib
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from stridekit.functions.timefn import local_date, round_to_seconds
 from stridekit.operators import points as P
 from stridekit.operators.zones import athlete_zone
-from stridekit.session import work_path
-from stridekit.sources import log_lines, tables
+from stridekit.session import lasting_path
+from stridekit.sources import fix_store, log_lines, tables
 from stridekit.sources.tables import FIX_COLUMNS, FIX_SCHEMA
 from stridekit.streaming.common import BATCH, latest_per_key, read_log, write_batch
 
@@ -143,17 +143,37 @@ def refresh(spark: SparkSession, base_fixes: DataFrame, zones: DataFrame, lines:
     return done
 
 
+def table_digest(df: DataFrame) -> tuple:
+    """Row count and the sum of all rows' hashes: equal for equal tables, whatever their order."""
+    return tuple(df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first())
+
+
+def update_fix_store(spark: SparkSession, base: DataFrame, root: str, path: str) -> None:
+    """Bring the written fix store at ``path`` up to the last finished batch, rewriting only touched parts."""
+    stored, done = _last_batch(spark, root, "stored"), finished_batches(spark, root)
+    if stored < 0 or not fix_store.store_versions(spark, path):
+        fix_store.write_fix_store(current_store(spark, root, base, done), path)
+    elif stored < done:
+        changed = latest_per_key(read_log(spark, root, "versions", upto=done).where(F.col(BATCH) > stored), FILE_KEYS).where("replaces")
+        rows = read_log(spark, root, "rows", FIX_SCHEMA, upto=done).join(changed, [*FILE_KEYS, BATCH], "left_semi")
+        fix_store.merge_into_fix_store(spark, path, rows.drop(BATCH), changed)
+    if stored < done:
+        write_batch(spark.range(1).select(F.lit(done).alias("finished")), root, "stored", done)
+
+
 def incremental_point_refresh(spark: SparkSession, data_dir: str, root: str | None = None,
                               batch_uploads: int = 1000, default_tz: str = "UTC") -> DataFrame:
-    """Apply all new uploads and return the refreshed point table.
+    """Apply all new uploads, write the merged fix store (``store`` under ``root``) and return the refreshed point table.
 
-    State is kept under ``root``. By default that is a folder of the session's
-    working folder named for the stored fixes, so that the next call only
-    applies what is new, and a changed fix table starts anew.
+    State is kept under ``root``. By default that is a folder beside those of
+    Spark's applications, named for the contents of the stored fixes and zones and for
+    ``default_tz``. The next call, also of a new application, only applies what
+    is new, and changed tables start anew.
     """
-    fixes = tables.fixes(spark, data_dir)
+    fixes, zones = tables.fixes(spark, data_dir), tables.zones(spark, data_dir)
     if root is None:
-        state = fixes.agg(F.count("*"), F.max("uploaded_at")).first()
-        root = work_path(spark, f"point_refresh-{zlib.crc32(repr((data_dir, *state)).encode()):08x}", unique=False)
-    refresh(spark, fixes, tables.zones(spark, data_dir), tables.log_lines(spark, data_dir), root, batch_uploads, default_tz=default_tz)
+        state = (data_dir, default_tz, *table_digest(fixes), *table_digest(zones))
+        root = lasting_path(spark, f"point_refresh-{hashlib.sha256(repr(state).encode()).hexdigest()[:16]}")
+    refresh(spark, fixes, zones, tables.log_lines(spark, data_dir), root, batch_uploads, default_tz=default_tz)
+    update_fix_store(spark, fixes, root, f"{root}/store")
     return current_points(spark, root)

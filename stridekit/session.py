@@ -56,6 +56,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def lasting_path(spark: SparkSession, name: str) -> str:
+    """The path of a table that later applications find again.
+
+    Spark gives each application a folder of its own under ``spark.checkpoint.dir``; this lies beside it.
+    """
+    return os.path.join(os.path.dirname(checkpoint_root(spark)), "stridekit", name)
+
+
 def work_path(spark: SparkSession, name: str, unique: bool = True) -> str:
     """A fresh path for a table written by a job, under :func:`checkpoint_root`."""
     base = checkpoint_root(spark)

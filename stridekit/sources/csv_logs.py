@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +21,11 @@ LOG_FILE_SCHEMA = T.StructType([FIX_SCHEMA[c] for c in LOG_COLUMNS])
 CSV_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 
 
+def file_name(path: Column) -> Column:
+    """The name of a file as it is on disk; Spark gives paths percent-encoded, but with ``+`` for itself."""
+    return F.url_decode(F.replace(F.element_at(F.split(path, "/"), -1), F.lit("+"), F.lit("%2B")))
+
+
 def scan_track_files(spark: SparkSession, path: str, schema: T.StructType = LOG_FILE_SCHEMA) -> DataFrame:
     """Every ``*.csv`` file directly in ``path``: header row, ISO-8601 UTC times, empty field = missing.
 
@@ -32,7 +37,7 @@ def scan_track_files(spark: SparkSession, path: str, schema: T.StructType = LOG_
         .options(header=True, pathGlobFilter="*.csv", enforceSchema=False, timestampFormat=CSV_TIME_FORMAT,
                  escape='"', mode="FAILFAST")
         .csv(path)
-        .withColumn("source_file", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1))
+        .withColumn("source_file", file_name(F.col("_metadata.file_path")))
     )
 
 

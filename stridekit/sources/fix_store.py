@@ -98,14 +98,19 @@ def _part() -> Column:
     return F.pmod(F.xxhash64(*FILE_KEYS), F.lit(PARTS)).cast("int")
 
 
-def store_versions(spark: SparkSession, path: str) -> list[int]:
-    """Numbers of the complete versions of the store at ``path``, oldest first."""
+def store_versions(spark: SparkSession, path: str, complete: bool = True) -> list[int]:
+    """Numbers of the complete versions of the store at ``path``, oldest first; if not ``complete``, of all."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/versions")
     files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
     if not files.exists(folder):
         return []
     names = [status.getPath() for status in files.listStatus(folder)]
-    return sorted(int(name.getName()) for name in names if files.exists(spark._jvm.org.apache.hadoop.fs.Path(name, "_SUCCESS")))
+    return sorted(int(name.getName()) for name in names if not complete or files.exists(spark._jvm.org.apache.hadoop.fs.Path(name, "_SUCCESS")))
+
+
+def new_version(spark: SparkSession, path: str) -> str:
+    """Folder of the next version's list; numbers that a failed run has left incomplete are passed over."""
+    return f"{path}/versions/{max(store_versions(spark, path, complete=False), default=-1) + 1}"
 
 
 def _current_parts(spark: SparkSession, path: str) -> dict[int, str]:
@@ -137,8 +142,7 @@ def _write_version(df: DataFrame, path: str, kept: dict[int, str]) -> None:
     df.select(*FIX_COLUMNS, _part().alias("part")).hint("rebalance", "part").write.partitionBy("part").parquet(data)
     written = spark.read.schema(StructType([*FIX_SCHEMA.fields, StructField("part", IntegerType())])).parquet(data)
     parts = kept | {r["part"]: f"{data}/part={r['part']}" for r in written.select("part").distinct().collect()}
-    number = max(store_versions(spark, path), default=-1) + 1
-    spark.createDataFrame(sorted(parts.items()), "part int, folder string").coalesce(1).write.parquet(f"{path}/versions/{number}")
+    spark.createDataFrame(sorted(parts.items()), "part int, folder string").coalesce(1).write.parquet(new_version(spark, path))
 
 
 def write_fix_store(df: DataFrame, path: str) -> None:

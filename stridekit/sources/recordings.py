@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stridekit.sources.csv_logs import file_name
 from stridekit.sources.log_lines import bound_lines, reject_reason, typed_columns
 
 
@@ -31,6 +32,6 @@ def read_recordings(spark: SparkSession, path: str, keys: Sequence[str] = (), pa
     # The header also runs as a data line, which its time column rejects.
     lines = first.select("upload_id", F.lit(1).alias("line_no"), "line").unionByName(
         text.select("upload_id", F.lit(2).alias("line_no"), "line"))
-    files = first.select("upload_id", *keys, F.element_at(F.split("upload_id", "/"), -1).alias("source_file"))
+    files = first.select("upload_id", *keys, file_name(F.col("upload_id")).alias("source_file"))
     kept = bound_lines(lines, files).where(reject_reason().isNull())
     return kept.select(*keys, "source_file", *typed_columns())

@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stridekit.sources.fix_store import store_versions
+from stridekit.sources.fix_store import new_version, store_versions
 
 
 def publish_release(spark: SparkSession, tables: Mapping[str, DataFrame], path: str) -> None:
@@ -23,8 +23,7 @@ def publish_release(spark: SparkSession, tables: Mapping[str, DataFrame], path:
     for name, table in tables.items():
         table.write.parquet(f"{folder}/{name}")
     rows = [(name, f"{folder}/{name}", table.schema.json()) for name, table in tables.items()]
-    number = max(store_versions(spark, path), default=-1) + 1
-    spark.createDataFrame(rows, "name string, folder string, columns string").coalesce(1).write.parquet(f"{path}/versions/{number}")
+    spark.createDataFrame(rows, "name string, folder string, columns string").coalesce(1).write.parquet(new_version(spark, path))
 
 
 def read_release(spark: SparkSession, path: str) -> dict[str, DataFrame]:

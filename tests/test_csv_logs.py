@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import types as T
 
 from stridekit.sources.csv_logs import scan_track_files, union_track_logs
+from stridekit.sources.recordings import read_recordings
 
 ROWS = [
     "2024-03-01T17:00:00.000Z,45.0000,-122.0,100,2.0,gps",
@@ -52,3 +53,10 @@ def test_reordered_file_fails_and_aligns_by_name(spark):
     rows = both.collect()
     assert len(rows) == 2 and all(r.lat == 45.0 and r.lon == -122.0 for r in rows)
     assert [r.provider for r in rows if r.source_file == "b.csv"] == [None]
+
+
+def test_file_names_stay_as_they_are_on_disk(spark):
+    names = {"my run.csv", "Größe é.csv", "50%25 +1 & more.csv", "a+b.csv"}
+    folder = _folder({name: "time,lat,lon,elevation,speed,provider\n" + ROWS[0] + "\n" for name in names})
+    assert {r.source_file for r in scan_track_files(spark, folder, SIX).collect()} == names
+    assert {r.source_file for r in read_recordings(spark, folder).collect()} == names

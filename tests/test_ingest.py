@@ -7,7 +7,7 @@ All lines below are made up for the test, including the deliberately broken ones
 import pytest
 
 from helpers import make_fixes, ts
-from stridekit.sources import fix_store, log_lines
+from stridekit.sources import fix_store, log_lines, tables
 from stridekit.sources.tables import FIX_COLUMNS, LOG_LINE_SCHEMA
 
 HEADER = ("time,lat,lon,elevation,accuracy,bearing,speed,satellites,provider,hdop,vdop,pdop,geoidheight,"
@@ -108,3 +108,14 @@ def test_dates_are_utc(spark, uploads):
     parsed, _, _ = log_lines.parse_log_lines(uploads)
     row = parsed.where("upload_id = 1 AND line_no = 2").first()
     assert row.time.hour == 6  # sessions here run in UTC; the parser pins the Z offset itself
+
+
+def test_a_merge_goes_on_after_a_half_written_version(spark, sf001, tmp_path):
+    fixes = tables.fixes(spark, sf001)
+    parsed, _, found = log_lines.parse_log_lines(tables.log_lines(spark, sf001))
+    path = str(tmp_path / "store")
+    fix_store.write_fix_store(fixes, path)
+    (tmp_path / "store" / "versions" / "1").mkdir()
+    assert fix_store.read_fix_store(spark, path).count() == fixes.count()
+    fix_store.merge_into_fix_store(spark, path, parsed, found)
+    assert fix_store.read_fix_store(spark, path).count() == fix_store.upsert_fix_store(fixes, parsed, found).count()

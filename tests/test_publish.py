@@ -84,3 +84,10 @@ def test_dashboard_release(spark, sf001, tmp_path):
         releases.publish_release(spark, {"calendar": spark.range(1), "route": broken}, path)
     assert set(releases.read_release(spark, path)) == set(release)
     assert releases.read_release(spark, path)["index"].count() == index.count() > 0
+
+    # A run that stops while it writes its list of tables leaves an incomplete version, which the next run passes over.
+    last = max(releases.store_versions(spark, path))
+    (tmp_path / "site" / "versions" / str(last + 1)).mkdir()
+    assert set(releases.read_release(spark, path)) == set(release)
+    releases.publish_release(spark, {"calendar": spark.range(7)}, path)
+    assert releases.read_release(spark, path)["calendar"].count() == 7

@@ -52,3 +52,21 @@ def test_no_uploads_and_one_upload(spark, sf001):
     one = lines.where(F.col("upload_id") == lines.agg(F.min("upload_id")).first()[0])
     assert refresh.refresh(spark, fixes, zones, one, root) == 1
     _same(_rows(refresh.current_points(spark, root)), _full(spark, fixes, zones, one))
+
+
+def test_the_job_writes_the_store_and_goes_on_where_it_was(spark, sf001, tmp_path):
+    fixes, zones, lines = (tables.fixes(spark, sf001), tables.zones(spark, sf001), tables.log_lines(spark, sf001))
+    parsed, _, uploads = log_lines.parse_log_lines(lines)
+    root = str(tmp_path / "state")
+    ids = [r.upload_id for r in lines.select("upload_id").distinct().collect()]
+    refresh.refresh(spark, fixes, zones, lines.where(F.col("upload_id").isin(ids[::2])), root)
+    refresh.update_fix_store(spark, fixes, root, f"{root}/store")
+    points = refresh.incremental_point_refresh(spark, sf001, root)
+    assert _rows(fix_store.read_fix_store(spark, f"{root}/store")) == _rows(fix_store.upsert_fix_store(fixes, parsed, uploads))
+    _same(_rows(points), _full(spark, fixes, zones, lines))
+
+
+def test_state_is_named_for_what_the_tables_hold(spark, sf001):
+    fixes = tables.fixes(spark, sf001)
+    assert refresh.table_digest(fixes) == refresh.table_digest(fixes.repartition(5))
+    assert refresh.table_digest(fixes) != refresh.table_digest(fixes.withColumn("lat", F.col("lat") + 1e-9))
