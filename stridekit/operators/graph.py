@@ -39,7 +39,7 @@ def ecef(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
             n * F.lit(1 - E2) * F.sin(phi))
 
 
-def _cut(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` to the reliable checkpoint folder, computing it once.
 
     A checkpoint otherwise runs its plan twice (once to count, once to
@@ -64,8 +64,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, keys: list[str], no
     """
     both = edges.select(*keys, "a", "b").unionByName(
         edges.select(*keys, F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = _cut(both)
-    labels = _cut(nodes.select(*keys, F.col(node).alias("_n")).distinct().withColumn("component", F.col("_n")))
+    both = cut_lineage(both)
+    labels = cut_lineage(nodes.select(*keys, F.col(node).alias("_n")).distinct().withColumn("component", F.col("_n")))
     for _ in range(max_rounds):
         offered = (
             both.join(labels.withColumnRenamed("_n", "a"), [*keys, "a"], "inner")
@@ -80,7 +80,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, keys: list[str], no
             .select(*keys, "_n", F.least("component", F.coalesce("_up", "component")).alias("component"), "_was")
             .withColumn("_changed", F.col("component") < F.col("_was")).drop("_was")
         )
-        updated = _cut(updated)
+        updated = cut_lineage(updated)
         changed = updated.where("_changed").limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:

@@ -72,12 +72,21 @@ LABEL_SCHEMA = T.StructType([
     T.StructField("labeled_by", T.StringType()),
 ])
 
+STREET_SCHEMA = T.StructType([
+    T.StructField("athlete_id", T.LongType()),
+    T.StructField("time", T.TimestampType()),
+    T.StructField("lat", T.DoubleType()),
+    T.StructField("lon", T.DoubleType()),
+    T.StructField("accuracy", T.DoubleType()),
+])
+
 SCHEMAS = {
     "gps_fixes": FIX_SCHEMA,
     "log_lines": LOG_LINE_SCHEMA,
     "zone_shapes": ZONE_SCHEMA,
     "athletes": ATHLETE_SCHEMA,
     "activity_labels": LABEL_SCHEMA,
+    "street_fixes": STREET_SCHEMA,
 }
 
 
@@ -112,3 +121,7 @@ def athletes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "activity_labels")
+
+
+def street_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "street_fixes")
