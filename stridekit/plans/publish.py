@@ -13,7 +13,7 @@ from stridekit.operators import reports as R
 from stridekit.operators import sessions as S
 from stridekit.plans.tracks import KEYS, point_table, write_table
 from stridekit.session import work_path
-from stridekit.sources import releases, tables
+from stridekit.sources import gpx, releases, tables
 
 
 def publish_dashboard(spark: SparkSession, data_dir: str, release_path: str | None = None, default_tz: str = "UTC") -> DataFrame:
@@ -46,3 +46,11 @@ def publish_public_routes(spark: SparkSession, data_dir: str, radius_m: float =
     merged = P.merged_points(tables.fixes(spark, data_dir), tables.zones(spark, data_dir), KEYS, default_tz)
     points = write_table(merged.select(*KEYS, "track_date", "ts", "lat", "lon"), spark, "positions", ["track_date"])
     return write_table(privacy.public_routes(points, G.workout_ends(points, KEYS), radius_m, KEYS), spark, "public_routes", ["track_date"])
+
+
+def export_gpx(spark: SparkSession, data_dir: str, folder: str | None = None, gap_sec: int = 1800, default_tz: str = "UTC") -> DataFrame:
+    """Write every track as a GPX file of its own under ``folder`` (by default a new one) and return the documents."""
+    points = P.merged_points(tables.fixes(spark, data_dir), tables.zones(spark, data_dir), KEYS, default_tz)
+    documents = write_table(gpx.gpx_documents(points, KEYS, gap_sec), spark, "gpx_documents", [])
+    gpx.write_gpx_files(documents, folder or work_path(spark, "gpx"), KEYS).write.parquet(work_path(spark, "gpx_files"))
+    return documents

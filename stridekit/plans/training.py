@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridekit.operators import company, labels, private_map, smoothing, training_load
+from stridekit.operators import company, labels, private_map, smoothing, thinning, training_load
+from stridekit.operators.points import merged_points
 from stridekit.plans.tracks import KEYS, split_sessions_by_gap, track_dates, write_table
 from stridekit.session import work_path
 from stridekit.sources import date_sketches, tables
@@ -66,3 +68,9 @@ def any_range_athletes(spark: SparkSession, data_dir: str, ranges: list[tuple[da
     else:
         wanted = spark.createDataFrame(ranges, "first_date date, last_date date")
     return date_sketches.count_ranges(spark, path, wanted)
+
+
+def logging_interval_effect(spark: SparkSession, data_dir: str, intervals_sec: Sequence[int] = (1, 5, 15, 30, 60), default_tz: str = "UTC") -> DataFrame:
+    """How logging positions less often would change each track's distance, top speed and climb."""
+    points = merged_points(tables.fixes(spark, data_dir), tables.zones(spark, data_dir), KEYS, default_tz)
+    return thinning.logging_interval_effect(points, intervals_sec, KEYS)
