@@ -72,22 +72,17 @@ def monthly_progress(totals: DataFrame, keys: Keys = DEFAULT_KEYS) -> DataFrame:
 LIFETIME_WINDOWS = [("week", 7), ("month", 30), ("year", 365), ("lifetime", None)]
 
 
-def latest_track_date(totals: DataFrame):
-    """The newest track date of any athlete (one scalar)."""
-    return totals.agg(F.max("track_date")).first()[0]
-
-
 def lifetime_totals(totals: DataFrame, as_of: dt.date | str | None = None,
-                    keys: Keys = DEFAULT_KEYS) -> DataFrame:
+                    keys: Keys = DEFAULT_KEYS, dates: DataFrame | None = None) -> DataFrame:
     """Tracks, miles and runtime per athlete over the last week, month, year and lifetime.
 
     Windows end at ``as_of`` inclusive (default: the newest track date);
     later tracks never count. Four rows per athlete with a track by then.
+    ``dates`` is a cheaper table with the same track dates to find the newest in.
     """
-    if as_of is None:
-        as_of = latest_track_date(totals)
-    end = F.lit(as_of).cast("date")
-    upto = totals.where(F.col("track_date") <= end)
+    newest = (totals if dates is None else dates).agg(F.max("track_date")).scalar() if as_of is None else F.lit(as_of)
+    end = F.col("_end")
+    upto = totals.withColumn("_end", newest.cast("date")).where(F.col("track_date") <= end)
     aggs = []
     for name, days in LIFETIME_WINDOWS:
         inside = F.lit(True) if days is None else F.col("track_date") > F.date_sub(end, days)

@@ -297,7 +297,7 @@ def monthly_progress(spark: SparkSession, data_dir: str, default_tz: str = "UTC"
 
 def lifetime_totals(spark: SparkSession, data_dir: str, as_of=None, default_tz: str = "UTC") -> DataFrame:
     """Week, month, year and lifetime totals per athlete up to ``as_of``."""
-    return U.lifetime_totals(track_totals(spark, data_dir, default_tz), as_of, KEYS)
+    return U.lifetime_totals(track_totals(spark, data_dir, default_tz), as_of, KEYS, dates=track_dates(spark, data_dir, default_tz))
 
 
 def weekly_streaks(spark: SparkSession, data_dir: str, default_tz: str = "UTC") -> DataFrame:
