@@ -115,14 +115,16 @@ def close_pairs(prints: DataFrame, distance: int = 3) -> DataFrame:
     return pairs.where(chain).select("a", "b").distinct()
 
 
-def _grouped(docs: DataFrame, id: str, text: str, words: int, distance: int) -> DataFrame:
-    """The fingerprints of ``docs`` with ``component``, the smallest fingerprint that links lead to."""
-    prints = stored(fingerprints(docs, id=id, text=text, words=words), "simhash")
-    nodes = stored(prints.select("fingerprint").distinct().withColumn("node", F.col("fingerprint")), "simhash-nodes")
-    pairs = stored(close_pairs(nodes, distance), "simhash-pairs")
+def _first_rows(prints: DataFrame, distance: int, order: list[Column]) -> DataFrame:
+    """Every distinct fingerprint with its ``component`` (the smallest fingerprint that links lead to) and ``first`` row by ``order``.
+
+    Rows are reduced to their fingerprints before anything is dealt by group.
+    """
+    firsts = stored(prints.groupBy("fingerprint").agg(F.min(F.struct(*order)).alias("first")), "simhash-nodes")
+    pairs = stored(close_pairs(firsts.select("fingerprint", F.col("fingerprint").alias("node")), distance), "simhash-pairs")
     linked = pairs.select(F.col("a").alias("fingerprint")).union(pairs.select("b")).distinct()
     components = connected_components(linked, pairs, [], "fingerprint")
-    return prints.join(components, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    return firsts.join(components, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
 
 
 def near_duplicates(docs: DataFrame, *, id: str = "doc_id", text: str = "text", words: int = 3,
@@ -137,9 +139,11 @@ def near_duplicates(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
     all. Equal fingerprints are compared once, so groups of copies cost no more
     than one document.
     """
-    rows = stored(_grouped(docs, id, text, words, distance), "simhash-groups")
-    smallest = rows.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return rows.join(smallest, "component").select("doc_id", "fingerprint", "component_id")
+    prints = stored(fingerprints(docs, id=id, text=text, words=words), "simhash")
+    groups = _first_rows(prints, distance, [F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id")])
+    smallest = groups.groupBy("component").agg(F.min("first.doc_id").alias("component_id"))
+    of_print = stored(groups.join(smallest, "component").select("fingerprint", "component_id"), "simhash-groups")
+    return prints.join(of_print, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, *, id: str = "doc_id", text: str = "text", words: int = 3,
@@ -149,9 +153,10 @@ def without_near_duplicates(docs: DataFrame, *, id: str = "doc_id", text: str =
     Rows without an id come after all others. Of rows that share this id, one
     stays; a different text with the same id belongs to a group of its own.
     """
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first")
+    prints = stored(fingerprints(docs, id=id, text=text, words=words), "simhash")
+    order = [F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), F.col("text_key")]
     name = F.coalesce(F.col("first.doc_id").cast("string"), F.lit(""))
-    chosen = (_grouped(docs, id, text, words, distance).groupBy("component").agg(first)
+    chosen = (_first_rows(prints, distance, order).groupBy("component").agg(F.min("first").alias("first"))
               .select(name.alias("name"), F.col("first.text_key").alias("text_key")))
     # A row is wrapped, so that its column names can't clash with those used here.
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.coalesce(id_text(id), F.lit("")).alias("name"), F.xxhash64(text).alias("text_key"))
