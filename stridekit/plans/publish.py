@@ -11,11 +11,34 @@ from stridekit.operators import points as P
 from stridekit.operators import privacy
 from stridekit.operators import reports as R
 from stridekit.operators import sessions as S
-from stridekit.plans.tracks import KEYS, point_table, write_table
+from stridekit.plans.ingest import quarantine_log_lines, upsert_fix_store
+from stridekit.plans.tracks import KEYS, write_table
 from stridekit.session import work_path
 from stridekit.sources import gpx, releases, tables
 
 
+def _dashboard_tables(fixes: DataFrame, zones: DataFrame, default_tz: str) -> dict[str, DataFrame]:
+    """The dashboard's tables of all tracks, from one written point table."""
+    built = P.build_point_table(fixes, zones, KEYS, default_tz, extra=["next_elevation_ft"])
+    points = write_table(built, fixes.sparkSession, "points", ["track_date"])
+    tracks = points.groupBy(*KEYS, "track_date").agg(F.max("track_id").alias("track_id"), F.count("*").alias("n_points"))
+    statistics = R.session_report(S.session_summary(points, KEYS), KEYS)
+    latest = F.max("track_date").over(Window.partitionBy(*KEYS))
+    index = tracks.withColumn("is_latest", F.col("track_date") == latest).join(statistics, [*KEYS, "track_date"], "left")
+    return {
+        "calendar": C.activity_calendar(tracks, KEYS),
+        "route": R.route_polyline(points, KEYS),
+        "profile": R.profile_series(points, KEYS),
+        "statistics": statistics,
+        "index": index.select(*KEYS, "track_date", "track_id", "is_latest", "n_points", *_shown(statistics)),
+    }
+
+
+def _shown(table: DataFrame) -> list[str]:
+    """The displayed statistics among a table's columns."""
+    return [c for c in table.columns if c not in (*KEYS, "track_date", "track_id", "is_latest", "n_points")]
+
+
 def publish_dashboard(spark: SparkSession, data_dir: str, release_path: str | None = None, default_tz: str = "UTC") -> DataFrame:
     """Publish calendar, routes, profiles and displayed statistics of all tracks as one release.
 
@@ -24,23 +47,39 @@ def publish_dashboard(spark: SparkSession, data_dir: str, release_path: str | No
     track with its number of points, its statistics and whether it is the
     athlete's latest. ``release_path`` keeps releases in one place; by default a new one is made.
     """
-    points = write_table(point_table(spark, data_dir, default_tz, extra=["next_elevation_ft"]), spark, "points", ["track_date"])
-    tracks = points.groupBy(*KEYS, "track_date").agg(F.max("track_id").alias("track_id"), F.count("*").alias("n_points"))
-    statistics = R.session_report(S.session_summary(points, KEYS), KEYS)
-    latest = F.max("track_date").over(Window.partitionBy(*KEYS))
-    shown = [c for c in statistics.columns if c not in (*KEYS, "track_date")]
-    index = tracks.withColumn("is_latest", F.col("track_date") == latest).join(statistics, [*KEYS, "track_date"], "left")
     path = release_path or work_path(spark, "dashboard")
-    releases.publish_release(spark, {
-        "calendar": C.activity_calendar(tracks, KEYS),
-        "route": R.route_polyline(points, KEYS),
-        "profile": R.profile_series(points, KEYS),
-        "statistics": statistics,
-        "index": index.select(*KEYS, "track_date", "track_id", "is_latest", "n_points", *shown),
-    }, path)
+    releases.publish_release(spark, _dashboard_tables(tables.fixes(spark, data_dir), tables.zones(spark, data_dir), default_tz), path)
     return releases.read_release(spark, path)["index"]
 
 
+def refresh_dashboard(spark: SparkSession, data_dir: str, release_path: str | None = None, store_path: str | None = None,
+                      default_tz: str = "UTC") -> DataFrame:
+    """Merge the waiting uploads into the fix store, publish the dashboard anew and tell which tracks look different.
+
+    One row per track of the new or the former release: ``action`` is added, removed,
+    changed or same, by its number of points and displayed statistics. The former
+    release is the current one at ``release_path``, which stays readable until the new
+    one is complete; where there is none, it is what the stored fixes would show.
+    After a failure the job can simply run again: uploads that are merged already
+    change nothing, and the comparison is with what readers last saw.
+    """
+    path, zones = release_path or work_path(spark, "dashboard"), tables.zones(spark, data_dir)
+    quarantine_log_lines(spark, data_dir)
+    store = upsert_fix_store(spark, data_dir, store_path)
+    if releases.store_versions(spark, path):
+        before = releases.read_release(spark, path)["index"]
+    else:
+        before = _dashboard_tables(tables.fixes(spark, data_dir), zones, default_tz)["index"]
+    releases.publish_release(spark, _dashboard_tables(store, zones, default_tz), path)
+    after = releases.read_release(spark, path)["index"]
+    compared = ["n_points", *_shown(after)]
+    both = after.withColumn("_after", F.struct(*compared)).join(
+        before.select(*KEYS, "track_date", F.struct(*compared).alias("_before")), [*KEYS, "track_date"], "full")
+    action = (F.when(F.col("_before").isNull(), "added").when(F.col("_after").isNull(), "removed")
+              .when(F.col("_before").eqNullSafe(F.col("_after")), "same").otherwise("changed"))
+    return both.select(*KEYS, "track_date", action.alias("action"), "track_id", *compared)
+
+
 def publish_public_routes(spark: SparkSession, data_dir: str, radius_m: float = 200.0, default_tz: str = "UTC") -> DataFrame:
     """Write all routes without the stretches within ``radius_m`` of where the athlete starts or ends workouts."""
     merged = P.merged_points(tables.fixes(spark, data_dir), tables.zones(spark, data_dir), KEYS, default_tz)

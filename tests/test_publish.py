@@ -91,3 +91,19 @@ def test_dashboard_release(spark, sf001, tmp_path):
     assert set(releases.read_release(spark, path)) == set(release)
     releases.publish_release(spark, {"calendar": spark.range(7)}, path)
     assert releases.read_release(spark, path)["calendar"].count() == 7
+
+
+def test_refresh_tells_what_looks_different(spark, sf001, tmp_path):
+    keys, site, store = ["athlete_id", "track_date"], str(tmp_path / "site"), str(tmp_path / "store")
+    rows = publish.refresh_dashboard(spark, sf001, site, store).collect()
+    after = {tuple(r[k] for k in keys): r for r in releases.read_release(spark, site)["index"].collect()}
+    before = {tuple(r[k] for k in keys): r for r in publish.publish_dashboard(spark, sf001).collect()}
+    assert {tuple(r[k] for k in keys) for r in rows} == set(after) | set(before) and len(rows) == len(set(after) | set(before))
+    for r in rows:
+        key = tuple(r[k] for k in keys)
+        old, new = (side.get(key) and tuple(side[key])[4:] for side in (before, after))
+        assert r.action == ("added" if not old else "removed" if not new else "same" if old == new else "changed")
+        assert r.action == "removed" or tuple(r)[4:] == new
+    assert len({r.action for r in rows}) > 1
+    again = publish.refresh_dashboard(spark, sf001, site, store).collect()
+    assert {r.action for r in again} == {"same"} and len(again) == len(after)
