@@ -3,8 +3,8 @@
 Documents follow each other in ascending order of their id, each closed by an
 end token, as one stream of token ids. The stream is cut into sequences of
 equal length and written as Arrow IPC files whose record batches hold two
-fixed-size-list columns: ``tokens``, and ``mask``, which is true for real
-tokens and false for the padding at a file's end. A memory-mapped file gives
+fixed-size-list columns: ``tokens``, and ``mask``, a bit per token, 1 for real
+tokens and 0 for the padding at a file's end. A memory-mapped file gives
 any sequence, or any stretch of tokens, without copying or decoding
 (:class:`TokenFile`). Beside each file, an index file says where each document
 lies. Every file starts a new sequence, so tasks write files independently.
@@ -43,7 +43,7 @@ class _Writer:
     def __init__(self, sink: pa.NativeFile, length: int, dtype: np.dtype) -> None:
         self.length, self.dtype = length, dtype
         self.schema = pa.schema([("tokens", pa.list_(pa.from_numpy_dtype(dtype), length)),
-                                 ("mask", pa.list_(pa.uint8(), length))])
+                                 ("mask", pa.list_(pa.uint8(), -(-length // 8)))])
         self.file = pa.ipc.new_file(sink, self.schema)
         self.waiting: list[np.ndarray] = []
         self.held = self.total = 0
@@ -61,10 +61,10 @@ class _Writer:
             self.waiting, self.held = [ids[full:]], len(ids) - full
 
     def _batch(self, ids: np.ndarray, real: int) -> None:
-        mask = pa.array((np.arange(len(ids)) < real).astype("u1"))
+        mask = np.packbits((np.arange(len(ids)) < real).reshape(-1, self.length), axis=1, bitorder="little")
         self.file.write_batch(pa.record_batch([
             pa.FixedSizeListArray.from_arrays(pa.array(ids), self.length),
-            pa.FixedSizeListArray.from_arrays(mask, self.length)], schema=self.schema))
+            pa.FixedSizeListArray.from_arrays(pa.array(mask.ravel()), mask.shape[1])], schema=self.schema))
 
     def close(self) -> None:
         if self.held:
@@ -83,7 +83,11 @@ class TokenFile:
         self.length = self.file.schema.field("tokens").type.list_size
 
     def sequence(self, number: int) -> tuple[np.ndarray, np.ndarray]:
-        """Tokens of one sequence, and its mask with 1 for each real one; both are views of the file."""
+        """Tokens of one sequence, and its mask; both are views of the file.
+
+        The mask has a bit for each token, 1 if it is real, the first token in the lowest bit
+        (``np.unpackbits(mask, count=length, bitorder="little")`` gives them one by one).
+        """
         batch = self.file.get_batch(number // BATCH)
         row = number % BATCH
         return batch["tokens"][row].values.to_numpy(), batch["mask"][row].values.to_numpy()

@@ -33,7 +33,9 @@ def test_sequences_and_masks(spark, tmp_path):
     row = files.collect()[0]
     file = token_files.TokenFile(row.path)
     ids, mask = map(np.concatenate, zip(*[file.sequence(i) for i in range(2)], strict=True))
-    assert row.n_tokens == 8 and mask.tolist() == [True] * 8 + [False] * 2 and ids[7] == 1
+    bits = np.unpackbits(mask.reshape(2, -1), axis=1, count=5, bitorder="little").ravel()
+    assert row.n_tokens == 8 and bits.tolist() == [1] * 8 + [0] * 2 and ids[7] == 1
+    assert not any(part.flags.owndata for part in file.sequence(0))  # views, not copies
     assert file.tokens(2, 8).tolist() == ids[2:8].tolist()
 
 
