@@ -80,6 +80,12 @@ STREET_SCHEMA = T.StructType([
     T.StructField("accuracy", T.DoubleType()),
 ])
 
+RECEIPT_SCHEMA = T.StructType([
+    T.StructField("upload_id", T.LongType()),
+    T.StructField("n_lines", T.LongType()),
+    T.StructField("announced_at", T.TimestampType()),
+])
+
 SCHEMAS = {
     "gps_fixes": FIX_SCHEMA,
     "log_lines": LOG_LINE_SCHEMA,
@@ -87,6 +93,7 @@ SCHEMAS = {
     "athletes": ATHLETE_SCHEMA,
     "activity_labels": LABEL_SCHEMA,
     "street_fixes": STREET_SCHEMA,
+    "upload_receipts": RECEIPT_SCHEMA,
 }
 
 
@@ -125,3 +132,7 @@ def activity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def street_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "street_fixes")
+
+
+def upload_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "upload_receipts")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from stridekit.sources.tables import FIX_SCHEMA, LABEL_SCHEMA, LOG_LINE_SCHEMA
+from stridekit.sources.tables import FIX_SCHEMA, LABEL_SCHEMA, LOG_LINE_SCHEMA, RECEIPT_SCHEMA
 
 BATCH = "batch_id"
 #: Received rows are kept in this many parts by athlete, so that a batch rereads only the parts it touches.
@@ -35,6 +35,10 @@ def line_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1)
     return parquet_stream(spark, path, LOG_LINE_SCHEMA, max_files_per_trigger)
 
 
+def receipt_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+    return parquet_stream(spark, path, RECEIPT_SCHEMA, max_files_per_trigger)
+
+
 def batch_path(root: str, name: str, batch_id: int) -> str:
     """Folder of one micro-batch's output for table ``name``."""
     return os.path.join(root, name, f"{BATCH}={batch_id}")
