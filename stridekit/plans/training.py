@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridekit.operators import company, labels, private_map, smoothing, thinning, training_load
+from stridekit.operators import path_network as paths
+from stridekit.operators import shared_stretches as stretches
 from stridekit.operators.points import merged_points
 from stridekit.plans.tracks import KEYS, split_sessions_by_gap, track_dates, write_table
 from stridekit.session import work_path
@@ -74,3 +76,15 @@ def logging_interval_effect(spark: SparkSession, data_dir: str, intervals_sec: S
     """How logging positions less often would change each track's distance, top speed and climb."""
     points = merged_points(tables.fixes(spark, data_dir), tables.zones(spark, data_dir), KEYS, default_tz)
     return thinning.logging_interval_effect(points, intervals_sec, KEYS)
+
+
+def path_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the network of streets and paths that athletes use, and each run's route through it; return the network."""
+    network, routes = paths.path_network(tables.street_fixes(spark, data_dir))
+    write_table(routes, spark, "run_routes", [])
+    return write_table(network, spark, "path_network", [])
+
+
+def shared_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of street that several athletes ran in the same direction, with each one's best time and rank."""
+    return stretches.shared_stretches(tables.street_fixes(spark, data_dir))
