@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
@@ -23,6 +24,14 @@ def parquet_stream(spark: SparkSession, path: str, schema: StructType, max_files
             .parquet(path))
 
 
+def files_per_batch(spark: SparkSession, path: str, batches: int = 8) -> int:
+    """How many files a batch takes so that the Parquet files in ``path`` make about ``batches`` batches.
+
+    Every batch has a fixed cost, so a backlog of many files is better read in few large ones.
+    """
+    return max(1, math.ceil(len(spark.read.schema("x int").parquet(path).inputFiles()) / batches))
+
+
 def fix_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
     return parquet_stream(spark, path, FIX_SCHEMA, max_files_per_trigger)
 
@@ -49,6 +58,17 @@ def write_batch(df: DataFrame, root: str, name: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, name, batch_id))
 
 
+def written_batch(df: DataFrame, root: str, name: str, batch_id: int) -> DataFrame:
+    """Write one micro-batch's rows of table ``name`` and read them back, so that they are computed once."""
+    write_batch(df, root, name, batch_id)
+    return df.sparkSession.read.schema(df.schema).parquet(batch_path(root, name, batch_id))
+
+
+def week_of(ts: Column) -> Column:
+    """Number of the week (UTC) of an instant; received rows kept by week are read only where needed."""
+    return F.floor(F.unix_seconds(ts) / (7 * 86400)).cast("int")
+
+
 def append_received(rows: DataFrame, root: str, name: str, batch_id: int, schema: StructType) -> DataFrame:
     """Keep a micro-batch's rows and return all rows received so far in the parts that it touches.
 

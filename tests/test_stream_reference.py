@@ -96,3 +96,11 @@ def test_upload_ingest_survives_a_stop_in_a_batch(spark, sf001, monkeypatch):
     def rows(df):
         return sorted(rows_of([r.asDict() for r in df.collect()], want.columns), key=str)
     assert rows(got) == rows(want) != []
+
+
+def test_many_waiting_files_make_few_batches(spark, tmp_path):
+    spark.range(40).selectExpr("id AS athlete_id", "timestamp_seconds(id) AS time", "1D AS lat", "2D AS lon").repartition(20).write.parquet(f"{tmp_path}/in")
+    batches = []
+    stream = common.fix_stream(spark, f"{tmp_path}/in", common.files_per_batch(spark, f"{tmp_path}/in", 4))
+    common.run_available(stream.writeStream.foreachBatch(lambda batch, _: batches.append(batch.count())), f"{tmp_path}/ckpt")
+    assert len(batches) == 4 and sum(batches) == 40
