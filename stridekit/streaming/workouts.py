@@ -10,7 +10,7 @@ writes under its own number, so a repeated batch changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,7 +18,7 @@ from stridekit.functions.geodesy import vincenty_distance_m
 from stridekit.functions.timefn import round_to_seconds, seconds_between
 from stridekit.functions.units import MILES_PER_METRE
 from stridekit.operators.points import merge_simultaneous_fixes
-from stridekit.streaming.common import BATCH, batch_path, read_log, run_available, write_batch
+from stridekit.streaming.common import BATCH, batch_path, read_log, run_available, week_of, write_batch, written_batch
 
 KEYS = ["athlete_id"]
 WORKOUT_KEY = [*KEYS, "session_start"]
@@ -27,10 +27,6 @@ WORKOUTS = (T.StructType().add("athlete_id", "long").add("session_start", "times
             .add("runtime_sec", "long").add("distance_mi", "double").add("current", "boolean"))
 
 
-def _week(ts: Column) -> Column:
-    return F.floor(F.unix_seconds(ts) / (7 * 86400)).cast("int")
-
-
 def joined_spans(spans: DataFrame, gap_sec: int) -> DataFrame:
     """Spans of time (athlete_id, start, end) with all that lie at most ``gap_sec`` apart made one."""
     order = Window.partitionBy(*KEYS).orderBy("start", "end")
@@ -58,7 +54,7 @@ def run_live_workouts(stream: DataFrame, root: str, checkpoint: str, gap_sec: in
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ts = round_to_seconds(F.col("time"))
-        arrived = batch.select(*KEYS, ts.alias("ts"), "lat", "lon", _week(ts).alias("week"))
+        arrived = batch.select(*KEYS, ts.alias("ts"), "lat", "lon", week_of(ts).alias("week"))
         arrived.hint("rebalance", "week").write.mode("overwrite").partitionBy("week").parquet(batch_path(root, "positions", batch_id))
         write_batch(batch.agg(F.max(F.when(F.col("time") <= F.col("uploaded_at"), F.col("time"))).alias("time")), root, "clock", batch_id)
         positions = read_log(spark, root, "positions", POSITIONS, upto=batch_id)
@@ -66,15 +62,16 @@ def run_live_workouts(stream: DataFrame, root: str, checkpoint: str, gap_sec: in
         # Within a slice of time no two points are more than a gap apart; that leaves few spans for each athlete.
         width = max(1, min(gap_sec, 900))
         spans = joined_spans(positions.where(F.col(BATCH) == batch_id).groupBy(*KEYS, F.floor(F.unix_seconds("ts") / width))
-                             .agg(F.min("ts").alias("start"), F.max("ts").alias("end")).select(*KEYS, "start", "end"), gap_sec).persist()
+                             .agg(F.min("ts").alias("start"), F.max("ts").alias("end")).select(*KEYS, "start", "end"), gap_sec)
+        spans = written_batch(spans, root, "spans", batch_id)
         touched = _known_workouts(spark, root, batch_id - 1).join(spans, KEYS).where(
             (seconds_between(F.col("start"), F.col("session_end")) <= gap_sec)
             & (seconds_between(F.col("session_start"), F.col("end")) <= gap_sec)).select(*WORKOUT_KEY, "session_end").distinct()
-        write_batch(touched, root, "touched", batch_id)
-        touched = read_log(spark, root, "touched").where(F.col(BATCH) == batch_id).drop(BATCH)
+        touched = written_batch(touched, root, "touched", batch_id)
         whole = joined_spans(spans.union(touched), gap_sec).withColumnsRenamed({"start": "session_start", "end": "session_end"})
 
-        weeks = whole.withColumn("week", F.explode(F.sequence(_week(F.col("session_start")), _week(F.col("session_end"))))).persist()
+        weeks = whole.withColumn("week", F.explode(F.sequence(week_of(F.col("session_start")), week_of(F.col("session_end")))))
+        weeks = written_batch(weeks, root, "weeks", batch_id)
         needed = [r.week for r in weeks.select("week").distinct().collect()]  # calendar weeks, which prune the folders that are read
         inside = (positions.where(F.col("week").isin(needed)).join(weeks, [*KEYS, "week"])
                   .where(F.col("ts").between(F.col("session_start"), F.col("session_end"))))
@@ -89,8 +86,6 @@ def run_live_workouts(stream: DataFrame, root: str, checkpoint: str, gap_sec: in
         # What a workout was before is taken back; one with the same start is simply followed by its new entry.
         taken_back = touched.withColumn("current", F.lit(False))
         write_batch(workouts.unionByName(taken_back, allowMissingColumns=True), root, "workouts", batch_id)
-        spans.unpersist()
-        weeks.unpersist()
 
     return run_available(stream.writeStream.foreachBatch(sink), checkpoint)
 
