@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stridekit.operators import points as P
 from stridekit.operators import rollups as U
@@ -19,10 +20,17 @@ from stridekit.operators import zones as Z
 from stridekit.functions.timefn import local_date, round_to_seconds
 from stridekit.sources import fix_store, log_lines
 from stridekit.sources.tables import FIX_COLUMNS, FIX_SCHEMA, LOG_LINE_SCHEMA
-from stridekit.streaming.common import BATCH, append_received, latest_per_key, read_log, run_available, state_on_disk, write_batch
+from stridekit.streaming.common import (BATCH, append_received, batch_path, latest_per_key, read_log, run_available, state_on_disk, week_of,
+                                        write_batch, written_batch)
 
 KEYS = ["athlete_id"]
+TRACK = ["athlete_id", "track_date"]
 FILE_KEYS = ["athlete_id", "source_file"]
+#: What track totals need of a fix, kept by week, and each athlete's earliest positioned fix.
+RECEIVED = T.StructType([*[f for f in FIX_SCHEMA.fields if f.name in ("athlete_id", "time", "lat", "lon", "elevation", "accuracy", "speed")],
+                         T.StructField("week", T.IntegerType())])
+ANCHORS = T.StructType([f for f in FIX_SCHEMA.fields if f.name in ("athlete_id", "time", "lat", "lon")])
+TOUCHED = T.StructType().add("athlete_id", "long").add("track_date", "date")
 
 
 # ----------------------------------------------------------------- dedupe
@@ -115,41 +123,67 @@ def run_track_totals(stream: DataFrame, zones: DataFrame, root: str, checkpoint:
                      max_delay_hours: float | None = None, default_tz: str = "UTC"):
     """Keep per-track totals current as fixes arrive, late ones included.
 
-    Each micro-batch appends its fixes to the received log, then recomputes
-    the tracks of the athletes it touched from everything received so far -
-    a late fix or an earlier positioned fix (which can move an athlete's zone
-    and with it the track dates) is therefore reflected, and tracks that no
-    longer exist disappear. With ``max_delay_hours``, late fixes go to a side
-    table instead and never count.
+    Fixes are kept by week. Each micro-batch recomputes the tracks that it adds
+    fixes to, from the weeks that they lie in. An earlier positioned fix can
+    change an athlete's zone and with it the track dates; then all tracks of that
+    athlete are recomputed, and those that no longer exist are taken back. With
+    ``max_delay_hours``, late fixes go to a side table instead and never count.
     """
+    ts = round_to_seconds(F.col("time"))
+
+    def dated(fixes: DataFrame, tz: str) -> DataFrame:
+        return fixes.withColumn("track_date", local_date(ts, F.col(tz)))
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*FIX_COLUMNS)
         if max_delay_hours is not None:
             write_batch(rows.where(late_flag(max_delay_hours)), root, "late_fixes", batch_id)
             rows = rows.where(~late_flag(max_delay_hours))
-        received = append_received(rows, root, "fixes", batch_id, FIX_SCHEMA)
-        touched = received.where(F.col(BATCH) == batch_id).select("athlete_id").distinct()
-        theirs = received.drop(BATCH).join(touched, KEYS, "left_semi")
-        totals = S.session_totals(P.build_point_table(theirs, zones, KEYS, default_tz), KEYS)
-        write_batch(totals, root, "totals", batch_id)
-        write_batch(touched, root, "touched", batch_id)
+        (rows.select(*RECEIVED.names[:-1], week_of(ts).alias("week")).hint("rebalance", "week")
+         .write.mode("overwrite").partitionBy("week").parquet(batch_path(root, "fixes", batch_id)))
+        received = read_log(batch.sparkSession, root, "fixes", RECEIVED, upto=batch_id)
+        arrived = received.where(F.col(BATCH) == batch_id)
+
+        write_batch(Z.athlete_anchor(arrived, KEYS), root, "anchors", batch_id)
+        anchors = read_log(batch.sparkSession, root, "anchors", ANCHORS, upto=batch_id)
+        zone = Z.athlete_zone(anchors, zones, default_tz, KEYS).select(*KEYS, "tz")
+        before = Z.athlete_zone(anchors.where(F.col(BATCH) < batch_id), zones, default_tz, KEYS).select(*KEYS, F.col("tz").alias("old_tz"))
+        zone = written_batch(zone.join(before, KEYS, "left"), root, "zones", batch_id)
+        moved = zone.where(F.col("old_tz") != F.col("tz"))
+        any_moved = not moved.isEmpty()
+
+        touched = dated(arrived.join(zone, KEYS), "tz").select(*TRACK)
+        if any_moved:
+            theirs = received.join(moved, KEYS)
+            touched = touched.union(dated(theirs, "tz").select(*TRACK)).union(dated(theirs, "old_tz").select(*TRACK))
+        write_batch(touched.distinct(), root, "touched", batch_id)
+        touched = read_log(batch.sparkSession, root, "touched", TOUCHED).where(F.col(BATCH) == batch_id).drop(BATCH)
+
+        # A local date lies within a day of the same date in UTC. The driver sees week numbers only.
+        near = F.explode(F.array(*[F.floor((F.unix_date("track_date") + days) / 7).cast("int") for days in (-1, 0, 1)]))
+        weeks = [r.week for r in touched.select(near.alias("week")).distinct().collect() if r.week is not None]
+        same_track = [F.col(f"f.{c}").eqNullSafe(F.col(f"t.{c}")) for c in TRACK]
+        whole = (dated(received.where(F.col("week").isin(weeks) | F.col("week").isNull()).join(zone, KEYS), "tz").alias("f")
+                 .join(touched.alias("t"), same_track, "left_semi"))
+        totals = S.session_totals(P.build_point_table(whole.select(*RECEIVED.names[:-1]), zones, KEYS, default_tz, zone_table=zone.select(*KEYS, "tz")), KEYS)
+        gone = touched.select(*TRACK, F.lit(False).alias("current"))
+        write_batch(totals.withColumn("current", F.lit(True)).unionByName(gone, allowMissingColumns=True), root, "totals", batch_id)
 
     return run_available(stream.writeStream.foreachBatch(sink), checkpoint)
 
 
 def read_track_totals(spark, root: str) -> DataFrame:
-    """Current totals: for each athlete, the tracks of the latest batch that recomputed it."""
-    touched = read_log(spark, root, "touched")
-    newest = touched.groupBy(*KEYS).agg(F.max(BATCH).alias(BATCH))
-    totals = read_log(spark, root, "totals")
-    return totals.join(newest, [*KEYS, BATCH], "left_semi").drop(BATCH)
+    """Current totals: each track as the latest batch that touched it left it, unless it was taken back."""
+    log = read_log(spark, root, "totals")
+    values = F.struct("total_distance_mi", "total_runtime_sec", "n_points", "current")
+    latest = log.groupBy(*TRACK).agg(F.max_by(values, F.struct(BATCH, "current")).alias("t"))
+    return latest.where("t.current").select(*TRACK, "t.*").drop("current")
 
 
 def read_on_time_totals(spark, root: str, zones: DataFrame, default_tz: str = "UTC") -> DataFrame:
     """Current totals of on-time fixes, with ``n_late``: late fixes falling on each track's date."""
     totals = read_track_totals(spark, root)
-    received = read_log(spark, root, "fixes", FIX_SCHEMA).drop(BATCH)
-    zone = Z.athlete_zone(received, zones, default_tz, KEYS).select(*KEYS, "tz")
+    zone = Z.athlete_zone(read_log(spark, root, "anchors", ANCHORS), zones, default_tz, KEYS).select(*KEYS, "tz")
     late = read_log(spark, root, "late_fixes", FIX_SCHEMA)
     if late is None:
         return totals.withColumn("n_late", F.lit(0).cast("long"))

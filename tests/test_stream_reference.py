@@ -104,3 +104,19 @@ def test_many_waiting_files_make_few_batches(spark, tmp_path):
     stream = common.fix_stream(spark, f"{tmp_path}/in", common.files_per_batch(spark, f"{tmp_path}/in", 4))
     common.run_available(stream.writeStream.foreachBatch(lambda batch, _: batches.append(batch.count())), f"{tmp_path}/ckpt")
     assert len(batches) == 4 and sum(batches) == 40
+
+
+def test_a_batch_recomputes_only_the_tracks_it_changes(spark, tmp_path):
+    """Three uploads made up for the test: two days, one more fix on the second, then an earlier fix in another zone."""
+    zones = spark.createDataFrame([(1, "Pacific/Auckland", -50.0, -30.0, 160.0, 179.0, None)], tables.ZONE_SCHEMA)
+    root, staged = f"{tmp_path}/totals", f"{tmp_path}/in"
+    uploads = [[("2024-01-01 15:00:00", 1.0), ("2024-01-03 15:00:00", 1.0)], [("2024-01-03 15:10:00", 1.0)], [("2023-12-01 15:00:00", -40.0)]]
+    touched = []
+    for upload in uploads:
+        rows = spark.createDataFrame([(7, time, lat, 170.0) for time, lat in upload], "athlete_id long, time string, lat double, lon double")
+        rows.withColumn("time", rows.time.cast("timestamp")).coalesce(1).write.mode("append").parquet(staged)
+        J.run_track_totals(common.fix_stream(spark, staged), zones, root, f"{root}/_ckpt")
+        touched.append(spark.read.parquet(common.batch_path(root, "touched", len(touched))).count())
+    assert touched == [2, 1, 6]
+    got = sorted((str(r.track_date), r.n_points) for r in J.read_track_totals(spark, root).collect())
+    assert got == [("2023-12-02", 1), ("2024-01-02", 1), ("2024-01-04", 2)]
