@@ -15,6 +15,7 @@ stored without their track number, which is counted when they are read.
 from __future__ import annotations
 
 import hashlib
+import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ from stridekit.streaming.common import BATCH, latest_per_key, read_log, write_ba
 KEYS = ["athlete_id"]
 TRACK = ["athlete_id", "track_date"]
 FILE_KEYS = ["athlete_id", "source_file"]
+#: A run applies its backlog of uploads in at most this many batches.
+BACKLOG_BATCHES = 2
 
 
 def _last_batch(spark: SparkSession, root: str, table: str) -> int:
@@ -111,13 +114,15 @@ def _affected_tracks(before: DataFrame, after: DataFrame, zones: DataFrame, file
 
 def refresh(spark: SparkSession, base_fixes: DataFrame, zones: DataFrame, lines: DataFrame, root: str,
             batch_uploads: int = 1000, stop_after: int | None = None, default_tz: str = "UTC") -> int:
-    """Apply all waiting uploads, ``batch_uploads`` at a time, resuming after the last finished batch.
+    """Apply all waiting uploads in batches, resuming after the last finished one.
 
+    A batch takes ``batch_uploads`` uploads, or a share of the backlog if that is more: each one reads all
+    stored fixes of the athletes it touches, so their number must not grow with the backlog (:data:`BACKLOG_BATCHES`).
     Batch 0 builds the points of the stored fixes. ``stop_after`` stops once that
     batch is finished (to pause a long run). Returns the number of the last
     finished batch; without new uploads nothing is written.
     """
-    done = finished_batches(spark, root)
+    done, size = finished_batches(spark, root), None
     while stop_after is None or done < stop_after:
         k = done + 1
         if k == 0:
@@ -126,7 +131,9 @@ def refresh(spark: SparkSession, base_fixes: DataFrame, zones: DataFrame, lines:
             write_batch(read_log(spark, root, "points", upto=0).select(*TRACK).distinct(), root, "touched", 0)
         else:
             if _last_batch(spark, root, "uploads") < k:
-                waiting = waiting_uploads(spark, root, lines, done).orderBy("uploaded_at", "upload_id").limit(batch_uploads)
+                waiting = waiting_uploads(spark, root, lines, done)
+                size = size or max(batch_uploads, math.ceil(waiting.count() / BACKLOG_BATCHES))
+                waiting = waiting.orderBy("uploaded_at", "upload_id").limit(size)
                 if waiting.isEmpty():
                     return done
                 write_batch(waiting, root, "uploads", k)

@@ -70,3 +70,10 @@ def test_state_is_named_for_what_the_tables_hold(spark, sf001):
     fixes = tables.fixes(spark, sf001)
     assert refresh.table_digest(fixes) == refresh.table_digest(fixes.repartition(5))
     assert refresh.table_digest(fixes) != refresh.table_digest(fixes.withColumn("lat", F.col("lat") + 1e-9))
+
+
+def test_a_backlog_takes_few_batches(spark, sf001):
+    fixes, zones, lines = (tables.fixes(spark, sf001), tables.zones(spark, sf001), tables.log_lines(spark, sf001))
+    root = tempfile.mkdtemp(prefix="refresh-")
+    assert refresh.refresh(spark, fixes, zones, lines, root, batch_uploads=1) == refresh.BACKLOG_BATCHES
+    _same(_rows(refresh.current_points(spark, root)), _full(spark, fixes, zones, lines))
