@@ -57,6 +57,21 @@ def test_fix_dedupe_survives_restart(spark, sf001):
     compare(spark.read.parquet(sink), duck(sf001), R.DISTINCT_FIX_ROWS_SQL, ALL_FIX_COLUMNS)
 
 
+def test_a_new_stream_has_few_parts_of_state(spark, sf001):
+    staged = _stage(tables.fixes(spark, sf001), "uploaded_at", n=2)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        for run in (J.run_fix_dedupe, J.run_latest_position):
+            root = tempfile.mkdtemp(prefix="state-")
+            run(common.fix_stream(spark, staged), os.path.join(root, "out"), os.path.join(root, "ckpt"))
+            parts = [p for p in os.listdir(os.path.join(root, "ckpt", "state", "0")) if p.isdigit()]
+            assert 1 <= len(parts) <= 2 * spark.sparkContext.defaultParallelism
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 class Stopped(Exception):
     """Stands for a failure in the middle of a batch, made up for the test."""
 
