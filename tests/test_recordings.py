@@ -92,3 +92,19 @@ def test_the_store_is_merged_in_place(spark, sf001, tmp_path):
     after = fix_store._current_parts(spark, path)
     assert sum(before[p] != after[p] for p in before) == 1
     assert fix_store.read_fix_store(spark, path).where("uploaded_at > '2029-01-01'").count() == 1
+
+
+def test_previous_points_come_with_the_point_table(spark):
+    """Three fixes made up for the test; comparing them with their neighbours takes no shuffle of the measured points."""
+    rows = [(1, ts(f"2024-03-01T10:00:0{i}Z"), 1.0 + i / 1e4, 2.0) for i in range(3)]
+    fixes = spark.createDataFrame(rows, "athlete_id long, time timestamp, lat double, lon double")
+    fixes = fixes.selectExpr("*", "1D AS accuracy", "2D AS elevation", "3D AS speed")
+    points = P.build_point_table(fixes, pacific(spark), extra=["next_ts", *learning.PREVIOUS])
+    found = learning.glitch_candidates(points)
+
+    def shuffles(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    assert shuffles(found) == shuffles(points) > 0
+    without = learning.glitch_candidates(points.drop(*learning.PREVIOUS))
+    assert sorted(map(tuple, found.select(*without.columns).collect()), key=str) == sorted(map(tuple, without.collect()), key=str)
+    assert sorted((r.ts.second, r.prev_ts and r.prev_ts.second) for r in found.collect()) == [(0, None), (1, 0), (2, 1)]
