@@ -12,15 +12,22 @@ from stridekit.operators import privacy
 from stridekit.operators import reports as R
 from stridekit.operators import sessions as S
 from stridekit.plans.ingest import quarantine_log_lines, upsert_fix_store
-from stridekit.plans.tracks import KEYS, write_table
+from stridekit.plans.tracks import KEYS, write_table, written_zones
 from stridekit.session import work_path
 from stridekit.sources import gpx, releases, tables
 
 
 def _dashboard_tables(fixes: DataFrame, zones: DataFrame, default_tz: str) -> dict[str, DataFrame]:
-    """The dashboard's tables of all tracks, from one written point table."""
-    built = P.build_point_table(fixes, zones, KEYS, default_tz, extra=["next_elevation_ft"])
-    points = write_table(built, fixes.sparkSession, "points", ["track_date"])
+    """The dashboard's tables of all tracks, from one written point table.
+
+    All of it is read each time, so the points are written as they lie, without a shuffle into folders by date.
+    """
+    spark = fixes.sparkSession
+    built = P.build_point_table(fixes, zones, KEYS, default_tz, extra=["next_elevation_ft"],
+                                zone_table=written_zones(fixes, zones, default_tz))
+    path = work_path(spark, "points")
+    built.write.parquet(path)
+    points = spark.read.schema(built.schema).parquet(path)
     tracks = points.groupBy(*KEYS, "track_date").agg(F.max("track_id").alias("track_id"), F.count("*").alias("n_points"))
     statistics = R.session_report(S.session_summary(points, KEYS), KEYS)
     latest = F.max("track_date").over(Window.partitionBy(*KEYS))

@@ -93,6 +93,14 @@ def test_dashboard_release(spark, sf001, tmp_path):
     assert releases.read_release(spark, path)["calendar"].count() == 7
 
 
+def test_dashboard_points_are_written_as_they_lie(spark, sf001):
+    built = publish._dashboard_tables(tables.fixes(spark, sf001), tables.zones(spark, sf001), "UTC")
+    files = built["route"].inputFiles()
+    assert files and not any("track_date=" in f for f in files)
+    zone = tracks.written_zones(tables.fixes(spark, sf001), tables.zones(spark, sf001))
+    assert sorted(map(tuple, zone.collect())) == sorted((r.athlete_id, r.tz) for r in tracks.athlete_zone(spark, sf001).collect())
+
+
 def test_refresh_tells_what_looks_different(spark, sf001, tmp_path):
     keys, site, store = ["athlete_id", "track_date"], str(tmp_path / "site"), str(tmp_path / "store")
     rows = publish.refresh_dashboard(spark, sf001, site, store).collect()
