@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
 from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,16 +47,15 @@ def write_gpx_files(documents: DataFrame, folder: str, keys: Keys = DEFAULT_KEYS
     """
     names = track_keys(keys)
 
-    def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(place: str, text: str) -> str:
         files, base = fs.FileSystem.from_uri(re.sub(r"^file:/+", "/", folder))
-        for frame in frames:
-            for place, text in zip(frame["path"], frame["gpx"], strict=True):
-                files.create_dir(f"{base}/{place.rpartition('/')[0]}", recursive=True)
-                draft = f"{base}/{place}.{uuid.uuid4().hex}.draft"
-                with files.open_output_stream(draft) as out:
-                    out.write(text.encode())
-                files.move(draft, f"{base}/{place}")
-            yield frame.drop(columns="gpx").assign(path=folder + "/" + frame["path"])
-
-    rows = documents.select(*names, F.concat(F.concat_ws("/", *names), F.lit(".gpx")).alias("path"), "gpx")
-    return rows.mapInPandas(write, rows.drop("gpx").schema)
+        files.create_dir(f"{base}/{place.rpartition('/')[0]}", recursive=True)
+        draft = f"{base}/{place}.{uuid.uuid4().hex}.draft"
+        with files.open_output_stream(draft) as out:
+            out.write(text.encode())
+        files.move(draft, f"{base}/{place}")
+        return f"{folder}/{place}"
+
+    # Without Arrow, Python gets a hundred documents at a time, not ten thousand.
+    written = F.udf(write, "string", useArrow=False)
+    return documents.select(*names, written(F.concat(F.concat_ws("/", *names), F.lit(".gpx")), "gpx").alias("path"))

@@ -46,6 +46,14 @@ def test_every_track_has_its_file(spark, sf001, tmp_path):
         assert len(segments) == r.n_segments and sum(map(len, segments)) == r.n_points
 
 
+def test_few_documents_are_in_python_at_once(spark, tmp_path):
+    documents = spark.range(2).selectExpr("id AS athlete_id", "DATE'2024-03-01' AS track_date", "concat('made up ', id) AS gpx")
+    written = gpx.write_gpx_files(documents, str(tmp_path))
+    plan = written._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "Arrow" not in plan and "Pandas" not in plan
+    assert {open(r.path).read() for r in written.collect()} == {"made up 0", "made up 1"}
+
+
 def test_thinned_tracks(spark, sf001):
     points = tracks.point_table(spark, sf001).orderBy("ts")
     got = {tuple(r)[:3]: tuple(r)[3:] for r in thinning.logging_interval_effect(points).collect()}
