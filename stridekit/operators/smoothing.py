@@ -10,7 +10,7 @@ solved at once as the banded linear system of a smoothing spline.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -22,6 +22,8 @@ from stridekit.operators.quality import validate_fixes
 
 #: Accuracy in metres taken for a point without one, and the least that is believed.
 UNKNOWN_ACCURACY_M, BEST_ACCURACY_M = 50.0, 1.0
+#: So many ends of phases are judged together.
+BLOCK = 16
 
 
 def smooth_path(seconds: np.ndarray, values: np.ndarray, noise: np.ndarray, drift: float) -> np.ndarray:
@@ -88,16 +90,24 @@ def smooth_workouts(points: DataFrame, keys: Keys = DEFAULT_KEYS, gap_sec: int =
     keys = list(keys)
     parts = assign_sessions(points, keys, gap_sec).select(*keys, "session_start", "ts", "lat", "lon", "accuracy")
 
-    def smooth(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values("ts")
-        seconds = (frame["ts"] - frame["ts"].iloc[0]).dt.total_seconds().to_numpy()
-        noise = frame["accuracy"].fillna(UNKNOWN_ACCURACY_M).clip(lower=BEST_ACCURACY_M).to_numpy("float64")
-        path = smooth_path(seconds, frame["lat"].to_numpy() + 1j * short_way(frame["lon"].to_numpy()), noise, drift)
+    def smooth(workout: pa.Table) -> pa.Table:
+        workout = workout.sort_by("ts")
+        accuracy = workout["accuracy"].to_numpy()
+        noise = np.maximum(np.where(np.isnan(accuracy), UNKNOWN_ACCURACY_M, accuracy), BEST_ACCURACY_M)
+        path = smooth_path(_elapsed(workout["ts"]), workout["lat"].to_numpy() + 1j * short_way(workout["lon"].to_numpy()), noise, drift)
         lon = (path.imag + 180.0) % 360.0 - 180.0
         # Where nothing was moved over 180 degrees, the value stays free of the wrap's rounding.
-        return frame.assign(lat=path.real, lon=np.where(np.abs(path.imag) < 180.0, path.imag, lon)).drop(columns="accuracy")
+        moved = {"lat": path.real, "lon": np.where(np.abs(path.imag) < 180.0, path.imag, lon)}
+        kept = workout.drop_columns("accuracy")
+        return pa.table([pa.array(moved[c], from_pandas=True) if c in moved else kept[c] for c in kept.column_names], kept.column_names)
 
-    return parts.groupBy(*keys, "session_start").applyInPandas(smooth, parts.drop("accuracy").schema)
+    return parts.groupBy(*keys, "session_start").applyInArrow(smooth, parts.drop("accuracy").schema)
+
+
+def _elapsed(ts: pa.ChunkedArray) -> np.ndarray:
+    """Seconds since the first of the instants."""
+    micros = ts.cast(pa.int64()).to_numpy()
+    return (micros - micros[0]) / 1e6
 
 
 def steady_phases(seconds: np.ndarray, distance: np.ndarray, penalty: float) -> list[int]:
@@ -106,22 +116,50 @@ def steady_phases(seconds: np.ndarray, distance: np.ndarray, penalty: float) ->
     Minimises the sum of seconds x (speed - speed of the phase)^2 plus ``penalty``
     for each phase. Dynamic programming over the last phase's start; a start is
     given up once it can't lead to the best division any more, which keeps the
-    result exact.
+    result exact. Ends are taken in blocks: what phases from earlier starts cost is
+    worked out for a whole block at once.
     """
     time = np.concatenate([[0.0], np.cumsum(seconds)])
     way = np.concatenate([[0.0], np.cumsum(distance)])
     uneven = np.concatenate([[0.0], np.cumsum(distance ** 2 / seconds)])
+
+    def spread(ends: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Unevenness of the phase from each start (column) to each end (row)."""
+        to = ends[:, None]
+        return np.maximum(uneven[to] - uneven[starts] - (way[to] - way[starts]) ** 2 / (time[to] - time[starts]), 0.0)
+
+    def limit(cost):
+        """Costs up to this one count as equal."""
+        return cost + 1e-9 * (1.0 + abs(cost))
+
     best, phases, came = np.zeros(len(time)), np.zeros(len(time), dtype=np.int64), np.zeros(len(time), dtype=np.int64)
     best[0] = -penalty
     starts = np.zeros(1, dtype=np.int64)
-    for end in range(1, len(time)):
-        spread = uneven[end] - uneven[starts] - (way[end] - way[starts]) ** 2 / (time[end] - time[starts])
-        cost = best[starts] + np.maximum(spread, 0.0)
-        least = cost.min()
-        ties = starts[cost <= least + 1e-9 * (1.0 + abs(least))]
-        came[end] = ties[phases[ties].argmin()]
-        best[end], phases[end] = least + penalty, phases[came[end]] + 1
-        starts = np.append(starts[cost <= best[end]], end)
+    for first in range(1, len(time), BLOCK):
+        ends = np.arange(first, min(first + BLOCK, len(time)))
+        cost = best[starts] + spread(ends, starts)
+        lowest = cost.min(axis=1)
+        near = cost <= limit(lowest)[:, None]
+        alone, nearest = (np.count_nonzero(near, axis=1) == 1).tolist(), starts[near.argmax(axis=1)].tolist()
+        with np.errstate(divide="ignore", invalid="ignore"):  # only phases that end after their start are read
+            inner = spread(ends, ends).tolist()
+        fresh: list[float] = []
+        for k, outside in enumerate(lowest.tolist()):
+            inside = [b + s for b, s in zip(fresh, inner[k])]
+            least = min(outside, *inside) if inside else outside
+            most, ties = limit(least), []
+            if outside <= most:
+                if alone[k]:
+                    ties.append(nearest[k])
+                else:
+                    equal = starts[cost[k] <= most]
+                    ties.append(int(equal[phases[equal].argmin()]))
+            ties += [first + j for j, c in enumerate(inside) if c <= most]
+            came[first + k] = start = min(ties, key=phases.__getitem__) if len(ties) > 1 else ties[0]
+            phases[first + k] = phases[start] + 1
+            fresh.append(least + penalty)
+        best[ends] = fresh
+        starts = np.concatenate([starts[(cost <= best[ends][:, None]).all(axis=0)], ends])
     found, at = [], len(time) - 1
     while at:
         at = int(came[at])
@@ -140,20 +178,21 @@ def pace_intervals(smoothed: DataFrame, keys: Keys = DEFAULT_KEYS, penalty: floa
     schema = T.StructType([*[smoothed.schema[k] for k in keys], *T.StructType.fromDDL(
         "session_start timestamp, phase int, start_ts timestamp, end_ts timestamp, distance_mi double, speed_mph double")])
 
-    def divide(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values("ts")
-        lat, lon = frame["lat"].to_numpy(), frame["lon"].to_numpy()
+    def divide(workout: pa.Table) -> pa.Table:
+        workout = workout.sort_by("ts")
+        lat, lon = workout["lat"].to_numpy(), workout["lon"].to_numpy()
         miles = np.nan_to_num(vincenty_inverse(lat[:-1], lon[:-1], lat[1:], lon[1:])) * MILES_PER_METRE
-        seconds = frame["ts"].diff().dt.total_seconds().to_numpy()[1:]
+        seconds = np.diff(_elapsed(workout["ts"]))
         first = steady_phases(seconds, miles * 3600.0, penalty) if len(seconds) else []  # mph x s
         last = [*first[1:], len(seconds)] if first else []
-        ts = frame["ts"].to_numpy()
         way = np.array([miles[a:b].sum() for a, b in zip(first, last, strict=True)])
         hours = np.array([seconds[a:b].sum() / 3600.0 for a, b in zip(first, last, strict=True)])
-        out = pd.DataFrame({"phase": range(1, len(first) + 1), "start_ts": ts[first], "end_ts": ts[last], "distance_mi": way, "speed_mph": way / hours})
-        return out.assign(**{k: frame[k].iloc[0] for k in [*keys, "session_start"]})[schema.names]
+        found = {"phase": pa.array(range(1, len(first) + 1), pa.int32()), "start_ts": workout["ts"].take(pa.array(first, pa.int64())),
+                 "end_ts": workout["ts"].take(pa.array(last, pa.int64())), "distance_mi": way, "speed_mph": way / hours}
+        shared = workout.select([*keys, "session_start"]).take(pa.array([0] * len(first), pa.int64()))
+        return pa.table([found[c] if c in found else shared[c] for c in schema.names], schema.names)
 
-    return smoothed.groupBy(*keys, "session_start").applyInPandas(divide, schema)
+    return smoothed.groupBy(*keys, "session_start").applyInArrow(divide, schema)
 
 
 def valid_points(fixes: DataFrame, keys: Keys = DEFAULT_KEYS) -> DataFrame:

@@ -84,6 +84,12 @@ def test_pruned_search_finds_the_cheapest_phases(rows, penalty):
     assert cost == pytest.approx(least) and (len(found) == phases or cost < least + 1e-6)
 
 
+def test_phases_of_a_long_workout():
+    """Repeats of 300 steady segments, far longer than what is judged together, are found one by one."""
+    speed = np.repeat([3.0, 9.0, 6.0, 9.0, 3.0], 300)
+    assert smoothing.steady_phases(np.ones(1500), speed, 100.0) == [0, 300, 600, 900, 1200]
+
+
 def test_phases_cover_each_workout(spark, sf001):
     smoothed = training.smooth_track_positions(spark, sf001)
     assert smoothed.count() == smoothed.select("athlete_id", "ts").distinct().count() > 0
