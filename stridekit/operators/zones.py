incremental_point_refresh: read and shuffle the stored fixes less often

Symptom: A refresh read the stored fixes over and over: each batch went through all of them about eight times to look up upload times, time zones and changed tracks.
Evidence: Over 3.3 million fixes and two batches of uploads, 85.2 million rows were read. All fixes were shuffled by athlete only to learn their zone, and all points once more to number their tracks, so 870 MB were shuffled.
Fix: Batch 0 writes a table with one row per stored file, which answers upload times and zones. Changed tracks are found in one pass over the fixes, and zones and track numbers are written as small tables before the large ones are joined to them. States written earlier, without the file table, go on as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1839 -> 1741 s, shuffle 9.26 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 15.80 -> 9.22 GB, longest task 17 -> 27 s, peak JVM execution memory of a task 1174 -> 1174 MB; at 6 GB of input CPU 8277 -> 6509 s, shuffle 55.26 -> 21.71 GB, spill 1.82 -> 0.00 GB, read 94.57 -> 55.20 GB, longest task 88 -> 39 s, peak JVM execution memory of a task 941 -> 906 MB; with hot keys, at 1 GB of input CPU 1762 -> 1796 s, shuffle 9.50 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 16.17 -> 9.48 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 1208 -> 1174 MB.

@@ -116,14 +116,18 @@ def first_fix(fixes: DataFrame, keys: list[str] | tuple[str, ...] = ("athlete_id
     return first
 
 
+def earliest_position() -> Column:
+    """Aggregate: time, lat and lon of the earliest fix that has a position (ties: smaller lat, then lon); NULL if none has."""
+    positioned = F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    return F.min(F.when(positioned, F.struct("time", "lat", "lon")))
+
+
 def athlete_anchor(fixes: DataFrame, keys: list[str] | tuple[str, ...] = ("athlete_id",)) -> DataFrame:
     """Per entity, time, lat and lon of its earliest positioned fix; NULL if it has none.
 
     :func:`athlete_zone` of the anchors of several parts of a table is that of the whole table.
     """
-    positioned = F.col("lat").isNotNull() & F.col("lon").isNotNull()
-    return (fixes.groupBy(*keys).agg(F.min(F.when(positioned, F.struct("time", "lat", "lon"))).alias("_first"))
-            .select(*keys, "_first.time", "_first.lat", "_first.lon"))
+    return fixes.groupBy(*keys).agg(earliest_position().alias("_first")).select(*keys, "_first.time", "_first.lat", "_first.lon")
 
 
 def athlete_zone(fixes: DataFrame, zones: DataFrame, default_tz: str = "UTC",

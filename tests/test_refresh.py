@@ -2,12 +2,15 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from helpers import box_zones, make_fixes, ts
 from sqlcheck import rows_of
 from stridekit.operators import points as P
 from stridekit.plans import refresh
 from stridekit.sources import fix_store, log_lines, tables
+from stridekit.streaming.common import read_log
 
 
 def _rows(df):
@@ -77,3 +80,32 @@ def test_a_backlog_takes_few_batches(spark, sf001):
     root = tempfile.mkdtemp(prefix="refresh-")
     assert refresh.refresh(spark, fixes, zones, lines, root, batch_uploads=1) == refresh.BACKLOG_BATCHES
     _same(_rows(refresh.current_points(spark, root)), _full(spark, fixes, zones, lines))
+
+
+def _upload(number, name, uploaded_at, *rows, header="time,lat,lon"):
+    return [(number, 1, name, ts(uploaded_at), i, line) for i, line in enumerate([header, *rows], 1)]
+
+
+@pytest.mark.parametrize("older_state", [False, True])
+def test_zone_changes_and_odd_files_end_as_a_full_rebuild(spark, tmp_path, monkeypatch, older_state):
+    # Invented fixes and uploads. The first upload moves the athlete to another zone, the others remove, replace and bring back a file.
+    zones = box_zones(spark, [(1, "America/Los_Angeles", 30.0, 50.0, -130.0, -110.0), (2, "Asia/Tokyo", 30.0, 50.0, 130.0, 150.0)])
+    late = [{"time": f"2024-03-0{day}T23:59:5{s}Z", "lat": 40.0, "lon": -120.0} for day in (1, 2) for s in (1, 1, 2)]
+    fixes = (make_fixes(spark, late, source_file="a.csv", uploaded_at=ts("2024-03-05T00:00:00Z"))
+             .union(make_fixes(spark, [{"time": "2024-03-04T12:00:00Z"}, {"time": None, "lat": 40.0, "lon": -120.0}], athlete_id=2, source_file=None))
+             .union(make_fixes(spark, [{"time": "2024-03-04T08:00:00Z", "lat": 40.0}], source_file="b.csv", uploaded_at=ts("2024-03-05T00:00:00Z"))))
+    uploads = [_upload(1, "c.csv", "2024-03-06T00:00:00Z", "2024-02-01T20:00:00.000Z,40.0,140.0"),
+               _upload(2, "a.csv", "2024-03-07T00:00:00Z", "2024-03-02T23:59:51.000Z,40.0,-120.0"),
+               _upload(3, "b.csv", "2024-03-08T00:00:00Z"),
+               _upload(4, "a.csv", "2024-03-09T00:00:00Z", header="")]
+    if older_state:
+        monkeypatch.setattr(refresh, "read_log", lambda spark, root, name, *a, **b: None if name == "files" else read_log(spark, root, name, *a, **b))
+    for n in (3, 4):
+        lines = spark.createDataFrame(sum(uploads[:n], []), tables.LOG_LINE_SCHEMA)
+        assert refresh.refresh(spark, fixes, zones, lines, str(tmp_path)) == n - 2
+        # Fixes without a time belong to no track.
+        _same(_rows(refresh.current_points(spark, str(tmp_path))), _full(spark, fixes.where("time IS NOT NULL"), zones, lines))
+    # The tracks of a batch are found in one pass over the stored fixes, and the point table is read once.
+    either = refresh.current_store(spark, str(tmp_path), fixes, 1, 2)
+    assert either.count() == fixes.count() - 1 + 2  # b.csv stays removed; c.csv and the first upload of a.csv add a row each
+    assert refresh.current_points(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 2
