@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -38,9 +39,24 @@ def ingest_log_files(spark: SparkSession, data_dir: str, write: bool = True) ->
     return spark.read.parquet(parsed_path).select(*parsed.columns)
 
 
-def quarantine_log_lines(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
-    """Rejected data lines of the counted CSV uploads, written as their own table."""
-    _, rejected, _ = log_lines.parse_log_lines(tables.log_lines(spark, data_dir))
+@contextmanager
+def lines_parsed_once(spark: SparkSession, data_dir: str) -> Iterator[tuple[DataFrame, DataFrame, DataFrame]]:
+    """What :func:`stridekit.sources.log_lines.parse_log_lines` gives, for several uses that share one tokenization of every line."""
+    judged, uploads = log_lines.judge_log_lines(tables.log_lines(spark, data_dir))
+    judged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield (*log_lines.split_judged(judged), uploads)
+    finally:
+        judged.unpersist()
+
+
+def quarantine_log_lines(spark: SparkSession, data_dir: str, write: bool = True,
+                         lines: tuple[DataFrame, DataFrame, DataFrame] | None = None) -> DataFrame:
+    """Rejected data lines of the counted CSV uploads, written as their own table.
+
+    ``lines`` are the uploads as :func:`lines_parsed_once` gives them.
+    """
+    _, rejected, _ = lines or log_lines.parse_log_lines(tables.log_lines(spark, data_dir))
     if not write:
         return rejected
     path = work_path(spark, "line_quarantine")
@@ -60,17 +76,18 @@ def preview_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return fix_store.preview_upsert(tables.fixes(spark, data_dir), parsed, uploads)
 
 
-def upsert_fix_store(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+def upsert_fix_store(spark: SparkSession, data_dir: str, store_path: str | None = None,
+                     lines: tuple[DataFrame, DataFrame, DataFrame] | None = None) -> DataFrame:
     """Merge the uploads into the fix store in place and return it.
 
     ``store_path`` is a store that earlier calls left; where there is none yet,
     it starts with the stored fixes. By default a new one is made.
+    ``lines`` are the uploads as :func:`lines_parsed_once` gives them.
     """
     path = store_path or work_path(spark, "fix_store")
-    if not fix_store.store_versions(spark, path):
-        fix_store.write_fix_store(tables.fixes(spark, data_dir), path)
-    parsed, _, uploads = log_lines.parse_log_lines(tables.log_lines(spark, data_dir))
-    fix_store.merge_into_fix_store(spark, path, parsed, uploads)
+    base = None if fix_store.store_versions(spark, path) else tables.fixes(spark, data_dir)
+    parsed, _, uploads = lines or log_lines.parse_log_lines(tables.log_lines(spark, data_dir))
+    fix_store.merge_into_fix_store(spark, path, parsed, uploads, base)
     return fix_store.read_fix_store(spark, path)
 
 

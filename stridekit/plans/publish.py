@@ -11,7 +11,7 @@ from stridekit.operators import points as P
 from stridekit.operators import privacy
 from stridekit.operators import reports as R
 from stridekit.operators import sessions as S
-from stridekit.plans.ingest import quarantine_log_lines, upsert_fix_store
+from stridekit.plans.ingest import lines_parsed_once, quarantine_log_lines, upsert_fix_store
 from stridekit.plans.tracks import KEYS, write_table, written_zones
 from stridekit.session import work_path
 from stridekit.sources import gpx, releases, tables
@@ -21,6 +21,7 @@ def _dashboard_tables(fixes: DataFrame, zones: DataFrame, default_tz: str) -> di
     """The dashboard's tables of all tracks, from one written point table.
 
     All of it is read each time, so the points are written as they lie, without a shuffle into folders by date.
+    Tracks and statistics, which several tables show, are written too, so that the points are read once for each.
     """
     spark = fixes.sparkSession
     built = P.build_point_table(fixes, zones, KEYS, default_tz, extra=["next_elevation_ft"],
@@ -28,8 +29,9 @@ def _dashboard_tables(fixes: DataFrame, zones: DataFrame, default_tz: str) -> di
     path = work_path(spark, "points")
     built.write.parquet(path)
     points = spark.read.schema(built.schema).parquet(path)
-    tracks = points.groupBy(*KEYS, "track_date").agg(F.max("track_id").alias("track_id"), F.count("*").alias("n_points"))
-    statistics = R.session_report(S.session_summary(points, KEYS), KEYS)
+    tracks = write_table(points.groupBy(*KEYS, "track_date").agg(F.max("track_id").alias("track_id"), F.count("*").alias("n_points")),
+                         spark, "tracks", [])
+    statistics = write_table(R.session_report(S.session_summary(points, KEYS), KEYS), spark, "statistics", [])
     latest = F.max("track_date").over(Window.partitionBy(*KEYS))
     index = tracks.withColumn("is_latest", F.col("track_date") == latest).join(statistics, [*KEYS, "track_date"], "left")
     return {
@@ -71,8 +73,9 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, release_path: str | No
     change nothing, and the comparison is with what readers last saw.
     """
     path, zones = release_path or work_path(spark, "dashboard"), tables.zones(spark, data_dir)
-    quarantine_log_lines(spark, data_dir)
-    store = upsert_fix_store(spark, data_dir, store_path)
+    with lines_parsed_once(spark, data_dir) as lines:
+        quarantine_log_lines(spark, data_dir, lines=lines)
+        store = upsert_fix_store(spark, data_dir, store_path, lines)
     if releases.store_versions(spark, path):
         before = releases.read_release(spark, path)["index"]
     else:

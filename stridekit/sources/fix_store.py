@@ -12,7 +12,6 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from stridekit.sources.tables import FIX_COLUMNS, FIX_SCHEMA
 
@@ -34,13 +33,14 @@ def replaced_files(store: DataFrame, uploads: DataFrame) -> DataFrame:
     )
 
 
-def upsert_fix_store(store: DataFrame, parsed: DataFrame, uploads: DataFrame) -> DataFrame:
+def upsert_fix_store(store: DataFrame, parsed: DataFrame, uploads: DataFrame, replace: DataFrame | None = None) -> DataFrame:
     """The merged store: untouched files as stored, replaced files as parsed.
 
     An upload with a header but no kept lines removes a file it supersedes.
-    Duplicate rows stay as they are.
+    Duplicate rows stay as they are. ``replace`` is what :func:`replaced_files`
+    gives, where it is known already.
     """
-    replace = replaced_files(store, uploads)
+    replace = replaced_files(store, uploads) if replace is None else replace
     kept = store.select(*FIX_COLUMNS).join(replace, FILE_KEYS, "left_anti")
     incoming = parsed.join(replace, FILE_KEYS, "left_semi").select(*FIX_COLUMNS)
     return kept.unionByName(incoming)
@@ -98,6 +98,12 @@ def _part() -> Column:
     return F.pmod(F.xxhash64(*FILE_KEYS), F.lit(PARTS)).cast("int")
 
 
+def _names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in the folder ``path``."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return [status.getPath().getName() for status in folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)]
+
+
 def store_versions(spark: SparkSession, path: str, complete: bool = True) -> list[int]:
     """Numbers of the complete versions of the store at ``path``, oldest first; if not ``complete``, of all."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/versions")
@@ -140,8 +146,8 @@ def _write_version(df: DataFrame, path: str, kept: dict[int, str]) -> None:
     spark = df.sparkSession
     data = f"{path}/data/{uuid.uuid4().hex}"
     df.select(*FIX_COLUMNS, _part().alias("part")).hint("rebalance", "part").write.partitionBy("part").parquet(data)
-    written = spark.read.schema(StructType([*FIX_SCHEMA.fields, StructField("part", IntegerType())])).parquet(data)
-    parts = kept | {r["part"]: f"{data}/part={r['part']}" for r in written.select("part").distinct().collect()}
+    written = [name for name in _names(spark, data) if name.startswith("part=")]
+    parts = kept | {int(name.removeprefix("part=")): f"{data}/{name}" for name in written}
     spark.createDataFrame(sorted(parts.items()), "part int, folder string").coalesce(1).write.parquet(new_version(spark, path))
 
 
@@ -150,14 +156,23 @@ def write_fix_store(df: DataFrame, path: str) -> None:
     _write_version(df, path, {})
 
 
-def merge_into_fix_store(spark: SparkSession, path: str, parsed: DataFrame, uploads: DataFrame) -> None:
-    """Merge uploads into the store at ``path`` (see :func:`upsert_fix_store`), rewriting only touched parts."""
-    parts = _current_parts(spark, path)
-    replace = replaced_files(_read_parts(spark, sorted(parts.values())), uploads)
-    touched = {r["part"] for r in replace.select(_part().alias("part")).distinct().collect()}
-    if not touched:
-        return
-    old = _read_parts(spark, sorted(folder for part, folder in parts.items() if part in touched))
-    here = _part().isin(*touched)
-    _write_version(upsert_fix_store(old, parsed.where(here), uploads.where(here)), path,
-                   {part: folder for part, folder in parts.items() if part not in touched})
+def merge_into_fix_store(spark: SparkSession, path: str, parsed: DataFrame, uploads: DataFrame, base: DataFrame | None = None) -> None:
+    """Merge uploads into the store at ``path`` (see :func:`upsert_fix_store`), rewriting only touched parts.
+
+    With ``base``, a new store is written instead: those fixes with the uploads merged in.
+    """
+    parts = {} if base is not None else _current_parts(spark, path)
+    # The list of replaced files is kept until the store is written. It is small, and as its size is
+    # then known, the stored fixes need no shuffle to be joined to it.
+    replace = replaced_files(_read_parts(spark, sorted(parts.values())) if base is None else base, uploads).persist()
+    try:
+        touched = {r["part"] for r in replace.select(_part().alias("part")).distinct().collect()}
+        if base is not None:
+            write_fix_store(upsert_fix_store(base, parsed, uploads, replace), path)
+        elif touched:
+            old = _read_parts(spark, sorted(folder for part, folder in parts.items() if part in touched))
+            here = _part().isin(*touched)
+            _write_version(upsert_fix_store(old, parsed.where(here), uploads.where(here), replace), path,
+                           {part: folder for part, folder in parts.items() if part not in touched})
+    finally:
+        replace.unpersist()

@@ -119,3 +119,20 @@ def test_a_merge_goes_on_after_a_half_written_version(spark, sf001, tmp_path):
     assert fix_store.read_fix_store(spark, path).count() == fixes.count()
     fix_store.merge_into_fix_store(spark, path, parsed, found)
     assert fix_store.read_fix_store(spark, path).count() == fix_store.upsert_fix_store(fixes, parsed, found).count()
+
+
+def test_a_new_store_is_written_once_with_the_uploads_in_it(spark, uploads, tmp_path):
+    old, path = ts("2024-12-01T00:00:00Z"), str(tmp_path / "store")
+    store = (make_fixes(spark, [dict(time=T0, lat=1.0, lon=1.0)] * 2, athlete_id=7, source_file="7/a.csv", uploaded_at=old)
+             .union(make_fixes(spark, [dict(time=None)] * 2, athlete_id=None, source_file=None))
+             .union(make_fixes(spark, [dict(time=T0, lat=5.0)] * 2, athlete_id=9, source_file="9/e.csv", uploaded_at=old)))
+    parsed, _, counted = log_lines.parse_log_lines(uploads)
+    want = sorted(map(str, fix_store.upsert_fix_store(store, parsed, counted).collect()))
+    fix_store.merge_into_fix_store(spark, path, parsed, counted, store)
+    assert fix_store.store_versions(spark, path) == [0]
+    assert sorted(map(str, fix_store.read_fix_store(spark, path).collect())) == want
+    fix_store.merge_into_fix_store(spark, path, parsed, counted)
+    assert sorted(map(str, fix_store.read_fix_store(spark, path).collect())) == want
+    empty = str(tmp_path / "empty")
+    fix_store.merge_into_fix_store(spark, empty, parsed.limit(0), counted.limit(0), store.limit(0))
+    assert fix_store.read_fix_store(spark, empty).isEmpty()
