@@ -16,6 +16,9 @@ from stridekit.plans.tracks import KEYS, write_table, written_zones
 from stridekit.session import work_path
 from stridekit.sources import gpx, releases, tables
 
+#: Columns of the point table that none of the dashboard's tables needs.
+UNSHOWN = ["accuracy", "next_lat", "next_lon", "segment_hours"]
+
 
 def _dashboard_tables(fixes: DataFrame, zones: DataFrame, default_tz: str) -> dict[str, DataFrame]:
     """The dashboard's tables of all tracks, from one written point table.
@@ -25,7 +28,7 @@ def _dashboard_tables(fixes: DataFrame, zones: DataFrame, default_tz: str) -> di
     """
     spark = fixes.sparkSession
     built = P.build_point_table(fixes, zones, KEYS, default_tz, extra=["next_elevation_ft"],
-                                zone_table=written_zones(fixes, zones, default_tz))
+                                zone_table=written_zones(fixes, zones, default_tz)).drop(*UNSHOWN)
     path = work_path(spark, "points")
     built.write.parquet(path)
     points = spark.read.schema(built.schema).parquet(path)

@@ -98,6 +98,7 @@ def test_dashboard_points_are_written_as_they_lie(spark, sf001):
     files = built["route"].inputFiles()
     assert files and not any("track_date=" in f for f in files)
     assert not [f for name in ("calendar", "statistics", "index") for f in built[name].inputFiles() if "/points-" in f]
+    assert not set(publish.UNSHOWN) & set(spark.read.parquet(*files).columns)
     zone = tracks.written_zones(tables.fixes(spark, sf001), tables.zones(spark, sf001))
     assert sorted(map(tuple, zone.collect())) == sorted((r.athlete_id, r.tz) for r in tracks.athlete_zone(spark, sf001).collect())
 
